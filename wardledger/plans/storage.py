@@ -17,9 +17,9 @@ class MissingSharedFolderError(RuntimeError):
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder of this session, from ``spark.checkpoint.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise MissingSharedFolderError(
             "set spark.checkpoint.dir to a shared folder (for example an object-store path) "

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MONEY = "decimal(18,2)"
 STAMP = "timestamp_ntz"
@@ -100,6 +101,21 @@ def declared_type(name: str, column: str) -> str:
     raise KeyError(f"{name}.{column} is not a known column")
 
 
+_SPARK_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "date": T.DateType(),
+    STAMP: T.TimestampNTZType(),
+    MONEY: T.DecimalType(18, 2),
+}
+
+
+def table_schema(name: str) -> T.StructType:
+    """The declared schema of every known column of a table, in order."""
+    return T.StructType([T.StructField(c, _SPARK_TYPES[t]) for c, t, _ in TABLE_COLUMNS[name]])
+
+
 def table_path(root: str, name: str) -> str:
     """Where a table lives under a tables folder: one Parquet dataset per table."""
     return f"{root.rstrip('/')}/{name}.parquet"
