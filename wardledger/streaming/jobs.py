@@ -68,6 +68,7 @@ def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str) -> Data
             T.StructField("receipt_rows", T.LongType()),
             T.StructField("repeat_payers", T.LongType()),
             T.StructField("payment_date", T.DateType()),
+            T.StructField("payment_month", T.DateType()),
         ]
     )
     return spark.read.schema(schema).parquet(f["result"]).select(

@@ -66,23 +66,28 @@ def monthly_service_usage_stream(
 REPEAT_PARTIAL_SCHEMA = T.StructType(
     [
         T.StructField("patient_id", T.LongType()),
-        T.StructField("receipt_rows", T.LongType()),
         T.StructField("payment_date", T.DateType()),
+        T.StructField("receipt_rows", T.LongType()),
+        T.StructField("payment_month", T.DateType()),
     ]
 )
 
 
 def _repeat_partial(batch: DataFrame) -> DataFrame:
+    """Receipts of one micro-batch per patient and date, filed under the date's month."""
+    day = F.to_date("payment_stamp")
     return (
         batch.where(F.col("payment_stamp").isNotNull())
-        .groupBy("patient_id", F.to_date("payment_stamp").alias("payment_date"))
+        .groupBy("patient_id", day.alias("payment_date"), F.trunc(day, "month").alias("payment_month"))
         .agg(F.count(F.lit(1)).alias("receipt_rows"))
     )
 
 
 def _repeat_finalize(partials: DataFrame) -> DataFrame:
-    per_patient_day = partials.groupBy("payment_date", "patient_id").agg(F.sum("receipt_rows").alias("rows"))
-    return per_patient_day.groupBy("payment_date").agg(
+    per_patient_day = partials.groupBy("payment_month", "payment_date", "patient_id").agg(
+        F.sum("receipt_rows").alias("rows")
+    )
+    return per_patient_day.groupBy("payment_month", "payment_date").agg(
         F.sum("rows").alias("receipt_rows"),
         F.count_if(F.col("patient_id").isNotNull() & (F.col("rows") > 1)).alias("repeat_payers"),
     )
@@ -91,12 +96,16 @@ def _repeat_finalize(partials: DataFrame) -> DataFrame:
 def daily_repeat_payers_stream(
     receipts: DataFrame, target: str, partials: str, checkpoint: str, **kw
 ) -> StreamingQuery:
-    """Per payment date: receipts and patients paying more than once that date."""
+    """Per payment date: receipts and patients paying more than once that date.
+
+    Partials and results are partitioned by month, so a micro-batch rewrites
+    only the months it touched and the table has one folder per month.
+    """
     return partial_aggregate(
         receipts,
         _repeat_partial,
         _repeat_finalize,
-        "payment_date",
+        "payment_month",
         REPEAT_PARTIAL_SCHEMA,
         partials,
         target,
