@@ -8,6 +8,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.tables import table_schema
@@ -27,17 +28,22 @@ def _convert(value: str, dtype: T.DataType):
     return value
 
 
-def table_from_csv(spark: SparkSession, name: str, text: str) -> DataFrame:
+def table_from_csv(spark: SparkSession, name: str, text: str, complete: bool = False) -> DataFrame:
     """A DataFrame of table ``name`` from CSV with a header; an empty field is NULL.
 
-    Only the columns named in the header are present, with their declared types.
+    Only the columns named in the header are present, with their declared
+    types, unless ``complete`` adds every other known column as NULL.
     """
     full = table_schema(name)
     reader = csv.reader(io.StringIO(text.strip()))
     header = next(reader)
     schema = T.StructType([full[c] for c in header])
     rows = [tuple(_convert(v, f.dataType) for v, f in zip(rec, schema.fields, strict=True)) for rec in reader]
-    return spark.createDataFrame(rows, schema)
+    df = spark.createDataFrame(rows, schema)
+    if complete:
+        df = df.select(*[F.col(f.name) if f.name in header else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in full.fields])
+    return df
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardledger.sources.tables import typed
 
@@ -52,13 +53,13 @@ def read_jdbc(
 def key_bounds(
     spark: SparkSession, url: str, table: str, column: str, properties: Mapping[str, str] | None = None
 ) -> tuple[int, int]:
-    """``(min, max)`` of a numeric column, computed by the database."""
-    reader = spark.read.format("jdbc").option("url", url).option(
-        "query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}"
-    )
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    row = reader.load().collect()[0]
+    """``(min, max)`` of a numeric column, computed by the database.
+
+    The aggregate is pushed down, so the database returns one row and Spark
+    quotes the column the way the database's dialect expects.
+    """
+    options = {"pushDownAggregate": "true", **(properties or {})}
+    row = read_jdbc(spark, url, table, properties=options).agg(F.min(column), F.max(column)).collect()[0]
     return int(row[0] or 0), int(row[1] or 0)
 
 
