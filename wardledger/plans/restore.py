@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardledger.sources.parallel import run_all
 from wardledger.sources.dumps import DUMPED_TABLES, cast_failures, ingest_dump_table, latest_dump
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -23,12 +24,17 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     """Replace ``<target>/<table>`` for each dumped table and report the rows loaded."""
     chosen = latest_dump(statements, by).collect()[0]["dump_file"]
     one_dump = statements.where(F.col("dump_file") == F.lit(chosen))
-    counts = []
-    for table in DUMPED_TABLES:
+
+    def load(table: str) -> tuple[str, int]:
         path = f"{target.rstrip('/')}/{table}"
         ingest_dump_table(one_dump, table).drop("dump_file").write.mode("overwrite").parquet(path)
-        counts.append((table, spark.read.parquet(path).count()))
-    cast_failures(one_dump, list(DUMPED_TABLES)).write.mode("overwrite").parquet(
-        f"{target.rstrip('/')}/_cast_failures"
-    )
+        return table, spark.read.parquet(path).count()
+
+    def count_failures() -> None:
+        cast_failures(one_dump, list(DUMPED_TABLES)).write.mode("overwrite").parquet(
+            f"{target.rstrip('/')}/_cast_failures"
+        )
+
+    tasks = [lambda t=table: load(t) for table in DUMPED_TABLES] + [count_failures]
+    counts = run_all(tasks)[: len(DUMPED_TABLES)]
     return spark.createDataFrame(counts, RESTORE_SCHEMA)

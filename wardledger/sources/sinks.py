@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, run_all
+
 EXPORT_SCHEMA = T.StructType(
     [
         T.StructField("position", T.IntegerType()),
@@ -44,23 +46,33 @@ def _reader(spark: SparkSession, fmt: str):
     return spark.read
 
 
-def write_sections(spark: SparkSession, sections: Sequence[Section], target: str, fmt: str = "csv") -> DataFrame:
+def write_section(spark: SparkSession, section: Section, target: str, fmt: str = "csv") -> tuple:
+    """Write one section and return its ``position, section, headers, row_count`` row."""
+    if len(section.headers) != len(section.frame.columns):
+        raise ValueError(
+            f"section {section.name}: {len(section.headers)} headers for {len(section.frame.columns)} columns"
+        )
+    path = section_path(target, section)
+    writer = section.frame.toDF(*section.headers).write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.format(fmt).save(path)
+    count = _reader(spark, fmt).format(fmt).load(path).count()
+    return (section.position, section.name, list(section.headers), count)
+
+
+def write_sections(
+    spark: SparkSession,
+    sections: Sequence[Section],
+    target: str,
+    fmt: str = "csv",
+    max_parallel: int = DEFAULT_PARALLEL_JOBS,
+) -> DataFrame:
     """Write every section and return ``position, section, headers, row_count`` rows.
 
-    Any failing section fails the job. Row counts are read back from what was
-    written.
+    Sections are independent jobs and run side by side. Any failing section
+    fails the export. Row counts are read back from what was written.
     """
-    rows = []
-    for section in sections:
-        if len(section.headers) != len(section.frame.columns):
-            raise ValueError(f"section {section.name}: {len(section.headers)} headers for "
-                             f"{len(section.frame.columns)} columns")
-        path = section_path(target, section)
-        writer = section.frame.toDF(*section.headers).write.mode("overwrite")
-        if fmt == "csv":
-            writer.option("header", True).csv(path)
-        else:
-            writer.format(fmt).save(path)
-        count = _reader(spark, fmt).format(fmt).load(path).count()
-        rows.append((section.position, section.name, list(section.headers), count))
+    rows = run_all([lambda s=s: write_section(spark, s, target, fmt) for s in sections], max_parallel)
     return spark.createDataFrame(rows, EXPORT_SCHEMA).orderBy("position")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.functions.periods import DEFAULT_AS_OF, ReportClock
+from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, run_all
 
 # English weekday names, Monday first, as the slots are named.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -59,6 +60,7 @@ def write_snapshot(
     root: str,
     as_of=DEFAULT_AS_OF,
     compression: str = "zstd",
+    max_parallel: int = DEFAULT_PARALLEL_JOBS,
 ) -> DataFrame:
     """Write every table whole into the weekday slot of ``as_of`` and return the manifest.
 
@@ -68,11 +70,13 @@ def write_snapshot(
     """
     clock = ReportClock.of(as_of)
     slot = slot_name(clock)
-    counts = []
-    for name, df in tables.items():
+
+    def copy(name: str, df: DataFrame):
         path = _slot_path(root, name, slot)
         df.write.mode("overwrite").option("compression", compression).parquet(path)
-        counts.append((name, slot, clock.as_of, spark.read.parquet(path).count()))
+        return (name, slot, clock.as_of, spark.read.parquet(path).count())
+
+    counts = run_all([lambda n=name, d=df: copy(n, d) for name, df in tables.items()], max_parallel)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(_manifest_path(root, slot))
     return spark.read.schema(MANIFEST_SCHEMA).parquet(_manifest_path(root, slot)).orderBy("table_name")
