@@ -54,21 +54,37 @@ def _unknown_keys(fact_keys: DataFrame, key: str, known: DataFrame) -> DataFrame
 
 
 def orphan_order_lines(order_entries: DataFrame, services: DataFrame, patient: DataFrame) -> DataFrame:
-    """Lines whose service is not in the catalogue or whose patient is missing or unregistered."""
+    """Lines whose service is not in the catalogue or whose patient is missing or unregistered.
+
+    The catalogue test is a broadcast lookup. For the patient test, the lines
+    never meet ``patient`` itself: the distinct patient ids of the lines are
+    tested against ``patient`` (one row per id, so the walk-in patient costs
+    nothing), and only the small set of unknown ids is joined back to the
+    lines, as an inner join that Spark can pre-filter with a runtime bloom
+    filter and split when one id is hot.
+    """
     lines = order_entries.select("order_entry_id", "patient_id", "service_id")
     known_services = checked_broadcast(
         services.select("service_id").distinct().withColumn("_known_service", F.lit(True))
     )
-    unknown_patients = _unknown_keys(lines, "patient_id", patient).withColumn("_unknown_patient", F.lit(True))
-    flagged = lines.join(known_services, "service_id", "left").join(unknown_patients, "patient_id", "left")
-    out = flagged.select(
-        "order_entry_id",
-        "patient_id",
-        "service_id",
-        F.col("_known_service").isNull().alias("unknown_service"),
-        (F.col("patient_id").isNull() | F.col("_unknown_patient").isNotNull()).alias("unknown_patient"),
+    flagged = lines.join(known_services, "service_id", "left").select(
+        "order_entry_id", "patient_id", "service_id", F.col("_known_service").isNull().alias("unknown_service")
+    )
+    unknown_patients = _unknown_keys(lines, "patient_id", patient)
+    unregistered = flagged.join(unknown_patients, "patient_id").withColumn("unknown_patient", F.lit(True))
+    no_patient = flagged.where(F.col("patient_id").isNull()).withColumn("unknown_patient", F.lit(True))
+    service_only = (
+        flagged.where(F.col("unknown_service") & F.col("patient_id").isNotNull())
+        .join(unknown_patients, "patient_id", "left_anti")
+        .withColumn("unknown_patient", F.lit(False))
+    )
+    columns = ["order_entry_id", "patient_id", "service_id", "unknown_service", "unknown_patient"]
+    return (
+        unregistered.select(*columns)
+        .unionByName(no_patient.select(*columns))
+        .unionByName(service_only.select(*columns))
+        .distinct()
     )
-    return out.where(F.col("unknown_service") | F.col("unknown_patient")).distinct()
 
 
 def unregistered_receipts(receipts: DataFrame, patient: DataFrame, person: DataFrame) -> DataFrame:

@@ -159,3 +159,23 @@ def approx_daily_distinct_payers(receipts: DataFrame, rsd: float = 0.01) -> Data
         )
         .orderBy("payment_date")
     )
+
+
+def payment_mode_monthly(receipts: DataFrame) -> DataFrame:
+    """Per calendar month of payment and payment mode: receipts, distinct payers and amount.
+
+    Receipts without a stamp form the NULL month; a NULL mode is its own group.
+    """
+    return (
+        receipts.groupBy(
+            F.year("payment_stamp").alias("year"),
+            F.month("payment_stamp").alias("month_number"),
+            "payment_mode",
+        )
+        .agg(
+            F.count(F.lit(1)).alias("receipts"),
+            F.count_distinct("patient_id").alias("payers"),
+            F.sum("amount").cast(PAID).alias("total_amount"),
+        )
+        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month_number"), "payment_mode")
+    )

@@ -188,6 +188,12 @@ def run_patient_payment_history(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def run_payment_mode_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.payment_mode_monthly(
+        _t(spark, tables_dir, "receipts", "patient_id", "payment_stamp", "amount", "payment_mode")
+    )
+
+
 def run_approx_daily_distinct_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.approx_daily_distinct_payers(_t(spark, tables_dir, "receipts"))
 
