@@ -55,13 +55,12 @@ def _line_totals_by_service(order_entries: DataFrame) -> DataFrame:
     )
 
 
-def _balances(order_entries: DataFrame, services: DataFrame, prices: DataFrame) -> DataFrame:
+def _balances(totals: DataFrame, services: DataFrame, prices: DataFrame) -> DataFrame:
+    """Balances from per-service line totals (``service_id, q, paid, owing_patients``)."""
     per_service_prices = checked_broadcast(
         prices.groupBy("service_id").agg(F.count(F.lit(1)).alias("n_prices"), F.sum("price").alias("price_sum"))
     )
-    joined = _line_totals_by_service(order_entries).join(_catalogue(services), "service_id").join(
-        per_service_prices, "service_id"
-    )
+    joined = totals.join(_catalogue(services), "service_id").join(per_service_prices, "service_id")
     out = joined.groupBy("service_id", "service_name").agg(
         F.sum(F.col("q") * F.col("n_prices")).alias("total_quantity"),
         F.sum(F.col("paid") * F.col("n_prices")).cast(PAID).alias("total_amount_paid"),
@@ -87,14 +86,14 @@ def service_balances(order_entries: DataFrame, services: DataFrame, service_pric
     quantity and paid by *n*. Expected is ``sum(quantity * price)``; overdue is
     expected minus paid and may be negative.
     """
-    return _balances(order_entries, services, live_prices(service_prices))
+    return _balances(_line_totals_by_service(order_entries), services, live_prices(service_prices))
 
 
 def service_balances_by_price_type(
     order_entries: DataFrame, services: DataFrame, service_prices: DataFrame, price_type: str = "General"
 ) -> DataFrame:
     """``service_balances`` priced only by live prices of one price type (compared exactly)."""
-    return _balances(order_entries, services, live_prices(service_prices, price_type))
+    return _balances(_line_totals_by_service(order_entries), services, live_prices(service_prices, price_type))
 
 
 def popular_services(order_entries: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
@@ -103,7 +102,11 @@ def popular_services(order_entries: DataFrame, services: DataFrame, service_pric
     Services sharing a name merge; each live price row of a service repeats that
     service's totals.
     """
-    totals = _line_totals_by_service(order_entries).select("service_id", "q", "paid")
+    return _popular(_line_totals_by_service(order_entries), services, service_prices)
+
+
+def _popular(totals: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
+    totals = totals.select("service_id", "q", "paid")
     prices = checked_broadcast(live_prices(service_prices))
     joined = totals.join(_catalogue(services), "service_id").join(prices, "service_id")
     out = joined.groupBy("service_name", F.col("price").alias("service_price"), "price_type").agg(
@@ -142,7 +145,11 @@ def monthly_service_usage(order_entries: DataFrame, services: DataFrame) -> Data
 
     Counts lines, not quantity. Lines without an order date form the NULL month.
     """
-    named = _monthly_line_counts(order_entries).join(_catalogue(services), "service_id")
+    return _monthly_usage(_monthly_line_counts(order_entries), services)
+
+
+def _monthly_usage(counts: DataFrame, services: DataFrame) -> DataFrame:
+    named = counts.join(_catalogue(services), "service_id")
     out = named.groupBy("service_name", "year", "month_number").agg(
         F.sum("lines").alias("services_used_per_month")
     )
@@ -229,6 +236,17 @@ def revenue_by_age_service(
         .groupBy("patient_id", "service_id")
         .agg(F.sum("amount_paid").alias("paid"))
     )
+    return _revenue_by_age(per_patient_service, services, patient, person, as_of, scheme)
+
+
+def _revenue_by_age(
+    per_patient_service: DataFrame,
+    services: DataFrame,
+    patient: DataFrame,
+    person: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    scheme: BandScheme = REVENUE_BANDS,
+) -> DataFrame:
     banded = per_patient_service.join(registered_bands(patient, person, as_of, scheme), "patient_id")
     per_band_service = banded.groupBy("age_group", "service_id").agg(F.sum("paid").alias("paid"))
     out = per_band_service.join(_catalogue(services), "service_id").groupBy("age_group", "service_name").agg(
@@ -258,3 +276,61 @@ def approx_patients_with_balance(order_entries: DataFrame, services: DataFrame,
         .select("service_id", "service_name", "lines_owing", "approx_patients")
         .orderBy("service_id")
     )
+
+
+def line_rollup(order_entries: DataFrame) -> DataFrame:
+    """Live lines per patient, service and month of ordering: the one aggregate behind
+    every all-time service report.
+
+    Written once by the report export and read by the balance, popularity, monthly
+    usage and revenue sections, it replaces four scans of the line table with one.
+    ``owes`` is 1 when any of the group's lines paid less than billed.
+    """
+    return (
+        order_entries.where(is_live())
+        .groupBy(
+            "patient_id",
+            "service_id",
+            F.year("order_date").alias("year"),
+            F.month("order_date").alias("month_number"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("quantity").alias("q"),
+            F.sum("full_price").alias("billed"),
+            F.sum("amount_paid").alias("paid"),
+            F.max(F.when(owing(), 1).otherwise(0)).alias("owes"),
+        )
+    )
+
+
+def _rollup_totals_by_service(rollup: DataFrame) -> DataFrame:
+    return rollup.groupBy("service_id").agg(
+        F.sum("q").alias("q"),
+        F.sum("paid").alias("paid"),
+        F.count_distinct(F.when(F.col("owes") == 1, F.col("patient_id"))).alias("owing_patients"),
+    )
+
+
+def service_balances_from_rollup(rollup: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
+    """``service_balances`` computed from ``line_rollup``."""
+    return _balances(_rollup_totals_by_service(rollup), services, live_prices(service_prices))
+
+
+def popular_services_from_rollup(rollup: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
+    """``popular_services`` computed from ``line_rollup``."""
+    return _popular(_rollup_totals_by_service(rollup), services, service_prices)
+
+
+def monthly_service_usage_from_rollup(rollup: DataFrame, services: DataFrame) -> DataFrame:
+    """``monthly_service_usage`` computed from ``line_rollup``."""
+    counts = rollup.groupBy("service_id", "year", "month_number").agg(F.sum("lines").alias("lines"))
+    return _monthly_usage(counts, services)
+
+
+def revenue_by_age_service_from_rollup(
+    rollup: DataFrame, services: DataFrame, patient: DataFrame, person: DataFrame, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """``revenue_by_age_service`` computed from ``line_rollup``."""
+    paid = rollup.groupBy("patient_id", "service_id").agg(F.sum("paid").alias("paid"))
+    return _revenue_by_age(paid, services, patient, person, as_of)

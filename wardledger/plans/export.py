@@ -14,9 +14,11 @@ Sections, in order, with their display headers:
 10. daily revenue                      Transaction Date, Total Collected
 11. daily visits                       Registration Date ... Total Visits
 
-The per-patient, per-day receipt aggregate behind sections 4, 5 and 11 is
-written once to the work folder and read back, so ``receipts`` is scanned once
-and later stages do not recompute it after an executor loss.
+Two shared aggregates are written once to the work folder and read back: the
+per-patient, per-day receipt table behind sections 4, 5 and 11, and the
+per-patient, per-service, per-month rollup of live order lines behind sections
+3, 7, 8 and 9. So ``receipts`` and the all-time line work are each done once,
+and later stages do not recompute them after an executor loss.
 """
 
 from __future__ import annotations
@@ -59,18 +61,37 @@ def shared_patient_days(spark: SparkSession, receipts: DataFrame, work: str, as_
     return spark.read.parquet(path)
 
 
+def shared_line_rollup(spark: SparkSession, order_entries: DataFrame, work: str) -> DataFrame:
+    """Write the live-line rollup per patient, service and month under ``work`` and read it back."""
+    path = f"{work.rstrip('/')}/line_rollup"
+    services.line_rollup(order_entries).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def report_sections(
-    tables: dict[str, DataFrame], patient_days: DataFrame, as_of=DEFAULT_AS_OF
+    tables: dict[str, DataFrame], patient_days: DataFrame, as_of=DEFAULT_AS_OF, rollup: DataFrame | None = None
 ) -> list[Section]:
-    """The eleven sections as lazy DataFrames, each with only its display columns."""
+    """The eleven sections as lazy DataFrames, each with only its display columns.
+
+    With ``rollup`` (see ``services.line_rollup``) the four all-time line sections
+    read it instead of scanning the line table each.
+    """
     person, patient = tables["person"], tables["patient"]
     lines, catalogue, prices = tables["order_entries"], tables["services"], tables["service_prices"]
+    if rollup is None:
+        balances = services.service_balances(lines, catalogue, prices)
+        by_age = services.revenue_by_age_service(lines, catalogue, patient, person, as_of)
+        popular = services.popular_services(lines, catalogue, prices)
+        monthly = services.monthly_service_usage(lines, catalogue)
+    else:
+        balances = services.service_balances_from_rollup(rollup, catalogue, prices)
+        by_age = services.revenue_by_age_service_from_rollup(rollup, catalogue, patient, person, as_of)
+        popular = services.popular_services_from_rollup(rollup, catalogue, prices)
+        monthly = services.monthly_service_usage_from_rollup(rollup, catalogue)
     frames = {
         "registration_metrics": presentation.registration_metrics(patients.registration_counts(patient, as_of)),
         "payer_mix_metrics": presentation.payer_mix_metrics(revenue.payer_mix(lines, as_of)),
-        "service_balances_with_total": presentation.service_balances_with_total(
-            services.service_balances(lines, catalogue, prices)
-        ).drop("is_total"),
+        "service_balances_with_total": presentation.service_balances_with_total(balances).drop("is_total"),
         "returning_distribution_with_total": presentation.returning_distribution_with_total(
             visits.returning_by_age_gender(patient_days, patient, person, as_of)
         ).drop("is_total"),
@@ -78,9 +99,9 @@ def report_sections(
             visits.visit_frequency(patient_days)
         ).drop("is_total"),
         "registrations_by_age_gender": patients.registrations_by_age_gender(patient, person, as_of),
-        "revenue_by_age_service": services.revenue_by_age_service(lines, catalogue, patient, person, as_of),
-        "popular_services": services.popular_services(lines, catalogue, prices),
-        "monthly_service_usage": services.monthly_service_usage(lines, catalogue),
+        "revenue_by_age_service": by_age,
+        "popular_services": popular,
+        "monthly_service_usage": monthly,
         "daily_revenue": revenue.daily_revenue(lines, as_of),
         "daily_visits": visits.daily_visits(patient, patient_days, as_of),
     }
@@ -95,4 +116,5 @@ def export_report(
 ) -> DataFrame:
     """Compute and write all sections under ``target``; returns one row per section."""
     patient_days = shared_patient_days(spark, tables["receipts"], work, as_of)
-    return write_sections(spark, report_sections(tables, patient_days, as_of), target, fmt)
+    rollup = shared_line_rollup(spark, tables["order_entries"], work)
+    return write_sections(spark, report_sections(tables, patient_days, as_of, rollup), target, fmt)
