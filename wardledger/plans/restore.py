@@ -1,9 +1,9 @@
 """Restore the newest database dump into the working tables.
 
 The newest dump is chosen by the time it was taken. Its ``services``,
-``patient`` and ``receipts`` INSERT tuples are parsed by the dump's own
-``CREATE TABLE`` statements and each working table is replaced whole by that
-dump's rows. The choice is made before anything is written, so when there is
+``patient`` and ``receipts`` INSERT tuples are parsed once by the dump's own
+``CREATE TABLE`` statements (written to ``<target>/_parsed``), and each working
+table is replaced whole by that dump's rows. The choice is made before anything is written, so when there is
 no dump the job fails and the working tables stay as they were. Values that do
 not convert are written as NULL and counted in ``<target>/_cast_failures``.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.parallel import run_all
-from wardledger.sources.dumps import DUMPED_TABLES, cast_failures, ingest_dump_table, latest_dump
+from wardledger.sources.dumps import DUMPED_TABLES, failures_of, ingest_laid_out, laid_out_tuples, latest_dump
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -24,16 +24,18 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     """Replace ``<target>/<table>`` for each dumped table and report the rows loaded."""
     chosen = latest_dump(statements, by).collect()[0]["dump_file"]
     one_dump = statements.where(F.col("dump_file") == F.lit(chosen))
+    root = target.rstrip("/")
+    staged = f"{root}/_parsed"
+    laid_out_tuples(one_dump, list(DUMPED_TABLES)).write.mode("overwrite").parquet(staged)
+    parsed = spark.read.parquet(staged)
 
     def load(table: str) -> tuple[str, int]:
-        path = f"{target.rstrip('/')}/{table}"
-        ingest_dump_table(one_dump, table).drop("dump_file").write.mode("overwrite").parquet(path)
+        path = f"{root}/{table}"
+        ingest_laid_out(parsed, table).drop("dump_file").write.mode("overwrite").parquet(path)
         return table, spark.read.parquet(path).count()
 
     def count_failures() -> None:
-        cast_failures(one_dump, list(DUMPED_TABLES)).write.mode("overwrite").parquet(
-            f"{target.rstrip('/')}/_cast_failures"
-        )
+        failures_of(parsed).write.mode("overwrite").parquet(f"{root}/_cast_failures")
 
     tasks = [lambda t=table: load(t) for table in DUMPED_TABLES] + [count_failures]
     counts = run_all(tasks)[: len(DUMPED_TABLES)]
