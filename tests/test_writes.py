@@ -89,3 +89,16 @@ def test_jdbc_partitioned_read(spark):
     assert df.rdd.getNumPartitions() == 3
     assert multiset(df) == multiset(t["receipts"])
     assert dict(df.dtypes)["payment_stamp"] == "timestamp_ntz"
+
+
+def test_nightly_report_from_snapshot(spark, data_root, scratch):
+    from wardledger.plans.pipeline import nightly_report
+
+    out = nightly_report(
+        spark, f"{data_root}/sf0.001", f"{scratch}/snap", f"{scratch}/report", f"{scratch}/work"
+    ).collect()
+    assert len(out) == 11
+    balances = spark.read.option("header", True).csv(f"{scratch}/report/03_service_balances_with_total")
+    from wardledger.plans.reports import run_service_balances
+
+    assert balances.count() == run_service_balances(spark, f"{data_root}/sf0.001").count() + 1
