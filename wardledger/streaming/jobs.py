@@ -22,10 +22,14 @@ from wardledger.streaming.incremental import ROCKSDB, table_stream
 
 _DEFAULT_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
+# Version of the checkpoint, partial and result layouts. It is part of every
+# stream's folder, so code with a new layout never resumes an old checkpoint.
+STATE_LAYOUT = "layout2"
+
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
     source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = job_folder(spark, "streams", job, source)
+    base = job_folder(spark, "streams", STATE_LAYOUT, job, source)
     return {part: f"{base}/{part}" for part in ("checkpoint", "result", "partials")}
 
 
