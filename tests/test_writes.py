@@ -102,3 +102,19 @@ def test_nightly_report_from_snapshot(spark, data_root, scratch):
     from wardledger.plans.reports import run_service_balances
 
     assert balances.count() == run_service_balances(spark, f"{data_root}/sf0.001").count() + 1
+
+
+def test_weekday_snapshot_copies_whole_tables(spark, data_root):
+    from wardledger.plans.jobs import run_weekday_snapshot
+    from wardledger.plans.storage import job_folder
+    from wardledger.sources.tables import BILLING_TABLES, table_path
+
+    manifest = {r.table_name: r for r in run_weekday_snapshot(spark, f"{data_root}/odd").collect()}
+    assert set(manifest) == set(BILLING_TABLES)
+    for name in BILLING_TABLES:
+        source = spark.read.parquet(table_path(f"{data_root}/odd", name))
+        copy = spark.read.parquet(f"{job_folder(spark, 'snapshots')}/{name}/slot=Thursday")
+        assert copy.columns == source.columns
+        assert multiset(copy) == multiset(source)
+        assert manifest[name].row_count == source.count()
+        assert manifest[name].slot == "Thursday"

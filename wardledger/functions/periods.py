@@ -5,8 +5,7 @@ derive every bound from it on the Python side, so the bounds reach Spark as
 ``TIMESTAMP_NTZ`` literals: Catalyst folds them and pushes the ranges into the
 Parquet scan.
 
-Two notions of "the last 30 days" coexist, as in the billing job this library
-replaces:
+Two notions of "the last 30 days" coexist, and both are kept:
 
 * the *calendar window*: 00:00:00 on ``as_of``'s date minus ``days`` to
   23:59:59 on ``as_of``'s date, inclusive (31 whole dates for ``days=30``);
@@ -22,6 +21,7 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Reporting time used when a caller gives none.
 DEFAULT_AS_OF = "2024-03-14 15:30:00"
 
 _STAMP = "%Y-%m-%d %H:%M:%S.%f"

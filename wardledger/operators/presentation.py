@@ -17,6 +17,7 @@ from wardledger.functions.display import category_label, iso_date, money_text
 
 WIDE = "decimal(38,2)"
 
+# Display labels of the registration counts, in report order.
 REGISTRATION_LABELS = (
     ("this_year", "Registered This Year"),
     ("this_month", "Registered This Month"),
@@ -24,6 +25,7 @@ REGISTRATION_LABELS = (
     ("today", "Registered Today"),
 )
 
+# Display labels of the payer mix, in report order.
 PAYER_MIX_LABELS = (
     ("total_patients", "Total Patients"),
     ("exclusively_paying", "Exclusively Paying Patients"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.periods import DEFAULT_AS_OF, in_calendar_window, is_live
 from wardledger.operators.services import PAID, owing
 
+# Cashier user ids whose entries make up the daily takings, compared as exact text.
 DEFAULT_CASHIERS = ("1", "8", "9")
 
 

@@ -29,6 +29,7 @@ from wardledger.functions.periods import DEFAULT_AS_OF
 from wardledger.operators import patients, presentation, revenue, services, visits
 from wardledger.sources.sinks import Section, write_sections
 
+# Report sections in report order, each with its display column headers.
 SECTION_HEADERS = {
     "registration_metrics": ("Metric", "Count"),
     "payer_mix_metrics": ("Metric", "Count"),
@@ -51,6 +52,7 @@ SECTION_HEADERS = {
     "daily_visits": ("Registration Date", "Total Registrations", "Total Returning Patients", "Total Visits"),
 }
 
+# Sections shown under a title of their own.
 SECTION_TITLES = {"payer_mix_metrics": "Paying vs. Non-Paying Patients"}
 
 

@@ -3,7 +3,7 @@
 1. ``write_snapshot`` copies the six billing tables into the weekday slot of the
    run time (replacing last week's copy of that slot);
 2. ``read_latest_snapshot`` picks the newest complete slot through the
-   manifests (by time, or by name as the original job did);
+   manifests (by time, or by the slot name that sorts last);
 3. ``export_report`` computes every section from that slot and writes them
    side by side under the report folder.
 
