@@ -10,7 +10,9 @@ from contextlib import redirect_stdout
 import pytest
 from compare import job_for
 
+from wardledger.operators import quality
 from wardledger.plans import reports
+from wardledger.sources.tables import all_columns, read_table
 
 REPORTS = sorted(name[len("run_"):] for name in dir(reports) if name.startswith("run_"))
 
@@ -58,10 +60,18 @@ def test_registration_counts_scans_once(spark, data_root):
     assert tree.count("Scan parquet") == 1
 
 
-def test_order_entry_duplicates_shuffles_once(spark, data_root):
-    text = plan_text(job_for("order_entry_duplicates")(spark, f"{data_root}/sf0.001"))
-    tree = text.split("\n\n")[0]
-    assert tree.count("Exchange") == 1
+def test_copies_collapse_before_the_first_shuffle(spark, data_root):
+    lines = read_table(spark, f"{data_root}/sf0.001", "order_entries", all_columns("order_entries"))
+    frames = {
+        "order_entry_duplicates": job_for("order_entry_duplicates")(spark, f"{data_root}/sf0.001"),
+        "distinct_order_entries": quality.distinct_order_entries(lines),
+    }
+    for name, df in frames.items():
+        tree = plan_text(df).split("\n\n")[0].splitlines()
+        scan = max(i for i, line in enumerate(tree) if "Scan parquet" in line)
+        first_exchange = max(i for i, line in enumerate(tree[:scan]) if "Exchange" in line)
+        between = tree[first_exchange:scan]
+        assert any("HashAggregate" in line for line in between), f"{name}: no partial aggregate below the shuffle"
 
 
 STRATEGY_SENSITIVE = [

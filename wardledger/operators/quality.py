@@ -33,12 +33,14 @@ def distinct_order_entries(order_entries: DataFrame) -> DataFrame:
 def order_entry_duplicates(order_entries: DataFrame) -> DataFrame:
     """Order line ids stored more than once, with whether all their copies are identical.
 
-    The lines are hash-partitioned on ``order_entry_id`` once; both aggregates
-    (distinct rows, then rows per id) run on that partitioning without another
-    shuffle.
+    Two aggregates: first over whole rows, whose map-side partial aggregate
+    collapses identical copies before any shuffle (so even an id copied a
+    billion times costs one row per task), then over the distinct versions per
+    id, which are few.
     """
-    by_id = order_entries.select(*ORDER_ENTRY_COLUMNS).repartition("order_entry_id")
-    versions = by_id.groupBy(*ORDER_ENTRY_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    versions = order_entries.select(*ORDER_ENTRY_COLUMNS).groupBy(*ORDER_ENTRY_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n")
+    )
     return (
         versions.groupBy("order_entry_id")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("versions"))
