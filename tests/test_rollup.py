@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from fixtures import golden_tables
 
-from wardledger.operators import services
+from wardledger.operators import patients, services, visits
 from wardledger.sources.tables import read_tables
 
 
@@ -33,6 +33,18 @@ def test_rollup_sections_equal_direct_reports(tables):
     assert rows(services.monthly_service_usage_from_rollup(rollup, catalogue)) == rows(
         services.monthly_service_usage(lines, catalogue)
     )
-    assert rows(
-        services.revenue_by_age_service_from_rollup(rollup, catalogue, tables["patient"], tables["person"])
-    ) == rows(services.revenue_by_age_service(lines, catalogue, tables["patient"], tables["person"]))
+    people = patients.registered_people(tables["patient"], tables["person"])
+    assert rows(services.revenue_by_age_service_from_rollup(rollup, catalogue, people)) == rows(
+        services.revenue_by_age_service(lines, catalogue, tables["patient"], tables["person"])
+    )
+
+
+def test_shared_people_give_the_same_age_sections(tables):
+    people = patients.registered_people(tables["patient"], tables["person"])
+    assert rows(patients.registrations_by_age_gender_from_people(people)) == rows(
+        patients.registrations_by_age_gender(tables["patient"], tables["person"])
+    )
+    days = visits.patient_day_receipts(tables["receipts"])
+    assert rows(visits.returning_by_age_gender_from_people(days, people)) == rows(
+        visits.returning_by_age_gender(days, tables["patient"], tables["person"])
+    )

@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else ``df``."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def checked_broadcast(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, bounded_by: DataFrame | None = None
+) -> DataFrame:
+    """``broadcast(df)`` if it provably has at most ``max_rows`` rows, else ``df``.
+
+    ``bounded_by`` is a cheaper frame with at least as many rows as ``df`` (for
+    example the catalogue an aggregate of ``df`` is computed from); the probe
+    then scans it instead of computing ``df``.
+    """
+    probe = df if bounded_by is None else bounded_by
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -50,9 +50,30 @@ def registrations_by_age_gender(
     """
     recent = patient.where(in_rolling_window("date_created", as_of, days)).select("patient_id")
     people = person.select(F.col("person_id").alias("patient_id"), "birthdate", "gender")
-    banded = recent.join(people, "patient_id").select(
-        scheme.column(age_years("birthdate", as_of)).alias("age_group"), "gender"
-    )
+    return _by_age_gender(recent.join(people, "patient_id"), as_of, scheme)
+
+
+def registered_people(patient: DataFrame, person: DataFrame) -> DataFrame:
+    """Every registration joined to its person row: ``patient_id, date_created, birthdate, gender``.
+
+    Registrations without a person drop out; a repeated id on either side
+    repeats the row, as a direct join would. The report export writes this once
+    and reads it for all three age-band sections, so ``patient`` and
+    ``person`` are shuffled once per run.
+    """
+    people = person.select(F.col("person_id").alias("patient_id"), "birthdate", "gender")
+    return patient.select("patient_id", "date_created").join(people, "patient_id")
+
+
+def registrations_by_age_gender_from_people(
+    people: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30, scheme: BandScheme = REGISTRATION_BANDS
+) -> DataFrame:
+    """``registrations_by_age_gender`` from ``registered_people``."""
+    return _by_age_gender(people.where(in_rolling_window("date_created", as_of, days)), as_of, scheme)
+
+
+def _by_age_gender(rows: DataFrame, as_of, scheme: BandScheme) -> DataFrame:
+    banded = rows.select(scheme.column(age_years("birthdate", as_of)).alias("age_group"), "gender")
     out = banded.groupBy("age_group", "gender").agg(F.count(F.lit(1)).alias("total_patients"))
     return out.orderBy(scheme.rank(F.col("age_group")), F.asc_nulls_last("gender")).select(
         "age_group", "gender", "total_patients"

@@ -58,7 +58,8 @@ def _line_totals_by_service(order_entries: DataFrame) -> DataFrame:
 def _balances(totals: DataFrame, services: DataFrame, prices: DataFrame) -> DataFrame:
     """Balances from per-service line totals (``service_id, q, paid, owing_patients``)."""
     per_service_prices = checked_broadcast(
-        prices.groupBy("service_id").agg(F.count(F.lit(1)).alias("n_prices"), F.sum("price").alias("price_sum"))
+        prices.groupBy("service_id").agg(F.count(F.lit(1)).alias("n_prices"), F.sum("price").alias("price_sum")),
+        bounded_by=prices,
     )
     joined = totals.join(_catalogue(services), "service_id").join(per_service_prices, "service_id")
     out = joined.groupBy("service_id", "service_name").agg(
@@ -236,18 +237,13 @@ def revenue_by_age_service(
         .groupBy("patient_id", "service_id")
         .agg(F.sum("amount_paid").alias("paid"))
     )
-    return _revenue_by_age(per_patient_service, services, patient, person, as_of, scheme)
+    return _revenue_by_age(per_patient_service, services, registered_bands(patient, person, as_of, scheme))
 
 
-def _revenue_by_age(
-    per_patient_service: DataFrame,
-    services: DataFrame,
-    patient: DataFrame,
-    person: DataFrame,
-    as_of=DEFAULT_AS_OF,
-    scheme: BandScheme = REVENUE_BANDS,
-) -> DataFrame:
-    banded = per_patient_service.join(registered_bands(patient, person, as_of, scheme), "patient_id")
+def _revenue_by_age(per_patient_service: DataFrame, services: DataFrame, bands: DataFrame) -> DataFrame:
+    """Revenue per band and name from paid sums per patient and service and
+    ``bands`` (``patient_id, age_group``, one row per registration with a person)."""
+    banded = per_patient_service.join(bands, "patient_id")
     per_band_service = banded.groupBy("age_group", "service_id").agg(F.sum("paid").alias("paid"))
     out = per_band_service.join(_catalogue(services), "service_id").groupBy("age_group", "service_name").agg(
         F.sum("paid").cast(PAID).alias("total_amount_paid")
@@ -329,8 +325,9 @@ def monthly_service_usage_from_rollup(rollup: DataFrame, services: DataFrame) ->
 
 
 def revenue_by_age_service_from_rollup(
-    rollup: DataFrame, services: DataFrame, patient: DataFrame, person: DataFrame, as_of=DEFAULT_AS_OF
+    rollup: DataFrame, services: DataFrame, people: DataFrame, as_of=DEFAULT_AS_OF, scheme: BandScheme = REVENUE_BANDS
 ) -> DataFrame:
-    """``revenue_by_age_service`` computed from ``line_rollup``."""
+    """``revenue_by_age_service`` from ``line_rollup`` and ``patients.registered_people``."""
     paid = rollup.groupBy("patient_id", "service_id").agg(F.sum("paid").alias("paid"))
-    return _revenue_by_age(paid, services, patient, person, as_of)
+    bands = people.select("patient_id", scheme.column(age_years("birthdate", as_of)).alias("age_group"))
+    return _revenue_by_age(paid, services, bands)

@@ -80,14 +80,29 @@ def returning_by_age_gender(
     scheme: BandScheme = RETURNING_BANDS,
 ) -> DataFrame:
     """Registered patients with more than one receipt row, by age category and gender."""
-    returning = (
+    returning = _returning_ids(patient_days).join(patient.select("patient_id"), "patient_id", "left_semi")
+    people = person.select(F.col("person_id").alias("patient_id"), "birthdate", "gender")
+    return _returning_bands(returning.join(people, "patient_id"), as_of, scheme)
+
+
+def returning_by_age_gender_from_people(
+    patient_days: DataFrame, people: DataFrame, as_of=DEFAULT_AS_OF, scheme: BandScheme = RETURNING_BANDS
+) -> DataFrame:
+    """``returning_by_age_gender`` from ``patients.registered_people``."""
+    joined = _returning_ids(patient_days).join(people.select("patient_id", "birthdate", "gender"), "patient_id")
+    return _returning_bands(joined, as_of, scheme)
+
+
+def _returning_ids(patient_days: DataFrame) -> DataFrame:
+    return (
         per_patient_receipts(patient_days)
         .where(F.col("patient_id").isNotNull() & (F.col("receipt_rows") > 1))
         .select("patient_id")
-        .join(patient.select("patient_id"), "patient_id", "left_semi")
     )
-    people = person.select(F.col("person_id").alias("patient_id"), "birthdate", "gender")
-    banded = returning.join(people, "patient_id").select(
+
+
+def _returning_bands(joined: DataFrame, as_of, scheme: BandScheme) -> DataFrame:
+    banded = joined.select(
         "patient_id", scheme.column(age_years("birthdate", as_of)).alias("age_category"), "gender"
     )
     return (

@@ -14,11 +14,13 @@ Sections, in order, with their display headers:
 10. daily revenue                      Transaction Date, Total Collected
 11. daily visits                       Registration Date ... Total Visits
 
-Two shared aggregates are written once to the work folder and read back: the
-per-patient, per-day receipt table behind sections 4, 5 and 11, and the
+Three shared tables are written once to the work folder and read back: the
+per-patient, per-day receipt table behind sections 4, 5 and 11; the
 per-patient, per-service, per-month rollup of live order lines behind sections
-3, 7, 8 and 9. So ``receipts`` and the all-time line work are each done once,
-and later stages do not recompute them after an executor loss.
+3, 7, 8 and 9; and registrations joined to their person rows behind the
+age-band sections 4, 6 and 7. So ``receipts``, the all-time line work and the
+patient-person join are each done once, and later stages do not recompute them
+after an executor loss.
 """
 
 from __future__ import annotations
@@ -70,37 +72,53 @@ def shared_line_rollup(spark: SparkSession, order_entries: DataFrame, work: str)
     return spark.read.parquet(path)
 
 
+def shared_people(spark: SparkSession, patient: DataFrame, person: DataFrame, work: str) -> DataFrame:
+    """Write registrations joined to their person rows under ``work`` and read them back."""
+    path = f"{work.rstrip('/')}/registered_people"
+    patients.registered_people(patient, person).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def report_sections(
-    tables: dict[str, DataFrame], patient_days: DataFrame, as_of=DEFAULT_AS_OF, rollup: DataFrame | None = None
+    tables: dict[str, DataFrame],
+    patient_days: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    rollup: DataFrame | None = None,
+    people: DataFrame | None = None,
 ) -> list[Section]:
     """The eleven sections as lazy DataFrames, each with only its display columns.
 
-    With ``rollup`` (see ``services.line_rollup``) the four all-time line sections
-    read it instead of scanning the line table each.
+    With ``rollup`` (see ``services.line_rollup``) and ``people`` (see
+    ``patients.registered_people``) the line and age-band sections read those
+    shared tables instead of scanning and joining the base tables each.
     """
     person, patient = tables["person"], tables["patient"]
     lines, catalogue, prices = tables["order_entries"], tables["services"], tables["service_prices"]
-    if rollup is None:
+    if rollup is None or people is None:
         balances = services.service_balances(lines, catalogue, prices)
         by_age = services.revenue_by_age_service(lines, catalogue, patient, person, as_of)
         popular = services.popular_services(lines, catalogue, prices)
         monthly = services.monthly_service_usage(lines, catalogue)
+        registrations = patients.registrations_by_age_gender(patient, person, as_of)
+        returning = visits.returning_by_age_gender(patient_days, patient, person, as_of)
     else:
         balances = services.service_balances_from_rollup(rollup, catalogue, prices)
-        by_age = services.revenue_by_age_service_from_rollup(rollup, catalogue, patient, person, as_of)
+        by_age = services.revenue_by_age_service_from_rollup(rollup, catalogue, people, as_of)
         popular = services.popular_services_from_rollup(rollup, catalogue, prices)
         monthly = services.monthly_service_usage_from_rollup(rollup, catalogue)
+        registrations = patients.registrations_by_age_gender_from_people(people, as_of)
+        returning = visits.returning_by_age_gender_from_people(patient_days, people, as_of)
     frames = {
         "registration_metrics": presentation.registration_metrics(patients.registration_counts(patient, as_of)),
         "payer_mix_metrics": presentation.payer_mix_metrics(revenue.payer_mix(lines, as_of)),
         "service_balances_with_total": presentation.service_balances_with_total(balances).drop("is_total"),
-        "returning_distribution_with_total": presentation.returning_distribution_with_total(
-            visits.returning_by_age_gender(patient_days, patient, person, as_of)
-        ).drop("is_total"),
+        "returning_distribution_with_total": presentation.returning_distribution_with_total(returning).drop(
+            "is_total"
+        ),
         "visit_frequency_with_total": presentation.visit_frequency_with_total(
             visits.visit_frequency(patient_days)
         ).drop("is_total"),
-        "registrations_by_age_gender": patients.registrations_by_age_gender(patient, person, as_of),
+        "registrations_by_age_gender": registrations,
         "revenue_by_age_service": by_age,
         "popular_services": popular,
         "monthly_service_usage": monthly,
@@ -119,4 +137,5 @@ def export_report(
     """Compute and write all sections under ``target``; returns one row per section."""
     patient_days = shared_patient_days(spark, tables["receipts"], work, as_of)
     rollup = shared_line_rollup(spark, tables["order_entries"], work)
-    return write_sections(spark, report_sections(tables, patient_days, as_of, rollup), target, fmt)
+    people = shared_people(spark, tables["patient"], tables["person"], work)
+    return write_sections(spark, report_sections(tables, patient_days, as_of, rollup, people), target, fmt)
