@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.functions.periods import DEFAULT_AS_OF
 from wardledger.operators import patients, presentation, revenue, services, visits
+from wardledger.sources.parallel import run_all
 from wardledger.sources.sinks import Section, write_sections
 
 # Report sections in report order, each with its display column headers.
@@ -135,7 +136,11 @@ def export_report(
     spark: SparkSession, tables: dict[str, DataFrame], target: str, work: str, as_of=DEFAULT_AS_OF, fmt: str = "csv"
 ) -> DataFrame:
     """Compute and write all sections under ``target``; returns one row per section."""
-    patient_days = shared_patient_days(spark, tables["receipts"], work, as_of)
-    rollup = shared_line_rollup(spark, tables["order_entries"], work)
-    people = shared_people(spark, tables["patient"], tables["person"], work)
+    patient_days, rollup, people = run_all(
+        [
+            lambda: shared_patient_days(spark, tables["receipts"], work, as_of),
+            lambda: shared_line_rollup(spark, tables["order_entries"], work),
+            lambda: shared_people(spark, tables["patient"], tables["person"], work),
+        ]
+    )
     return write_sections(spark, report_sections(tables, patient_days, as_of, rollup, people), target, fmt)

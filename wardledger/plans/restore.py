@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardledger.sources.parallel import run_all
+from wardledger.sources.parallel import counted_write, run_all
 from wardledger.sources.dumps import DUMPED_TABLES, failures_of, ingest_laid_out, laid_out_tuples, latest_dump
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -31,8 +31,10 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
 
     def load(table: str) -> tuple[str, int]:
         path = f"{root}/{table}"
-        ingest_laid_out(parsed, table).drop("dump_file").write.mode("overwrite").parquet(path)
-        return table, spark.read.parquet(path).count()
+        rows = counted_write(
+            ingest_laid_out(parsed, table).drop("dump_file"), lambda d: d.write.mode("overwrite").parquet(path)
+        )
+        return table, rows
 
     def count_failures() -> None:
         failures_of(parsed).write.mode("overwrite").parquet(f"{root}/_cast_failures")

@@ -1,4 +1,4 @@
-"""Run independent Spark writes side by side.
+"""Run independent Spark writes side by side, and count rows while writing them.
 
 Writing several tables or report sections is a set of independent jobs.
 Submitting them from a few driver threads lets the scheduler fill idle task
@@ -12,6 +12,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
 T = TypeVar("T")
 
 DEFAULT_PARALLEL_JOBS = 4
@@ -24,3 +27,15 @@ def run_all(tasks: Sequence[Callable[[], T]], max_parallel: int = DEFAULT_PARALL
     with ThreadPoolExecutor(max_workers=max_parallel) as pool:
         futures = [pool.submit(task) for task in tasks]
         return [f.result() for f in futures]
+
+
+def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is an observed metric of the write job itself, so no second job
+    reads the output back; metrics of failed or retried task attempts are not
+    counted.
+    """
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, run_all
+from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, counted_write, run_all
 
 EXPORT_SCHEMA = T.StructType(
     [
@@ -40,12 +40,6 @@ def section_path(target: str, section: Section) -> str:
     return f"{target.rstrip('/')}/{section.position:02d}_{section.name}"
 
 
-def _reader(spark: SparkSession, fmt: str):
-    if fmt == "csv":
-        return spark.read.option("header", True).option("multiLine", True)
-    return spark.read
-
-
 def write_section(spark: SparkSession, section: Section, target: str, fmt: str = "csv") -> tuple:
     """Write one section and return its ``position, section, headers, row_count`` row."""
     if len(section.headers) != len(section.frame.columns):
@@ -53,12 +47,15 @@ def write_section(spark: SparkSession, section: Section, target: str, fmt: str =
             f"section {section.name}: {len(section.headers)} headers for {len(section.frame.columns)} columns"
         )
     path = section_path(target, section)
-    writer = section.frame.toDF(*section.headers).write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.format(fmt).save(path)
-    count = _reader(spark, fmt).format(fmt).load(path).count()
+
+    def write(df: DataFrame) -> None:
+        writer = df.write.mode("overwrite")
+        if fmt == "csv":
+            writer.option("header", True).csv(path)
+        else:
+            writer.format(fmt).save(path)
+
+    count = counted_write(section.frame.toDF(*section.headers), write)
     return (section.position, section.name, list(section.headers), count)
 
 
@@ -72,7 +69,7 @@ def write_sections(
     """Write every section and return ``position, section, headers, row_count`` rows.
 
     Sections are independent jobs and run side by side. Any failing section
-    fails the export. Row counts are read back from what was written.
+    fails the export. Row counts are counted by the write jobs themselves.
     """
     rows = run_all([lambda s=s: write_section(spark, s, target, fmt) for s in sections], max_parallel)
     return spark.createDataFrame(rows, EXPORT_SCHEMA).orderBy("position")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.functions.periods import DEFAULT_AS_OF, ReportClock
-from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, run_all
+from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, counted_write, run_all
 
 # English weekday names, Monday first, as the slots are named.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -66,15 +66,16 @@ def write_snapshot(
 
     Rows and columns are copied unchanged, repeated and voided rows included.
     The manifest has one row per table: ``table_name``, ``slot``,
-    ``snapshot_ts`` (``as_of``) and ``row_count`` (rows in the written slot).
+    ``snapshot_ts`` (``as_of``) and ``row_count`` (rows written, counted by the
+    write job itself).
     """
     clock = ReportClock.of(as_of)
     slot = slot_name(clock)
 
     def copy(name: str, df: DataFrame):
         path = _slot_path(root, name, slot)
-        df.write.mode("overwrite").option("compression", compression).parquet(path)
-        return (name, slot, clock.as_of, spark.read.parquet(path).count())
+        rows = counted_write(df, lambda d: d.write.mode("overwrite").option("compression", compression).parquet(path))
+        return (name, slot, clock.as_of, rows)
 
     counts = run_all([lambda n=name, d=df: copy(n, d) for name, df in tables.items()], max_parallel)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
