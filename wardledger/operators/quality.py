@@ -67,7 +67,7 @@ def orphan_order_lines(order_entries: DataFrame, services: DataFrame, patient: D
     """
     lines = order_entries.select("order_entry_id", "patient_id", "service_id")
     known_services = checked_broadcast(
-        services.select("service_id").distinct().withColumn("_known_service", F.lit(True))
+        services.select("service_id").distinct().withColumn("_known_service", F.lit(True)), bounded_by=services
     )
     flagged = lines.join(known_services, "service_id", "left").select(
         "order_entry_id", "patient_id", "service_id", F.col("_known_service").isNull().alias("unknown_service")

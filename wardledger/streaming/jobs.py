@@ -81,11 +81,25 @@ def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_stream_order_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dedupe arriving order lines by id; the seen ids live in a RocksDB state store.
+
+    When the session still uses the in-memory default provider, RocksDB is set
+    for the start of this stream only (a checkpoint keeps the provider it began
+    with) and the session's setting is restored afterwards.
+    """
     f = _folders(spark, "order_dedupe", tables_dir)
-    if spark.conf.get(_DEFAULT_PROVIDER_KEY, None) in (None, "") or "HDFSBackedStateStoreProvider" in str(
-        spark.conf.get(_DEFAULT_PROVIDER_KEY, "")
-    ):
+    previous = spark.conf.get(_DEFAULT_PROVIDER_KEY, None)
+    use_rocksdb = previous in (None, "") or "HDFSBackedStateStoreProvider" in str(previous)
+    if use_rocksdb:
         spark.conf.set(_DEFAULT_PROVIDER_KEY, ROCKSDB)
-    reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"]).awaitTermination()
+    try:
+        query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"])
+        query.awaitTermination()
+    finally:
+        if use_rocksdb:
+            if previous in (None, ""):
+                spark.conf.unset(_DEFAULT_PROVIDER_KEY)
+            else:
+                spark.conf.set(_DEFAULT_PROVIDER_KEY, previous)
     columns = [c for c, _, _ in TABLE_COLUMNS["order_entries"]]
     return spark.read.parquet(f["result"]).select(*[F.col(c) for c in columns])
