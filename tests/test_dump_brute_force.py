@@ -126,3 +126,56 @@ def test_ingest_matches_brute_force(spark, data_root, dataset):
         {(r.dump_file, r.table_name, r.column_name): r.failed_values for r in dumps.cast_failures(statements_df).collect()}
     )
     assert got_failures == expected_failures
+
+
+def patient_tuples(statements):
+    """Patient tuples per dump in file order, from the character-level parser."""
+    layouts, out = {}, []
+    for st in sorted(statements, key=lambda r: r.statement_no):
+        body = strip_comments(st.statement)
+        create = re.match(r"CREATE TABLE `patient`", body)
+        if create:
+            cols = re.findall(r"\n\s*`([^`]+)`\s+([A-Za-z]+(?:\([^)]*\))?)", body)
+            layouts[st.dump_file] = [(c, t.lower()) for c, t in cols]
+        insert = re.match(r"INSERT INTO `patient` VALUES ", body)
+        if insert:
+            for row in split_values(body[insert.end():]):
+                typed = {n: convert(q, raw, t)[0] for (n, t), (q, raw) in zip(layouts[st.dump_file], row, strict=False)}
+                out.append((st.dump_file, st.dumped_at, typed))
+    return out
+
+
+@pytest.mark.parametrize("dataset", ["odd", "sf0.1"])
+def test_patient_history_matches_brute_force(spark, data_root, dataset):
+    from wardledger.plans import dump_history
+
+    statements_df = spark.read.parquet(f"{data_root}/{dataset}/dump_statements.parquet")
+    tuples = patient_tuples(statements_df.collect())
+    times = {}
+    for dump_file, at, _ in tuples:
+        times[dump_file] = max(times.get(dump_file, at), at)
+    per_dump = {}
+    for dump_file, _, row in tuples:
+        if row["patient_id"] is not None:
+            per_dump.setdefault(dump_file, {})[row["patient_id"]] = (row["date_created"], row["voided"])
+    order = sorted(per_dump, key=lambda f: (times[f], f))
+    merged = {}
+    for dump_file in order:
+        for pid, values in per_dump[dump_file].items():
+            merged[pid] = (*values, dump_file)
+    got = {r.patient_id: (r.date_created, r.voided, r.source_dump)
+           for r in dump_history.merge_patient_dumps(statements_df).collect()}
+    assert got == merged
+    expected_changes = set()
+    for before, after in zip(order, order[1:], strict=False):
+        old, new = per_dump[before], per_dump[after]
+        for pid in new.keys() - old.keys():
+            expected_changes.add((after, before, pid, "added"))
+        for pid in old.keys() - new.keys():
+            expected_changes.add((after, before, pid, "removed"))
+        for pid in new.keys() & old.keys():
+            if new[pid] != old[pid]:
+                expected_changes.add((after, before, pid, "changed"))
+    changes = dump_history.patient_changes(statements_df).collect()
+    assert len(changes) == len(expected_changes)
+    assert {tuple(r) for r in changes} == expected_changes
