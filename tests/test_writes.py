@@ -118,3 +118,20 @@ def test_weekday_snapshot_copies_whole_tables(spark, data_root):
         assert multiset(copy) == multiset(source)
         assert manifest[name].row_count == source.count()
         assert manifest[name].slot == "Thursday"
+
+
+def test_snapshot_files_are_ordered_by_time(spark, data_root, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from wardledger.sources.tables import TIME_COLUMNS, table_path
+
+    tables = {name: spark.read.parquet(table_path(f"{data_root}/odd", name)) for name in TIME_COLUMNS}
+    write_snapshot(spark, tables, scratch, "2024-03-14 15:30:00")
+    for name, column in TIME_COLUMNS.items():
+        files = glob.glob(f"{scratch}/{name}/slot=Thursday/*.parquet")
+        assert files
+        for path in files:
+            values = [v for v in pq.read_table(path, columns=[column]).column(column).to_pylist() if v is not None]
+            assert values == sorted(values)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.parallel import counted_write, run_all
+from wardledger.sources.tables import clustered_by_time
 from wardledger.sources.dumps import DUMPED_TABLES, failures_of, ingest_laid_out, laid_out_tuples, latest_dump
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
@@ -32,7 +33,8 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     def load(table: str) -> tuple[str, int]:
         path = f"{root}/{table}"
         rows = counted_write(
-            ingest_laid_out(parsed, table).drop("dump_file"), lambda d: d.write.mode("overwrite").parquet(path)
+            clustered_by_time(ingest_laid_out(parsed, table).drop("dump_file"), table),
+            lambda d: d.write.mode("overwrite").parquet(path),
         )
         return table, rows
 

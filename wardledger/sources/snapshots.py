@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from wardledger.functions.periods import DEFAULT_AS_OF, ReportClock
 from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, counted_write, run_all
+from wardledger.sources.tables import clustered_by_time
 
 # English weekday names, Monday first, as the slots are named.
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -64,8 +65,10 @@ def write_snapshot(
 ) -> DataFrame:
     """Write every table whole into the weekday slot of ``as_of`` and return the manifest.
 
-    Rows and columns are copied unchanged, repeated and voided rows included.
-    The manifest has one row per table: ``table_name``, ``slot``,
+    Rows and columns are copied unchanged, repeated and voided rows included;
+    within each written file the rows are ordered by the table's time column
+    (see ``tables.clustered_by_time``) so later windowed reports skip row
+    groups. The manifest has one row per table: ``table_name``, ``slot``,
     ``snapshot_ts`` (``as_of``) and ``row_count`` (rows written, counted by the
     write job itself).
     """
@@ -74,7 +77,10 @@ def write_snapshot(
 
     def copy(name: str, df: DataFrame):
         path = _slot_path(root, name, slot)
-        rows = counted_write(df, lambda d: d.write.mode("overwrite").option("compression", compression).parquet(path))
+        rows = counted_write(
+            clustered_by_time(df, name),
+            lambda d: d.write.mode("overwrite").option("compression", compression).parquet(path),
+        )
         return (name, slot, clock.as_of, rows)
 
     counts = run_all([lambda n=name, d=df: copy(n, d) for name, df in tables.items()], max_parallel)

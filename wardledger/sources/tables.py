@@ -81,6 +81,19 @@ TABLE_COLUMNS: dict[str, tuple[tuple[str, str, bool], ...]] = {
 
 BILLING_TABLES = ("person", "patient", "services", "service_prices", "order_entries", "receipts")
 
+# The time column each table's reports filter on by range: writing a table
+# sorted on it within each task keeps every Parquet row group to a narrow time
+# range, so range filters skip the others without any shuffle.
+TIME_COLUMNS = {"patient": "date_created", "order_entries": "created_at", "receipts": "payment_stamp"}
+
+
+def clustered_by_time(df: DataFrame, name: str) -> DataFrame:
+    """``df`` sorted within its partitions by the table's time column, if it has one."""
+    column = TIME_COLUMNS.get(name)
+    if column is None or column not in df.columns:
+        return df
+    return df.sortWithinPartitions(column)
+
 
 class MissingColumnError(ValueError):
     """A table lacks a column the job needs."""
