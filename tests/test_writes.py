@@ -135,3 +135,18 @@ def test_snapshot_files_are_ordered_by_time(spark, data_root, scratch):
         for path in files:
             values = [v for v in pq.read_table(path, columns=[column]).column(column).to_pylist() if v is not None]
             assert values == sorted(values)
+
+
+def test_snapshot_from_database(spark, scratch):
+    from wardledger.plans.pipeline import snapshot_from_database
+
+    url = "jdbc:derby:memory:billing_snapshot;create=true"
+    t = golden_tables(spark)
+    for name, df in t.items():
+        df.write.format("jdbc").option("url", url).option("dbtable", name).mode("overwrite").save()
+    split = {"patient": "patient_id", "order_entries": "patient_id", "receipts": "patient_id"}
+    manifest = {r.table_name: r.row_count for r in
+                snapshot_from_database(spark, url, scratch, partitions=3, split_keys=split).collect()}
+    assert manifest == {name: df.count() for name, df in t.items()}
+    copy = spark.read.parquet(f"{scratch}/order_entries/slot=Thursday")
+    assert multiset(copy.select(*t["order_entries"].columns)) == multiset(t["order_entries"])

@@ -18,7 +18,14 @@ from wardledger.plans.restore import restore_latest_dump
 from wardledger.plans.storage import job_folder
 from wardledger.sources import dumps
 from wardledger.sources.snapshots import write_snapshot
-from wardledger.sources.tables import BILLING_TABLES, all_columns, read_table, read_tables, table_path
+from wardledger.sources.tables import (
+    BILLING_TABLES,
+    all_columns,
+    clustered_by_time,
+    read_table,
+    read_tables,
+    table_path,
+)
 
 
 def _statements(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +79,7 @@ def run_dump_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_dump_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    merged = dump_history.merge_patient_dumps(_statements(spark, tables_dir))
+    merged = clustered_by_time(dump_history.merge_patient_dumps(_statements(spark, tables_dir)), "patient")
     return _write_and_read(spark, merged, job_folder(spark, "merged", "patient"))
 
 
@@ -81,9 +88,8 @@ def run_dump_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_distinct_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "order_entries", all_columns("order_entries"))
-    return _write_and_read(
-        spark, quality.distinct_order_entries(lines), job_folder(spark, "distinct_order_entries")
-    )
+    collapsed = clustered_by_time(quality.distinct_order_entries(lines), "order_entries")
+    return _write_and_read(spark, collapsed, job_folder(spark, "distinct_order_entries"))
 
 
 def run_patient_day_receipts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
