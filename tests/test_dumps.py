@@ -221,3 +221,16 @@ def test_sf_dumps_parse_every_tuple(spark, data_root):
         assert dumps.ingest_dump_table(st, table).count() == per_table[table]
     ids = dumps.ingest_dump_table(st, "receipts").where(F.col("receipt_id").isNull()).count()
     assert ids == 0
+
+
+def test_latest_dump_file_by_time_and_name(spark, scratch):
+    import os
+
+    for i, name in enumerate(["Wednesday.sql.gz", "Friday.sql.gz", "Monday.sql.gz"]):
+        with gzip.open(f"{scratch}/{name}", "wt", encoding="utf-8") as fh:
+            fh.write(SERVICES_DDL + "\n")
+        os.utime(f"{scratch}/{name}", (1_700_000_000 + i * 86400, 1_700_000_000 + i * 86400))
+    assert dumps.latest_dump_file(spark, scratch, "time").endswith("/Monday.sql.gz")
+    assert dumps.latest_dump_file(spark, scratch, "name").endswith("/Wednesday.sql.gz")
+    with pytest.raises(Exception):
+        dumps.latest_dump_file(spark, scratch, pattern="*.none")
