@@ -234,3 +234,23 @@ def test_latest_dump_file_by_time_and_name(spark, scratch):
     assert dumps.latest_dump_file(spark, scratch, "name").endswith("/Wednesday.sql.gz")
     with pytest.raises(Exception):
         dumps.latest_dump_file(spark, scratch, pattern="*.none")
+
+
+def test_restore_latest_dump_file(spark, scratch):
+    from wardledger.plans.restore import restore_latest_dump_file
+
+    text = "\n".join([
+        "-- dump header, made up for the test",
+        PATIENT_DDL,
+        insert("patient", [(1, datetime(2024, 1, 1), 0), (2, datetime(2024, 1, 2), 1)]),
+        "",
+    ])
+    with gzip.open(f"{scratch}/Thursday.sql.gz", "wt", encoding="utf-8") as fh:
+        fh.write(text)
+    target = f"{scratch}/working"
+    counts = {r.table_name: r.row_count for r in restore_latest_dump_file(spark, scratch, target, partitions=2).collect()}
+    assert counts == {"services": 0, "patient": 2, "receipts": 0}
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{target}/patient").collect()) == [
+        (1, datetime(2024, 1, 1), 0),
+        (2, datetime(2024, 1, 2), 1),
+    ]

@@ -16,7 +16,15 @@ from pyspark.sql import types as T
 
 from wardledger.sources.parallel import counted_write, run_all
 from wardledger.sources.tables import clustered_by_time
-from wardledger.sources.dumps import DUMPED_TABLES, failures_of, ingest_laid_out, laid_out_tuples, latest_dump
+from wardledger.sources.dumps import (
+    DUMPED_TABLES,
+    failures_of,
+    ingest_laid_out,
+    laid_out_tuples,
+    latest_dump,
+    latest_dump_file,
+    read_dump_files,
+)
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -44,3 +52,15 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     tasks = [lambda t=table: load(t) for table in DUMPED_TABLES] + [count_failures]
     counts = run_all(tasks)[: len(DUMPED_TABLES)]
     return spark.createDataFrame(counts, RESTORE_SCHEMA)
+
+
+def restore_latest_dump_file(
+    spark: SparkSession, folder: str, target: str, by: str = "time", partitions: int | None = None
+) -> DataFrame:
+    """Restore the newest ``.sql`` or ``.sql.gz`` dump file of ``folder`` into ``target``.
+
+    The file is chosen from file metadata alone, read as one statement per
+    record and spread over ``partitions`` tasks before parsing.
+    """
+    path = latest_dump_file(spark, folder, by)
+    return restore_latest_dump(spark, read_dump_files(spark, path, partitions), target, by)
