@@ -5,11 +5,18 @@ the stream to finish, and returns the maintained table, read back. Its
 checkpoint, partials and result live under a folder of the session's shared
 folder that is specific to the job and to the source location, so rerunning
 the job resumes from the checkpoint and adds only rows that arrived since.
+
+A stateful stream keeps the number of state partitions it first started with
+in its checkpoint. The jobs choose it from the cluster's parallelism when a
+stream first starts (small for the per-day and per-month states, one per core
+for the dedupe state), setting it only while the query starts.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +27,16 @@ from wardledger.sources.tables import TABLE_COLUMNS, read_table, table_path, tab
 from wardledger.streaming import reports
 from wardledger.streaming.incremental import ROCKSDB, table_stream
 
-_DEFAULT_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 # Version of the checkpoint, partial and result layouts. It is part of every
 # stream's folder, so code with a new layout never resumes an old checkpoint.
 STATE_LAYOUT = "layout2"
 
+# Upper bound on state partitions for the small per-day and per-month states.
+SMALL_STATE_PARTITIONS = 16
+
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
     source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -37,9 +48,31 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return table_stream(spark, table_path(tables_dir, name), table_schema(name))
 
 
+@contextmanager
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings while a query starts, then restore the previous values."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    return {_PARTITIONS_KEY: str(max(1, min(spark.sparkContext.defaultParallelism, SMALL_STATE_PARTITIONS)))}
+
+
 def run_stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _folders(spark, "daily_revenue", tables_dir)
-    reports.daily_revenue_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"]).awaitTermination()
+    with _starting_with(spark, _small_state(spark)):
+        query = reports.daily_revenue_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"])
+    query.awaitTermination()
     return spark.read.parquet(f["result"]).select("transaction_date", "lines", "total_collected").orderBy(
         "transaction_date"
     )
@@ -47,7 +80,9 @@ def run_stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_stream_daily_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _folders(spark, "daily_registrations", tables_dir)
-    reports.daily_registrations_stream(_stream(spark, tables_dir, "patient"), f["result"], f["checkpoint"]).awaitTermination()
+    with _starting_with(spark, _small_state(spark)):
+        query = reports.daily_registrations_stream(_stream(spark, tables_dir, "patient"), f["result"], f["checkpoint"])
+    query.awaitTermination()
     return spark.read.parquet(f["result"]).select("registration_date", "registrations", "live_registrations").orderBy(
         "registration_date"
     )
@@ -56,9 +91,11 @@ def run_stream_daily_registrations(spark: SparkSession, tables_dir: str) -> Data
 def run_stream_monthly_service_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     f = _folders(spark, "monthly_service_usage", tables_dir)
     services = read_table(spark, tables_dir, "services")
-    reports.monthly_service_usage_stream(
-        _stream(spark, tables_dir, "order_entries"), services, f["result"], f["checkpoint"]
-    ).awaitTermination()
+    with _starting_with(spark, _small_state(spark)):
+        query = reports.monthly_service_usage_stream(
+            _stream(spark, tables_dir, "order_entries"), services, f["result"], f["checkpoint"]
+        )
+    query.awaitTermination()
     return reports.monthly_usage_result(spark.read.parquet(f["result"]))
 
 
@@ -81,25 +118,20 @@ def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_stream_order_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dedupe arriving order lines by id; the seen ids live in a RocksDB state store.
+    """Dedupe arriving order lines by id; the seen ids live in the state store.
 
-    When the session still uses the in-memory default provider, RocksDB is set
-    for the start of this stream only (a checkpoint keeps the provider it began
-    with) and the session's setting is restored afterwards.
+    The stream starts with one state partition per core and, when the session
+    still uses the in-memory default provider, with the RocksDB provider,
+    which keeps the seen ids on each executor's local disk and checkpoints
+    them. A checkpoint keeps both choices for later restarts.
     """
     f = _folders(spark, "order_dedupe", tables_dir)
-    previous = spark.conf.get(_DEFAULT_PROVIDER_KEY, None)
-    use_rocksdb = previous in (None, "") or "HDFSBackedStateStoreProvider" in str(previous)
-    if use_rocksdb:
-        spark.conf.set(_DEFAULT_PROVIDER_KEY, ROCKSDB)
-    try:
+    settings = {_PARTITIONS_KEY: str(max(1, spark.sparkContext.defaultParallelism))}
+    provider = spark.conf.get(_PROVIDER_KEY, None)
+    if provider in (None, "") or "HDFSBackedStateStoreProvider" in str(provider):
+        settings[_PROVIDER_KEY] = ROCKSDB
+    with _starting_with(spark, settings):
         query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"])
-        query.awaitTermination()
-    finally:
-        if use_rocksdb:
-            if previous in (None, ""):
-                spark.conf.unset(_DEFAULT_PROVIDER_KEY)
-            else:
-                spark.conf.set(_DEFAULT_PROVIDER_KEY, previous)
+    query.awaitTermination()
     columns = [c for c, _, _ in TABLE_COLUMNS["order_entries"]]
     return spark.read.parquet(f["result"]).select(*[F.col(c) for c in columns])
