@@ -32,3 +32,23 @@ def checked_broadcast(
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Buckets a hot key is spread over by ``salted_join``.
+DEFAULT_SALT_BUCKETS = 32
+
+
+def salted_join(
+    facts: DataFrame, keys: DataFrame, key: str, row_id: str, buckets: int = DEFAULT_SALT_BUCKETS
+) -> DataFrame:
+    """Inner join of raw ``facts`` with a set of distinct ``keys`` that may be hot.
+
+    Each fact row gets a salt from its own ``row_id`` (a hash, so a recomputed
+    task assigns the same salt); the key set, which is small, is repeated once
+    per salt. Rows of one key therefore spread over ``buckets`` join partitions
+    however many there are, and each fact row still matches exactly once.
+    """
+    salt = F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets)).cast("int")
+    salted_facts = facts.withColumn("_salt", salt)
+    salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_facts.join(salted_keys, [key, "_salt"]).drop("_salt")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import is_live
-from wardledger.operators.joins import checked_broadcast
+from wardledger.operators.joins import checked_broadcast, salted_join
 from wardledger.sources.tables import all_columns
 
 ORDER_ENTRY_COLUMNS = all_columns("order_entries")
@@ -62,8 +62,8 @@ def orphan_order_lines(order_entries: DataFrame, services: DataFrame, patient: D
     never meet ``patient`` itself: the distinct patient ids of the lines are
     tested against ``patient`` (one row per id, so the walk-in patient costs
     nothing), and only the small set of unknown ids is joined back to the
-    lines, as an inner join that Spark can pre-filter with a runtime bloom
-    filter and split when one id is hot.
+    lines through a salted join, so even one unknown id holding a third of all
+    lines is spread over many tasks.
     """
     lines = order_entries.select("order_entry_id", "patient_id", "service_id")
     known_services = checked_broadcast(
@@ -73,7 +73,9 @@ def orphan_order_lines(order_entries: DataFrame, services: DataFrame, patient: D
         "order_entry_id", "patient_id", "service_id", F.col("_known_service").isNull().alias("unknown_service")
     )
     unknown_patients = _unknown_keys(lines, "patient_id", patient)
-    unregistered = flagged.join(unknown_patients, "patient_id").withColumn("unknown_patient", F.lit(True))
+    unregistered = salted_join(flagged, unknown_patients, "patient_id", "order_entry_id").withColumn(
+        "unknown_patient", F.lit(True)
+    )
     no_patient = flagged.where(F.col("patient_id").isNull()).withColumn("unknown_patient", F.lit(True))
     service_only = (
         flagged.where(F.col("unknown_service") & F.col("patient_id").isNotNull())
@@ -97,7 +99,7 @@ def unregistered_receipts(receipts: DataFrame, patient: DataFrame, person: DataF
     unknown = unknown.join(people, "patient_id", "left").select(
         "patient_id", F.col("_person").isNotNull().alias("has_person")
     )
-    matched = rows.join(unknown, "patient_id")
+    matched = salted_join(rows, unknown, "patient_id", "receipt_id")
     no_patient = rows.where(F.col("patient_id").isNull()).withColumn("has_person", F.lit(False))
     return matched.select("receipt_id", "patient_id", "payment_stamp", "has_person").unionByName(
         no_patient.select("receipt_id", "patient_id", "payment_stamp", "has_person")
