@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm import decontamination, mixing, secret_scan, sharding
+from wardledger.llm import decontamination, language_model, mixing, ngram_join, secret_scan, sharding, substring_dedup, toxicity
 
 SHARDS = 40
 
@@ -54,3 +54,32 @@ def run_sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def run_substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(documents_in(spark, tables_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labels of four folds out of five."""
+    documents = documents_in(spark, tables_dir).select("doc_id", "text")
+    held_out = toxicity.fold(F.col("doc_id")) == 0
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    scored = toxicity.score(documents, toxicity.train(documents, labels))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def run_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probabilities of every document, learned from four folds out of five."""
+    learn = toxicity.fold(F.col("doc_id")) != 1
+    scored = language_model.score_texts(documents_in(spark, tables_dir).select("doc_id", "text", learn.alias("learn")))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document's shingle set, and the group of near duplicates it belongs to."""
+    return ngram_join.near_duplicates(documents_in(spark, tables_dir))
