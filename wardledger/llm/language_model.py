@@ -28,7 +28,9 @@ from wardledger.llm.words import blocks, text_bytes, word_hashes
 #: The token after the last word of a text.
 END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
-BLOCK_TOKENS = 6_000_000
+BLOCK_TOKENS = 3_000_000
+#: Tokens of a block that are worked on at once.
+PART_TOKENS = 500_000
 #: Least share of all tokens for a context, and least probability of a word that a context lists.
 #: They bound the tree: 1 / LEAST_CONTEXT contexts of each length, 1 / LEAST_NEXT words in each.
 LEAST_CONTEXT, LEAST_NEXT = 1e-3, 2e-3
@@ -125,7 +127,7 @@ def contexts(tree: Tree, word: np.ndarray, place: np.ndarray) -> list[np.ndarray
     found, shorter = [], np.zeros(len(word), np.int64)
     for length, level in enumerate(tree.levels, 1):
         before = np.full(len(word), -1)
-        before[length:] = word[:-length]
+        before[length:] = word[: max(0, len(word) - length)]
         width = len(tree.levels[length - 2].keys) if length > 1 else 1
         known = (place >= length) & (before >= 0) & (shorter >= 0)
         shorter = np.where(known, find(level.keys, before * width + shorter), -1)
@@ -133,12 +135,19 @@ def contexts(tree: Tree, word: np.ndarray, place: np.ndarray) -> list[np.ndarray
     return found
 
 
-def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's codes, its texts' lengths, and each token's place in its text."""
+def _parts(row: dict) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
+    """A block in parts of whole texts: codes, which texts, their lengths, each token's place in its text."""
     lengths = row["lengths"].values.to_numpy().astype(np.int64)
-    codes = pa.decompress(row["codes"].as_py(), int(lengths.sum()) * 4, "zstd", asbytes=True)
-    starts = np.cumsum(lengths) - lengths
-    return np.frombuffer(codes, "<u4"), lengths, np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    ends = np.cumsum(lengths)
+    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), int(ends[-1]) * 4, "zstd", asbytes=True), "<u4")
+    first = 0
+    while first < len(lengths):
+        start = ends[first] - lengths[first]
+        last = max(first + 1, int(np.searchsorted(ends, start + PART_TOKENS)))
+        mine = lengths[first:last]
+        place = np.arange(mine.sum()) - np.repeat(np.cumsum(mine) - mine, mine)
+        yield codes[start : ends[last - 1]], slice(first, last), mine, place
+        first = last
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -152,20 +161,22 @@ def _follow(encoded: DataFrame, tree: Tree, longer: bool) -> dict[bool, tuple[np
     width, size = len(tree.frequent), len(tree.levels[-1].keys)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        depth = len(tree.levels)
         for row in _rows(batches):
-            codes, lengths, place = _opened(row)
-            word = find(tree.frequent, row["words"].values.to_numpy())[codes]
-            learned = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), lengths)
-            context = contexts(tree, word, place)[-1]
-            context[~learned] = -1
-            depth = len(tree.levels)
-            before = np.full(len(word), -1)
-            before[depth + 1 :] = word[: -depth - 1]
-            before[place <= depth] = -1
-            for left, other, key in ((False, word, context * width + word), (True, before, before * size + context)):
-                if longer or not left:
-                    keys, counts = np.unique(key[(context >= 0) & (other >= 0)], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), left)), pa.array(keys), pa.array(counts)], ["left", "key", "count"])
+            numbers = find(tree.frequent, row["words"].values.to_numpy())
+            learn = row["learn"].values.to_numpy(zero_copy_only=False)
+            for codes, texts, lengths, place in _parts(row):
+                word = numbers[codes]
+                context = contexts(tree, word, place)[-1]
+                context[~np.repeat(learn[texts], lengths)] = -1
+                before = np.full(len(word), -1)
+                before[depth + 1 :] = word[: max(0, len(word) - depth - 1)]
+                before[place <= depth] = -1
+                for left, other, key in ((False, word, context * width + word), (True, before, before * size + context)):
+                    if longer or not left:
+                        keys, counts = np.unique(key[(context >= 0) & (other >= 0)], return_counts=True)
+                        columns = [pa.array(np.full(len(keys), left)), pa.array(keys), pa.array(counts)]
+                        yield pa.RecordBatch.from_arrays(columns, ["left", "key", "count"])
 
     sums = encoded.select("learn", "lengths", "codes", "words").mapInArrow(counted, "left boolean, key long, count long")
     sums = sums.groupBy("left", "key").agg(F.sum("count").alias("count"))
@@ -249,26 +260,26 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            codes, lengths, place = _opened(row)
             words = row["words"].values.to_numpy()
             number = np.zeros(len(words))
             if row["known"].is_valid:
                 known = row["known"].values
                 number[np.searchsorted(words, known.field(0).to_numpy())] = known.field(1).to_numpy()
-            word = find(tree.frequent, words)[codes]
-            base = tree.frequency(number)[codes]
-            chances = _chance(tree, contexts(tree, word, place), word, base)
-            starts = np.cumsum(lengths) - lengths
-            columns = [
-                row["ids"].values,
-                row["learn"].values,
-                pa.array(lengths),
-                pa.array(np.add.reduceat((number > 0)[codes].astype(np.int64), starts)),
-                pa.array(np.full(len(lengths), tree.tokens, np.int64)),
-                pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(chances, starts)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            numbers, frequency, seen = find(tree.frequent, words), tree.frequency(number), (number > 0).astype(np.int64)
+            for codes, texts, lengths, place in _parts(row):
+                word, base = numbers[codes], frequency[codes]
+                chances = _chance(tree, contexts(tree, word, place), word, base)
+                starts = np.cumsum(lengths) - lengths
+                columns = [
+                    row["ids"].values[texts],
+                    row["learn"].values[texts],
+                    pa.array(lengths),
+                    pa.array(np.add.reduceat(seen[codes], starts)),
+                    pa.array(np.full(len(lengths), tree.tokens, np.int64)),
+                    pa.array(np.add.reduceat(base, starts)),
+                    pa.array(np.add.reduceat(chances, starts)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     known = entries.select("block", F.col("words").alias("word")).join(counts, "word")
     known = known.groupBy("block").agg(F.collect_list(F.struct("word", "count")).alias("known"))
