@@ -7,7 +7,7 @@ from fixtures import golden_tables
 from pyspark.sql import functions as F
 
 from wardledger.sources.sinks import Section, write_sections
-from wardledger.sources.tables import MissingColumnError, required_columns, typed, typed_table_load
+from wardledger.sources.tables import BILLING_TABLES, MissingColumnError, required_columns, typed, typed_table_load
 
 
 def test_extra_columns_are_dropped_and_types_declared(spark):
@@ -40,3 +40,13 @@ def test_a_failing_section_fails_the_export(spark, scratch):
     mismatched = Section(3, "mismatch", spark.range(3).toDF("n"), ("A", "B"))
     with pytest.raises(ValueError):
         write_sections(spark, [mismatched], scratch)
+
+
+def test_typed_table_load_fails_on_a_value_of_another_type(spark, data_root, scratch):
+    for name in BILLING_TABLES:
+        df = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        if name == "order_entries":
+            df = df.withColumn("quantity", F.lit("two"))
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    with pytest.raises(Exception, match="two"):
+        typed_table_load(spark, scratch)

@@ -7,9 +7,12 @@ from datetime import datetime
 
 import pytest
 from fixtures import golden_tables
+from pyspark.sql import functions as F
 
 from wardledger.plans.export import SECTION_HEADERS, export_report, report_sections, shared_patient_days
+from wardledger.sources.dumps import latest_dump
 from wardledger.sources.jdbc import read_jdbc_table
+from wardledger.sources.sinks import Section, write_sections
 from wardledger.sources.snapshots import (
     NoSnapshotError,
     latest_snapshot_slot,
@@ -51,7 +54,7 @@ def test_snapshot_choice_by_name_differs_from_time(spark, scratch):
 
 
 def test_no_snapshot_is_an_error(spark, scratch):
-    with pytest.raises((NoSnapshotError, Exception)):
+    with pytest.raises(NoSnapshotError):
         latest_snapshot_slot(spark, scratch)
 
 
@@ -106,14 +109,15 @@ def test_nightly_report_from_snapshot(spark, data_root, scratch):
 
 def test_weekday_snapshot_copies_whole_tables(spark, data_root):
     from wardledger.plans.jobs import run_weekday_snapshot
-    from wardledger.plans.storage import job_folder
+    from wardledger.plans.storage import source_folder
     from wardledger.sources.tables import BILLING_TABLES, table_path
 
     manifest = {r.table_name: r for r in run_weekday_snapshot(spark, f"{data_root}/odd").collect()}
     assert set(manifest) == set(BILLING_TABLES)
+    folder = source_folder(spark, f"{data_root}/odd", "snapshots")
     for name in BILLING_TABLES:
         source = spark.read.parquet(table_path(f"{data_root}/odd", name))
-        copy = spark.read.parquet(f"{job_folder(spark, 'snapshots')}/{name}/slot=Thursday")
+        copy = spark.read.parquet(f"{folder}/{name}/slot=Thursday")
         assert copy.columns == source.columns
         assert multiset(copy) == multiset(source)
         assert manifest[name].row_count == source.count()
@@ -150,3 +154,28 @@ def test_snapshot_from_database(spark, scratch):
     assert manifest == {name: df.count() for name, df in t.items()}
     copy = spark.read.parquet(f"{scratch}/order_entries/slot=Thursday")
     assert multiset(copy.select(*t["order_entries"].columns)) == multiset(t["order_entries"])
+
+
+def test_a_stopped_snapshot_is_not_read(spark, scratch):
+    t = {"receipts": golden_tables(spark)["receipts"]}
+    write_snapshot(spark, t, scratch, "2024-03-14 15:30:00")
+    broken = t["receipts"].withColumn("amount", F.raise_error(F.lit("stopped")).cast("double"))
+    with pytest.raises(Exception, match="stopped"):
+        write_snapshot(spark, {"receipts": broken}, scratch, "2024-03-14 16:00:00")
+    with pytest.raises(NoSnapshotError):
+        latest_snapshot_slot(spark, scratch)
+
+
+def test_sections_keep_text_as_it_is(spark, scratch):
+    names = ["ECG ", " ECG", 'the "big" one', "a,b"]
+    frame = spark.createDataFrame([(n,) for n in names], "name string")
+    write_sections(spark, [Section(1, "names", frame, ("Name",))], scratch)
+    back = spark.read.options(header=True, escape='"').csv(f"{scratch}/01_names")
+    assert sorted(r.Name for r in back.collect()) == sorted(names)
+
+
+def test_latest_dump_fails_under_count(spark):
+    nothing = spark.createDataFrame([], "statement_no long, dump_file string, dumped_at timestamp, statement string")
+    for by in ("time", "name"):
+        with pytest.raises(Exception, match="no database dump found"):
+            latest_dump(nothing, by).count()

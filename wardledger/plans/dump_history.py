@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from wardledger.operators.joins import checked_broadcast
 from wardledger.sources.dumps import PATIENT_COLUMNS, dump_catalogue, dump_rows
 
 
@@ -42,7 +43,7 @@ def dump_sequence(statements: DataFrame) -> DataFrame:
 def patient_changes(statements: DataFrame) -> DataFrame:
     """Patients added, removed or changed between each dump and the one before it."""
     rows = patient_rows_per_dump(statements)
-    pairs = dump_sequence(statements).where(F.col("previous_dump_file").isNotNull())
+    pairs = checked_broadcast(dump_sequence(statements).where(F.col("previous_dump_file").isNotNull()))
     later = rows.join(pairs, "dump_file").select(
         "dump_file", "previous_dump_file", "patient_id", F.col("date_created").alias("new_created"),
         F.col("voided").alias("new_voided"), F.lit(True).alias("in_new"),
@@ -63,7 +64,6 @@ def patient_changes(statements: DataFrame) -> DataFrame:
     return (
         both.select("dump_file", "previous_dump_file", "patient_id", change.alias("change"))
         .where(F.col("change").isNotNull())
-        .orderBy("dump_file", "patient_id")
     )
 
 
@@ -71,7 +71,7 @@ def merge_patient_dumps(statements: DataFrame) -> DataFrame:
     """Upsert the patient tuples of all dumps, oldest first: the latest row per ``patient_id``."""
     dump_times = dump_catalogue(statements).select("dump_file", F.col("dumped_at").alias("dump_time"))
     key = F.struct("dump_time", "dump_file", "statement_no", "tuple_no")
-    tuples = _patient_tuples(statements).join(dump_times, "dump_file")
+    tuples = _patient_tuples(statements).join(checked_broadcast(dump_times), "dump_file")
     merged = tuples.groupBy("patient_id").agg(
         F.max_by(F.struct("date_created", "voided", F.col("dump_file").alias("source_dump")), key).alias("row")
     )

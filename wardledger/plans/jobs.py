@@ -15,7 +15,7 @@ from wardledger.operators import quality, visits
 from wardledger.plans import dump_history
 from wardledger.plans.export import export_report
 from wardledger.plans.restore import restore_latest_dump
-from wardledger.plans.storage import job_folder
+from wardledger.plans.storage import source_folder
 from wardledger.sources import dumps
 from wardledger.sources.snapshots import write_snapshot
 from wardledger.sources.tables import (
@@ -43,7 +43,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def run_weekday_snapshot(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Copy the six tables, all columns as stored, into the weekday slot of ``as_of``."""
     tables = {name: spark.read.parquet(table_path(tables_dir, name)) for name in BILLING_TABLES}
-    return write_snapshot(spark, tables, job_folder(spark, "snapshots"), as_of)
+    return write_snapshot(spark, tables, source_folder(spark, tables_dir, "snapshots"), as_of)
 
 
 def run_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def run_dump_cast_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_restore_latest_dump(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return restore_latest_dump(spark, _statements(spark, tables_dir), job_folder(spark, "restored"))
+    return restore_latest_dump(spark, _statements(spark, tables_dir), source_folder(spark, tables_dir, "restored"))
 
 
 def run_dump_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def run_dump_patient_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dump_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = clustered_by_time(dump_history.merge_patient_dumps(_statements(spark, tables_dir)), "patient")
-    return _write_and_read(spark, merged, job_folder(spark, "merged", "patient"))
+    return _write_and_read(spark, merged, source_folder(spark, tables_dir, "merged", "patient"))
 
 
 # --- tables written for reuse --------------------------------------------------------------
@@ -89,16 +89,16 @@ def run_dump_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_distinct_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, "order_entries", all_columns("order_entries"))
     collapsed = clustered_by_time(quality.distinct_order_entries(lines), "order_entries")
-    return _write_and_read(spark, collapsed, job_folder(spark, "distinct_order_entries"))
+    return _write_and_read(spark, collapsed, source_folder(spark, tables_dir, "distinct_order_entries"))
 
 
 def run_patient_day_receipts(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     receipts = read_table(spark, tables_dir, "receipts")
     return _write_and_read(
-        spark, visits.patient_day_receipts(receipts, as_of), job_folder(spark, "patient_day_receipts")
+        spark, visits.patient_day_receipts(receipts, as_of), source_folder(spark, tables_dir, "patient_day_receipts")
     )
 
 
 def run_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     tables = read_tables(spark, tables_dir)
-    return export_report(spark, tables, job_folder(spark, "report"), job_folder(spark, "report_work"), as_of)
+    return export_report(spark, tables, source_folder(spark, tables_dir, "report"), source_folder(spark, tables_dir, "report_work"), as_of)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.parallel import counted_write, run_all
-from wardledger.sources.tables import clustered_by_time
+from wardledger.sources.tables import clustered_by_time, table_path
 from wardledger.sources.dumps import (
     DUMPED_TABLES,
     failures_of,
@@ -30,7 +30,7 @@ RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.St
 
 
 def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str, by: str = "time") -> DataFrame:
-    """Replace ``<target>/<table>`` for each dumped table and report the rows loaded."""
+    """Replace each dumped table under ``target``, where the reports look for it, and report the rows loaded."""
     chosen = latest_dump(statements, by).collect()[0]["dump_file"]
     one_dump = statements.where(F.col("dump_file") == F.lit(chosen))
     root = target.rstrip("/")
@@ -39,7 +39,7 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     parsed = spark.read.parquet(staged)
 
     def load(table: str) -> tuple[str, int]:
-        path = f"{root}/{table}"
+        path = table_path(root, table)
         rows = counted_write(
             clustered_by_time(ingest_laid_out(parsed, table).drop("dump_file"), table),
             lambda d: d.write.mode("overwrite").parquet(path),

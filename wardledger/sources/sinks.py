@@ -51,7 +51,10 @@ def write_section(spark: SparkSession, section: Section, target: str, fmt: str =
     def write(df: DataFrame) -> None:
         writer = df.write.mode("overwrite")
         if fmt == "csv":
-            writer.option("header", True).csv(path)
+            # Text stays as it is: outer blanks are part of it, and quotes are doubled.
+            writer.options(
+                header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"'
+            ).csv(path)
         else:
             writer.format(fmt).save(path)
 

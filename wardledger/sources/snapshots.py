@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +84,8 @@ def write_snapshot(
         )
         return (name, slot, clock.as_of, rows)
 
+    # The slot counts as empty until all its tables are written.
+    spark.createDataFrame([], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(_manifest_path(root, slot))
     counts = run_all([lambda n=name, d=df: copy(n, d) for name, df in tables.items()], max_parallel)
     manifest = spark.createDataFrame(counts, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("overwrite").parquet(_manifest_path(root, slot))
@@ -96,7 +99,12 @@ def snapshot_manifests(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_snapshot_slot(spark: SparkSession, root: str, by: str = "time") -> str:
     """The slot to read: newest ``snapshot_ts`` (``by='time'``) or last name (``by='name'``)."""
-    manifests = snapshot_manifests(spark, root)
+    try:
+        manifests = snapshot_manifests(spark, root)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise NoSnapshotError(f"no snapshot under {root}") from missing
     key = F.struct("snapshot_ts", "slot") if by == "time" else F.col("slot")
     best = manifests.agg(F.max_by("slot", key).alias("slot")).collect()[0]["slot"]
     if best is None:
@@ -107,9 +115,6 @@ def latest_snapshot_slot(spark: SparkSession, root: str, by: str = "time") -> st
 def read_latest_snapshot(
     spark: SparkSession, root: str, tables: list[str], by: str = "time"
 ) -> dict[str, DataFrame]:
-    """The tables of the newest complete slot; the ``slot`` filter prunes the other slots."""
+    """The tables of the newest complete slot, with the columns that this slot has."""
     slot = latest_snapshot_slot(spark, root, by)
-    return {
-        name: spark.read.parquet(f"{root.rstrip('/')}/{name}").where(F.col("slot") == slot).drop("slot")
-        for name in tables
-    }
+    return {name: spark.read.parquet(_slot_path(root, name, slot)) for name in tables}

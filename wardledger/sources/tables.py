@@ -11,12 +11,13 @@ ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wardledger.sources.parallel import counted_write, run_all
+
 MONEY = "decimal(18,2)"
 STAMP = "timestamp_ntz"
 
@@ -156,20 +157,15 @@ def read_tables(
     return {name: read_table(spark, root, name, columns.get(name)) for name in BILLING_TABLES}
 
 
-def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per table, ``table_name`` and ``row_count``, computed in one job."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), F.col("row_count")
-        )
-        for name, df in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def typed_table_load(spark: SparkSession, root: str) -> DataFrame:
     """Read the six tables with declared types and report their row counts.
 
-    Every row is kept: voided rows, repeated rows and NULLs stay as stored.
+    Every row is kept: voided rows, repeated rows and NULLs stay as stored. All
+    columns are read and cast, so a value that doesn't fit its type fails the load.
     """
-    return table_row_counts(read_tables(spark, root))
+
+    def load(name: str, df: DataFrame) -> tuple[str, int]:
+        return name, counted_write(df, lambda d: d.write.format("noop").mode("overwrite").save())
+
+    counts = run_all([lambda n=name, d=df: load(n, d) for name, df in read_tables(spark, root).items()])
+    return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -14,7 +14,6 @@ for the dedupe state), setting it only while the query starts.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardledger.plans.storage import job_folder
+from wardledger.plans.storage import source_folder
 from wardledger.sources.tables import TABLE_COLUMNS, read_table, table_path, table_schema
 from wardledger.streaming import reports
 from wardledger.streaming.incremental import ROCKSDB, table_stream
@@ -39,8 +38,7 @@ SMALL_STATE_PARTITIONS = 16
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
-    source = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = job_folder(spark, "streams", STATE_LAYOUT, job, source)
+    base = source_folder(spark, tables_dir, "streams", STATE_LAYOUT, job)
     return {part: f"{base}/{part}" for part in ("checkpoint", "result", "partials")}
 
 
