@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from wardledger.llm.words import LETTERS, blocks, text_bytes, word_hashes
 
 #: The model is fitted on at most this many labelled documents, drawn by a hash of their id.
-MOST_TRAINING_DOCUMENTS = 10_000
+MOST_TRAINING_DOCUMENTS = 4_000
 #: A word is a feature if this many sampled documents have it and its share of toxic ones stands out.
 LEAST_DOCUMENTS, LEAST_DEVIATION = 5, 6.0
 #: Probability that a document is toxic though no sentence is.
