@@ -79,9 +79,16 @@ def test_report_export_reads_back(spark, scratch):
     sections = report_sections(t, shared_patient_days(spark, t["receipts"], work))
     frequency = [s for s in sections if s.name == "visit_frequency_with_total"][0]
     written = spark.read.option("header", True).csv(f"{target}/05_visit_frequency_with_total")
-    assert written.columns == ["Number of Visits", "Number of Patients"]
+    assert written.columns == ["Number of Visits", "Number of Patients", "Patients With More Visits"]
     as_text = [tuple(None if v is None else str(v) for v in r) for r in frequency.frame.collect()]
-    assert [tuple(r) for r in written.collect()] == as_text == [("2", "5"), ("3", "1"), (None, "6")]
+    assert [tuple(r) for r in written.collect()] == as_text == [
+        ("2", "5", None),
+        ("3", "1", None),
+        (None, None, "6"),
+    ]
+    contents = {r.position: r.title for r in spark.read.json(f"{target}/contents").collect()}
+    assert list(sorted(contents)) == list(range(1, 12))
+    assert contents[4] == "Returning Patients Distribution · 2024-02-13 to 2024-03-14"
 
 
 def test_jdbc_partitioned_read(spark):

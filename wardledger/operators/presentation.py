@@ -117,6 +117,13 @@ def visit_frequency_with_total(frequency: DataFrame) -> DataFrame:
     return rows.unionByName(total).orderBy("is_total", "visit_count")
 
 
+def total_apart(with_total: DataFrame) -> DataFrame:
+    """A label and its count, with the count of the total row in a column of its own."""
+    label, count = with_total.columns[:2]
+    total = F.col("is_total")
+    return with_total.select(label, F.when(~total, F.col(count)).alias(count), F.when(total, F.col(count)).alias("total"))
+
+
 def daily_revenue_display(revenue: DataFrame, currency: str = "MWK") -> DataFrame:
     """ISO date text and ``MWK 1,234.50`` amounts, in date order."""
     return revenue.orderBy("transaction_date").select(

@@ -86,6 +86,65 @@ def cashier_daily_collections(order_entries: DataFrame, as_of=DEFAULT_AS_OF, day
     )
 
 
+def receipt_amount_by_cashier_day(
+    receipts: DataFrame, order_entries: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30
+) -> DataFrame:
+    """Per cashier (as stored) and date in the calendar window: receipts and lines side by side.
+
+    Receipts count by payment date, lines by entry date. A side without rows has
+    count 0 and NULL amounts.
+    """
+    received = (
+        receipts.where(in_calendar_window("payment_stamp", as_of, days))
+        .groupBy("cashier", F.to_date("payment_stamp").alias("transaction_date"))
+        .agg(F.count(F.lit(1)).alias("receipts"), F.sum("amount").alias("total_received"))
+    )
+    both = received.unionByName(cashier_daily_collections(order_entries, as_of, days), allowMissingColumns=True)
+    return (
+        both.groupBy("cashier", "transaction_date")
+        .agg(
+            F.coalesce(F.sum("receipts"), F.lit(0)).alias("receipts"),
+            F.sum("total_received").cast(PAID).alias("total_received"),
+            F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+            F.sum("total_billed").cast(PAID).alias("total_billed"),
+            F.sum("total_paid").cast(PAID).alias("total_paid"),
+        )
+        .orderBy("cashier", "transaction_date")
+    )
+
+
+def _named_by_visits(settlements: DataFrame, key: str, money: DataFrame, count: str, amount: str) -> DataFrame:
+    """Per visit: how many different ``key`` its settlements name, how many of them
+    ``money`` (``key, amount``, one row per key) lacks, and the sum over the others."""
+    named = settlements.where(F.col(key).isNotNull()).select("visit_id", key).distinct()
+    found = named.join(money.withColumn("_found", F.lit(True)), key, "left")
+    return found.groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias(count), F.count_if(F.col("_found").isNull()).alias("missing"), F.sum("amount").alias(amount)
+    )
+
+
+def visit_reconciliation(settlements: DataFrame, receipts: DataFrame, order_entries: DataFrame) -> DataFrame:
+    """Per visit: the money on its receipts, the amounts paid on its lines and their difference.
+
+    Copies of an order line count once; ``missing`` counts receipts and lines that
+    the settlements name but the tables lack. Sums without a value are 0.
+    """
+    paid = order_entries.groupBy("order_entry_id").agg(F.max("amount_paid").alias("amount"))
+    settled = settlements.groupBy("visit_id").agg(
+        F.sum(F.when(F.col("receipt_id").isNotNull() & F.col("order_entry_id").isNotNull(), F.col("amount"))).alias("settled")
+    )
+    parts = settled.unionByName(
+        _named_by_visits(settlements, "receipt_id", receipts.select("receipt_id", "amount"), "receipts", "received"),
+        allowMissingColumns=True,
+    ).unionByName(_named_by_visits(settlements, "order_entry_id", paid, "lines", "paid"), allowMissingColumns=True)
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0))
+    sums = parts.groupBy("visit_id").agg(
+        *[total(c).cast("bigint").alias(c) for c in ("receipts", "lines", "missing")],
+        *[total(c).cast(PAID).alias(c) for c in ("received", "paid", "settled")],
+    )
+    return sums.withColumn("difference", (F.col("received") - F.col("paid")).cast("decimal(29,2)"))
+
+
 def outstanding_balance_by_patient(order_entries: DataFrame) -> DataFrame:
     """All-time billed, paid and unpaid amounts per patient over live lines."""
     out = (

@@ -15,7 +15,7 @@ only when every term is NULL).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.ages import REVENUE_BANDS, BandScheme, age_years
@@ -208,6 +208,119 @@ def monthly_revenue_by_service(order_entries: DataFrame, services: DataFrame) ->
     )
 
 
+def weekly_service_usage(order_entries: DataFrame, services: DataFrame) -> DataFrame:
+    """Live order lines per service name and Monday-based week of ordering, newest week first.
+
+    Counts lines, not quantity. Lines without an order date form the NULL week.
+    """
+    day = F.to_date("order_date")
+    per_service = (
+        order_entries.where(is_live())
+        .groupBy("service_id", F.date_sub(day, F.weekday(day)).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+    return (
+        per_service.join(_catalogue(services), "service_id")
+        .groupBy("service_name", "week_start")
+        .agg(F.sum("lines").alias("services_used_per_week"))
+        .orderBy(F.desc_nulls_last("week_start"), "service_name")
+    )
+
+
+def price_periods(price_changes: DataFrame, price_type: str = "General") -> DataFrame:
+    """``service_id, price, valid_from, valid_until``: each price until the service's next one.
+
+    Of prices that begin together the one with the greatest id holds. The last
+    price has no end. Periods of withdrawn (NULL) prices are kept.
+    """
+    dated = (
+        price_changes.where(F.col("price_type") == F.lit(price_type))
+        .groupBy("service_id", "valid_from")
+        .agg(F.max_by("price", "price_change_id").alias("price"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("service_id").orderBy("valid_from"))
+    return dated.withColumn("valid_until", following)
+
+
+def revenue_at_order_time_prices(
+    order_entries: DataFrame, services: DataFrame, price_changes: DataFrame, price_type: str = "General"
+) -> DataFrame:
+    """Per service and month of ordering: expected at the prices in force when ordered, paid and overdue.
+
+    Lines ordered when no price was in force count as unpriced and add to no
+    amount. The price list is broadcast after a size check, so lines find their
+    price where they were read and are summed before any shuffle.
+    """
+    periods = checked_broadcast(
+        price_periods(price_changes, price_type).withColumnRenamed("service_id", "priced_id"), bounded_by=price_changes
+    )
+    in_force = (
+        (F.col("service_id") == F.col("priced_id"))
+        & (F.col("order_date") >= F.col("valid_from"))
+        & (F.col("valid_until").isNull() | (F.col("order_date") < F.col("valid_until")))
+    )
+    priced = F.col("price").isNotNull()
+    totals = (
+        order_entries.where(is_live())
+        .join(periods, in_force, "left")
+        .groupBy("service_id", F.year("order_date").alias("year"), F.month("order_date").alias("month_number"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(~priced).alias("unpriced_lines"),
+            F.sum(F.col("quantity") * F.col("price")).cast(WIDE).alias("expected_amount"),
+            F.sum(F.when(priced, F.col("amount_paid"))).cast(PAID).alias("total_amount_paid"),
+        )
+    )
+    return (
+        totals.join(_catalogue(services), "service_id")
+        .select(
+            "service_id",
+            "service_name",
+            "year",
+            "month_number",
+            "lines",
+            "unpriced_lines",
+            "expected_amount",
+            "total_amount_paid",
+            (F.col("expected_amount") - F.col("total_amount_paid")).cast(WIDE).alias("total_amount_overdue"),
+        )
+        .orderBy("service_id", "year", "month_number")
+    )
+
+
+def services_billed_together(order_entries: DataFrame, services: DataFrame) -> DataFrame:
+    """Pairs of services billed to one patient on one day, with the patient-days of both and of each.
+
+    A patient-day's services form a set no larger than the catalogue. Equal sets
+    are counted before their pairs are formed, so the pairs grow with the number
+    of different sets, not with the lines.
+    """
+    known = order_entries.where(is_live() & F.col("patient_id").isNotNull() & F.col("order_date").isNotNull()).join(
+        _catalogue(services), "service_id", "left_semi"
+    )
+    sets = (
+        known.groupBy("patient_id", F.to_date("order_date").alias("day"))
+        .agg(F.sort_array(F.collect_set("service_id")).alias("billed"))
+        .groupBy("billed")
+        .agg(F.count(F.lit(1)).alias("days"))
+    )
+    # Each service is also paired with itself, which gives its own patient-days.
+    first = sets.select("billed", "days", F.posexplode("billed").alias("at", "service_a"))
+    rest = F.slice("billed", F.col("at") + 1, F.size("billed"))
+    pairs = (
+        first.select("days", "service_a", F.explode(rest).alias("service_b"))
+        .groupBy("service_a", "service_b")
+        .agg(F.sum("days").alias("patient_days"))
+    )
+    own = F.max(F.when(F.col("service_a") == F.col("service_b"), F.col("patient_days")))
+    return (
+        pairs.withColumn("patient_days_a", own.over(Window.partitionBy("service_a")))
+        .withColumn("patient_days_b", own.over(Window.partitionBy("service_b")))
+        .where("service_a < service_b")
+        .orderBy("service_a", "service_b")
+    )
+
+
 def registered_bands(
     patient: DataFrame, person: DataFrame, as_of=DEFAULT_AS_OF, scheme: BandScheme = REVENUE_BANDS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.ages import RETURNING_BANDS, BandScheme, age_years
-from wardledger.functions.periods import DEFAULT_AS_OF, in_calendar_window
+from wardledger.functions.periods import DEFAULT_AS_OF, in_calendar_window, is_live
 
 PAID = "decimal(28,2)"
 
@@ -194,3 +194,31 @@ def payment_mode_monthly(receipts: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month_number"), "payment_mode")
     )
+
+
+def registration_cohort_retention(patient: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Per month of registration and months since: how many of its live patients held a receipt.
+
+    Receipts are first reduced to the months each patient paid in, so a patient
+    with many receipts costs one row per month.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month")
+    cohorts = patient.where(is_live()).select("patient_id", month("date_created").alias("cohort_month"))
+    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    paid = receipts.where(F.col("patient_id").isNotNull() & F.col("payment_stamp").isNotNull())
+    active = paid.select("patient_id", month("payment_stamp").alias("month")).distinct().join(cohorts, "patient_id")
+    since = F.months_between("month", "cohort_month").cast("int")
+    return (
+        active.where("month >= cohort_month")
+        .groupBy("cohort_month", since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("active_patients"))
+        .join(sizes, "cohort_month")
+        .select(
+            "cohort_month",
+            "months_since",
+            "cohort_size",
+            "active_patients",
+            (F.col("active_patients") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )

@@ -5,8 +5,8 @@ Sections, in order, with their display headers:
 1.  registration metrics               Metric, Count
 2.  payer mix metrics                  Metric, Count   ("Paying vs. Non-Paying Patients")
 3.  service balances with total        Service ID ... Total Amount Overdue
-4.  returning distribution with total  Distribution, Count
-5.  visit frequency with total         Number of Visits, Number of Patients
+4.  returning distribution with total  Distribution, Count, Total Patients
+5.  visit frequency with total         Number of Visits, Number of Patients, Patients With More Visits
 6.  registrations by age and gender    Age Group, Gender, Total Patients
 7.  revenue by age and service         Age Group, Service Name, Total Amount Paid
 8.  popular services                   Service Name ... Price Type
@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardledger.functions.periods import DEFAULT_AS_OF
+from wardledger.functions.periods import DEFAULT_AS_OF, ReportClock
 from wardledger.operators import patients, presentation, revenue, services, visits
 from wardledger.sources.parallel import run_all
 from wardledger.sources.sinks import Section, write_sections
@@ -45,8 +45,8 @@ SECTION_HEADERS = {
         "Patients With Outstanding Balance",
         "Total Amount Overdue",
     ),
-    "returning_distribution_with_total": ("Distribution", "Count"),
-    "visit_frequency_with_total": ("Number of Visits", "Number of Patients"),
+    "returning_distribution_with_total": ("Distribution", "Count", "Total Patients"),
+    "visit_frequency_with_total": ("Number of Visits", "Number of Patients", "Patients With More Visits"),
     "registrations_by_age_gender": ("Age Group", "Gender", "Total Patients"),
     "revenue_by_age_service": ("Age Group", "Service Name", "Total Amount Paid"),
     "popular_services": ("Service Name", "Total Quantity", "Total Amount Paid", "Service Price", "Price Type"),
@@ -55,8 +55,20 @@ SECTION_HEADERS = {
     "daily_visits": ("Registration Date", "Total Registrations", "Total Returning Patients", "Total Visits"),
 }
 
-# Sections shown under a title of their own.
-SECTION_TITLES = {"payer_mix_metrics": "Paying vs. Non-Paying Patients"}
+# The title above each section; the returning patients' also names the days of its window.
+SECTION_TITLES = {
+    "registration_metrics": "Registered Patients",
+    "payer_mix_metrics": "Paying vs. Non-Paying Patients",
+    "service_balances_with_total": "Order Entries",
+    "returning_distribution_with_total": "Returning Patients Distribution · {start} to {end}",
+    "visit_frequency_with_total": "Frequency of The Returning Patients",
+    "registrations_by_age_gender": "Registered Patient Age Groups",
+    "revenue_by_age_service": "Service Profits By Age Group",
+    "popular_services": "Popular Services",
+    "monthly_service_usage": "Services Used Per Month",
+    "daily_revenue": "Daily Money Trend",
+    "daily_visits": "Daily Hospital Patient Visits",
+}
 
 
 def shared_patient_days(spark: SparkSession, receipts: DataFrame, work: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -113,12 +125,12 @@ def report_sections(
         "registration_metrics": presentation.registration_metrics(patients.registration_counts(patient, as_of)),
         "payer_mix_metrics": presentation.payer_mix_metrics(revenue.payer_mix(lines, as_of)),
         "service_balances_with_total": presentation.service_balances_with_total(balances).drop("is_total"),
-        "returning_distribution_with_total": presentation.returning_distribution_with_total(returning).drop(
-            "is_total"
+        "returning_distribution_with_total": presentation.total_apart(
+            presentation.returning_distribution_with_total(returning)
+        ),
+        "visit_frequency_with_total": presentation.total_apart(
+            presentation.visit_frequency_with_total(visits.visit_frequency(patient_days))
         ),
-        "visit_frequency_with_total": presentation.visit_frequency_with_total(
-            visits.visit_frequency(patient_days)
-        ).drop("is_total"),
         "registrations_by_age_gender": registrations,
         "revenue_by_age_service": by_age,
         "popular_services": popular,
@@ -126,8 +138,9 @@ def report_sections(
         "daily_revenue": revenue.daily_revenue(lines, as_of),
         "daily_visits": visits.daily_visits(patient, patient_days, as_of),
     }
+    start, end = (bound.date().isoformat() for bound in ReportClock.of(as_of).calendar_window())
     return [
-        Section(i, name, frames[name], SECTION_HEADERS[name], SECTION_TITLES.get(name))
+        Section(i, name, frames[name], SECTION_HEADERS[name], SECTION_TITLES[name].format(start=start, end=end))
         for i, name in enumerate(SECTION_HEADERS, start=1)
     ]
 

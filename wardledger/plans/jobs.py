@@ -14,9 +14,10 @@ from wardledger.functions.periods import DEFAULT_AS_OF
 from wardledger.operators import quality, visits
 from wardledger.plans import dump_history
 from wardledger.plans.export import export_report
-from wardledger.plans.restore import restore_latest_dump
+from wardledger.plans.restore import restore_all_tables, restore_latest_dump
 from wardledger.plans.storage import source_folder
 from wardledger.sources import dumps
+from wardledger.sources.sinks import read_lines
 from wardledger.sources.snapshots import write_snapshot
 from wardledger.sources.tables import (
     BILLING_TABLES,
@@ -102,3 +103,14 @@ def run_patient_day_receipts(spark: SparkSession, tables_dir: str, as_of=DEFAULT
 def run_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return export_report(spark, tables, source_folder(spark, tables_dir, "report"), source_folder(spark, tables_dir, "report_work"), as_of)
+
+
+def run_report_from_dump(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Restore the newest full dump, report from the restored tables alone and return the report's lines."""
+    restored = source_folder(spark, tables_dir, "restored_all")
+    restore_all_tables(spark, read_table(spark, tables_dir, "full_dump_statements"), restored)
+    target = source_folder(spark, tables_dir, "dump_report")
+    export_report(
+        spark, read_tables(spark, restored), target, source_folder(spark, tables_dir, "dump_report_work"), as_of, "parquet"
+    )
+    return read_lines(spark, target)

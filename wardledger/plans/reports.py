@@ -249,3 +249,37 @@ def run_late_order_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_reprinted_receipt_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.reprinted_receipt_numbers(_t(spark, tables_dir, "receipts"))
+
+
+# --- prices, visits and cohorts ------------------------------------------------------------
+
+
+def run_weekly_service_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.weekly_service_usage(_lines(spark, tables_dir), _t(spark, tables_dir, "services"))
+
+
+def run_revenue_at_order_time_prices(spark: SparkSession, tables_dir: str, price_type: str = "General") -> DataFrame:
+    return services.revenue_at_order_time_prices(
+        _lines(spark, tables_dir), _t(spark, tables_dir, "services"), _t(spark, tables_dir, "price_changes"), price_type
+    )
+
+
+def run_services_billed_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return services.services_billed_together(_lines(spark, tables_dir), _t(spark, tables_dir, "services"))
+
+
+def run_receipt_amount_by_cashier_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    receipts = _t(spark, tables_dir, "receipts", "cashier", "payment_stamp", "amount")
+    return revenue.receipt_amount_by_cashier_day(receipts, _lines(spark, tables_dir), as_of)
+
+
+def run_visit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.visit_reconciliation(
+        _t(spark, tables_dir, "settlements"),
+        _t(spark, tables_dir, "receipts", "receipt_id", "amount"),
+        _t(spark, tables_dir, "order_entries", "order_entry_id", "amount_paid"),
+    )
+
+
+def run_registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.registration_cohort_retention(_t(spark, tables_dir, "patient"), _t(spark, tables_dir, "receipts"))

@@ -1,7 +1,8 @@
 """Restore the newest database dump into the working tables.
 
-The newest dump is chosen by the time it was taken. Its ``services``,
-``patient`` and ``receipts`` INSERT tuples are parsed once by the dump's own
+The newest dump is chosen by the time it was taken. The INSERT tuples of the
+wanted tables (``services``, ``patient`` and ``receipts``, or all six billing
+tables with ``restore_all_tables``) are parsed once by the dump's own
 ``CREATE TABLE`` statements (written to ``<target>/_parsed``), and each working
 table is replaced whole by that dump's rows. The choice is made before anything is written, so when there is
 no dump the job fails and the working tables stay as they were. Values that do
@@ -10,38 +11,69 @@ not convert are written as NULL and counted in ``<target>/_cast_failures``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.parallel import counted_write, run_all
-from wardledger.sources.tables import clustered_by_time, table_path
+from wardledger.sources.tables import BILLING_TABLES, TABLE_COLUMNS, clustered_by_time, table_path
 from wardledger.sources.dumps import (
     DUMPED_TABLES,
     failures_of,
-    ingest_laid_out,
     laid_out_tuples,
     latest_dump,
     latest_dump_file,
     read_dump_files,
+    table_layouts,
+    typed_rows,
 )
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
+class IncompleteDumpError(ValueError):
+    """The newest dump lacks a table that the reports need."""
+
+
+def _newest(statements: DataFrame, by: str) -> DataFrame:
+    chosen = latest_dump(statements, by).collect()[0]["dump_file"]
+    return statements.where(F.col("dump_file") == F.lit(chosen))
+
+
 def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str, by: str = "time") -> DataFrame:
     """Replace each dumped table under ``target``, where the reports look for it, and report the rows loaded."""
-    chosen = latest_dump(statements, by).collect()[0]["dump_file"]
-    one_dump = statements.where(F.col("dump_file") == F.lit(chosen))
+    return _restore(spark, _newest(statements, by), target, DUMPED_TABLES)
+
+
+def restore_all_tables(spark: SparkSession, statements: DataFrame, target: str, by: str = "time") -> DataFrame:
+    """Replace all six billing tables under ``target``, with every known column, by the newest dump's.
+
+    A dump that doesn't define one of them fails before anything is written. A
+    table that it defines without rows becomes empty.
+    """
+    one_dump = _newest(statements, by)
+    wanted = table_layouts(one_dump).where(F.col("table_name").isin(list(BILLING_TABLES)))
+    missing = set(BILLING_TABLES) - {r.table_name for r in wanted.select("table_name").collect()}
+    if missing:
+        raise IncompleteDumpError(f"the newest dump has no table {', '.join(sorted(missing))}")
+    columns = {name: [(c, kind) for c, kind, _ in TABLE_COLUMNS[name]] for name in BILLING_TABLES}
+    return _restore(spark, one_dump, target, columns)
+
+
+def _restore(
+    spark: SparkSession, one_dump: DataFrame, target: str, tables: Mapping[str, Sequence[tuple[str, str]]]
+) -> DataFrame:
     root = target.rstrip("/")
     staged = f"{root}/_parsed"
-    laid_out_tuples(one_dump, list(DUMPED_TABLES)).write.mode("overwrite").parquet(staged)
+    laid_out_tuples(one_dump, list(tables)).write.mode("overwrite").parquet(staged)
     parsed = spark.read.parquet(staged)
 
     def load(table: str) -> tuple[str, int]:
         path = table_path(root, table)
         rows = counted_write(
-            clustered_by_time(ingest_laid_out(parsed, table).drop("dump_file"), table),
+            clustered_by_time(typed_rows(parsed, table, tables[table]).select(*[c for c, _ in tables[table]]), table),
             lambda d: d.write.mode("overwrite").parquet(path),
         )
         return table, rows
@@ -49,8 +81,8 @@ def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str,
     def count_failures() -> None:
         failures_of(parsed).write.mode("overwrite").parquet(f"{root}/_cast_failures")
 
-    tasks = [lambda t=table: load(t) for table in DUMPED_TABLES] + [count_failures]
-    counts = run_all(tasks)[: len(DUMPED_TABLES)]
+    tasks = [lambda t=table: load(t) for table in tables] + [count_failures]
+    counts = run_all(tasks)[: len(tables)]
     return spark.createDataFrame(counts, RESTORE_SCHEMA)
 
 

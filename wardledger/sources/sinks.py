@@ -3,7 +3,8 @@
 Each section becomes its own dataset, ``<target>/<position>_<section>``, with
 its display headers as column names. CSV sections carry a header row; numbers
 are written as numbers. A section is written in its own row order (a sorted
-DataFrame writes its ranges to part files in order). Rewriting the report
+DataFrame writes its ranges to part files in order). ``<target>/contents``, written
+last, lists each section's position, name, title and headers. Rewriting the report
 overwrites each section's folder, so a rerun replaces the previous report.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardledger.sources.parallel import DEFAULT_PARALLEL_JOBS, counted_write, run_all
@@ -33,7 +35,7 @@ class Section:
     name: str
     frame: DataFrame
     headers: tuple[str, ...]
-    title: str | None = None
+    title: str = ""
 
 
 def section_path(target: str, section: Section) -> str:
@@ -75,4 +77,22 @@ def write_sections(
     fails the export. Row counts are counted by the write jobs themselves.
     """
     rows = run_all([lambda s=s: write_section(spark, s, target, fmt) for s in sections], max_parallel)
+    titles = [(s.position, s.name, s.title, list(s.headers)) for s in sections]
+    contents = spark.createDataFrame(titles, "position int, section string, title string, headers array<string>")
+    contents.coalesce(1).write.mode("overwrite").json(f"{target.rstrip('/')}/contents")
     return spark.createDataFrame(rows, EXPORT_SCHEMA).orderBy("position")
+
+
+def read_lines(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """Every line of a written report: ``position``, ``title`` and ``cells``, its values as text.
+
+    Amounts have two decimals, dates are ISO dates and NULL stays NULL, which a
+    report in CSV can't tell from empty text; so this reads typed formats.
+    """
+    schema = "position int, section string, title string, headers array<string>"
+    lines = spark.createDataFrame([], "position int, title string, cells array<string>")
+    for s in spark.read.schema(schema).json(f"{target.rstrip('/')}/contents").orderBy("position").collect():
+        rows = spark.read.format(fmt).load(f"{target.rstrip('/')}/{s.position:02d}_{s.section}")
+        cells = F.array(*[F.col(f"`{header}`").cast("string") for header in s.headers])
+        lines = lines.union(rows.select(F.lit(s.position), F.lit(s.title), cells))
+    return lines

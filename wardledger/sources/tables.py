@@ -1,4 +1,4 @@
-"""The six billing tables (plus the dump statements): declared types and typed reads.
+"""The six billing tables, dated prices, settlements and dump statements: declared types and typed reads.
 
 Each table has required columns, which every report may rely on, and optional
 known columns (keys, amounts, notes) that some jobs read. ``read_table``
@@ -78,7 +78,23 @@ TABLE_COLUMNS: dict[str, tuple[tuple[str, str, bool], ...]] = {
         ("dumped_at", STAMP, True),
         ("statement", "string", True),
     ),
+    "price_changes": (
+        ("price_change_id", "bigint", True),
+        ("service_id", "bigint", True),
+        ("price_type", "string", True),
+        ("price", MONEY, True),
+        ("valid_from", STAMP, True),
+    ),
+    "settlements": (
+        ("settlement_id", "bigint", False),
+        ("visit_id", "bigint", True),
+        ("receipt_id", "bigint", True),
+        ("order_entry_id", "bigint", True),
+        ("amount", MONEY, True),
+    ),
 }
+# Dumps of all six billing tables have the same shape as the partial ones.
+TABLE_COLUMNS["full_dump_statements"] = TABLE_COLUMNS["dump_statements"]
 
 BILLING_TABLES = ("person", "patient", "services", "service_prices", "order_entries", "receipts")
 
