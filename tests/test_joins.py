@@ -8,7 +8,7 @@ from contextlib import contextmanager, redirect_stdout
 
 from pyspark.sql import functions as F
 
-from wardledger.operators.joins import checked_broadcast, salted_join
+from wardledger.operators.joins import checked_broadcast, looked_up, salted_join
 
 
 @contextmanager
@@ -59,3 +59,13 @@ def test_checked_broadcast_only_marks_bounded_sides(spark):
         large = _plan(facts.join(checked_broadcast(spark.range(1000).withColumnRenamed("id", "k"), max_rows=100), "k"))
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large
+
+
+def test_lookup_keeps_every_fact_whatever_the_number_of_keys(spark):
+    facts = spark.createDataFrame([(i, None if i == 7 else i % 3) for i in range(60)], "row_id long, k long")
+    keys = spark.createDataFrame([(0, "zero"), (2, "two")], "k long, name string")
+    names = {0: "zero", 2: "two"}
+    expected = sorted((i, None if i == 7 else names.get(i % 3)) for i in range(60))
+    for most in (2, 1):
+        got = looked_up(facts, keys, "k", "row_id", max_rows=most).select("row_id", "name").collect()
+        assert sorted(tuple(r) for r in got) == expected

@@ -39,16 +39,28 @@ DEFAULT_SALT_BUCKETS = 32
 
 
 def salted_join(
-    facts: DataFrame, keys: DataFrame, key: str, row_id: str, buckets: int = DEFAULT_SALT_BUCKETS
+    facts: DataFrame, keys: DataFrame, key: str, row_id: str, buckets: int = DEFAULT_SALT_BUCKETS, how: str = "inner"
 ) -> DataFrame:
-    """Inner join of raw ``facts`` with a set of distinct ``keys`` that may be hot.
+    """Inner or left join of raw ``facts`` with a set of distinct ``keys`` that may be hot.
 
     Each fact row gets a salt from its own ``row_id`` (a hash, so a recomputed
     task assigns the same salt); the key set, which is small, is repeated once
     per salt. Rows of one key therefore spread over ``buckets`` join partitions
-    however many there are, and each fact row still matches exactly once.
+    however many there are, and each fact row still matches at most once.
     """
     salt = F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets)).cast("int")
     salted_facts = facts.withColumn("_salt", salt)
     salted_keys = keys.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted_facts.join(salted_keys, [key, "_salt"]).drop("_salt")
+    return salted_facts.join(salted_keys, [key, "_salt"], how).drop("_salt")
+
+
+def looked_up(
+    facts: DataFrame, keys: DataFrame, key: str, row_id: str, max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """All ``facts`` with the columns of ``keys``, a set of distinct keys that is usually small.
+
+    Up to ``max_rows`` keys are broadcast, so the facts aren't shuffled; more go through ``salted_join``.
+    """
+    if keys.limit(max_rows + 1).count() <= max_rows:
+        return facts.join(F.broadcast(keys), key, "left")
+    return salted_join(facts, keys, key, row_id, how="left")

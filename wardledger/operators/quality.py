@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import is_live
-from wardledger.operators.joins import checked_broadcast, salted_join
+from wardledger.operators.joins import checked_broadcast, looked_up
 from wardledger.sources.tables import all_columns
 
 ORDER_ENTRY_COLUMNS = all_columns("order_entries")
@@ -58,35 +58,26 @@ def _unknown_keys(fact_keys: DataFrame, key: str, known: DataFrame) -> DataFrame
 def orphan_order_lines(order_entries: DataFrame, services: DataFrame, patient: DataFrame) -> DataFrame:
     """Lines whose service is not in the catalogue or whose patient is missing or unregistered.
 
-    The catalogue test is a broadcast lookup. For the patient test, the lines
-    never meet ``patient`` itself: the distinct patient ids of the lines are
-    tested against ``patient`` (one row per id, so the walk-in patient costs
-    nothing), and only the small set of unknown ids is joined back to the
-    lines through a salted join, so even one unknown id holding a third of all
-    lines is spread over many tasks.
+    The catalogue test is a broadcast lookup. For the patient test, the distinct
+    patient ids of the lines are tested against ``patient`` (one row per id, so
+    the walk-in patient costs nothing), and the few unknown ids are looked up
+    from the lines.
     """
     lines = order_entries.select("order_entry_id", "patient_id", "service_id")
     known_services = checked_broadcast(
         services.select("service_id").distinct().withColumn("_known_service", F.lit(True)), bounded_by=services
     )
-    flagged = lines.join(known_services, "service_id", "left").select(
-        "order_entry_id", "patient_id", "service_id", F.col("_known_service").isNull().alias("unknown_service")
-    )
-    unknown_patients = _unknown_keys(lines, "patient_id", patient)
-    unregistered = salted_join(flagged, unknown_patients, "patient_id", "order_entry_id").withColumn(
-        "unknown_patient", F.lit(True)
-    )
-    no_patient = flagged.where(F.col("patient_id").isNull()).withColumn("unknown_patient", F.lit(True))
-    service_only = (
-        flagged.where(F.col("unknown_service") & F.col("patient_id").isNotNull())
-        .join(unknown_patients, "patient_id", "left_anti")
-        .withColumn("unknown_patient", F.lit(False))
-    )
-    columns = ["order_entry_id", "patient_id", "service_id", "unknown_service", "unknown_patient"]
+    unknown_patients = _unknown_keys(lines, "patient_id", patient).withColumn("_unknown_patient", F.lit(True))
+    flagged = looked_up(lines.join(known_services, "service_id", "left"), unknown_patients, "patient_id", "order_entry_id")
     return (
-        unregistered.select(*columns)
-        .unionByName(no_patient.select(*columns))
-        .unionByName(service_only.select(*columns))
+        flagged.select(
+            "order_entry_id",
+            "patient_id",
+            "service_id",
+            F.col("_known_service").isNull().alias("unknown_service"),
+            (F.col("patient_id").isNull() | F.col("_unknown_patient").isNotNull()).alias("unknown_patient"),
+        )
+        .where("unknown_service OR unknown_patient")
         .distinct()
     )
 
@@ -99,11 +90,9 @@ def unregistered_receipts(receipts: DataFrame, patient: DataFrame, person: DataF
     unknown = unknown.join(people, "patient_id", "left").select(
         "patient_id", F.col("_person").isNotNull().alias("has_person")
     )
-    matched = salted_join(rows, unknown, "patient_id", "receipt_id")
-    no_patient = rows.where(F.col("patient_id").isNull()).withColumn("has_person", F.lit(False))
-    return matched.select("receipt_id", "patient_id", "payment_stamp", "has_person").unionByName(
-        no_patient.select("receipt_id", "patient_id", "payment_stamp", "has_person")
-    )
+    # has_person is NULL for registered patients, and for receipts without a patient.
+    found = looked_up(rows, unknown, "patient_id", "receipt_id").where("patient_id IS NULL OR has_person IS NOT NULL")
+    return found.select("receipt_id", "patient_id", "payment_stamp", F.coalesce("has_person", F.lit(False)).alias("has_person"))
 
 
 def patients_without_person(patient: DataFrame, person: DataFrame) -> DataFrame:
