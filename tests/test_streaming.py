@@ -6,6 +6,7 @@ arrival order, and a restart must neither lose nor double count rows.
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -54,23 +55,45 @@ def test_daily_revenue_stream(spark, data_root, scratch):
     assert counter(got) == counter(expected)
 
 
-def test_repeat_payers_stream(spark, data_root, scratch):
+def test_a_stopped_backlog_resumes(spark, data_root, scratch):
     receipts = read_table(spark, f"{data_root}/odd", "receipts", [f.name for f in table_schema("receipts")])
-    target, partials, cp = f"{scratch}/out", f"{scratch}/partials", f"{scratch}/cp"
-    _run_twice(
-        spark, receipts, "receipts", scratch, lambda s: streams.daily_repeat_payers_stream(s, target, partials, cp)
-    )
+    landing, target, partials, cp = (f"{scratch}/{name}" for name in ("landing", "out", "partials", "cp"))
+    land(receipts, landing, 8, 3)
+
+    def start():
+        arriving = table_stream(spark, landing, table_schema("receipts"), max_files_per_trigger=1)
+        return streams.daily_repeat_payers_stream(arriving, target, partials, cp)
+
+    query = start()
+    while query.isActive and not query.recentProgress:
+        time.sleep(0.05)
+    query.stop()
+    assert spark.read.parquet(target).agg(F.sum("receipt_rows")).first()[0] < receipts.count()
+    start().awaitTermination()
+    got = spark.read.parquet(target).select("payment_date", "receipt_rows", "repeat_payers")
+    assert counter(got) == counter(repeat_payers(receipts))
+
+
+def repeat_payers(receipts):
     per_day = (
         receipts.where(F.col("payment_stamp").isNotNull())
         .groupBy(F.to_date("payment_stamp").alias("payment_date"), "patient_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    expected = per_day.groupBy("payment_date").agg(
+    return per_day.groupBy("payment_date").agg(
         F.sum("n").alias("receipt_rows"),
         F.count_if(F.col("patient_id").isNotNull() & (F.col("n") > 1)).alias("repeat_payers"),
     )
+
+
+def test_repeat_payers_stream(spark, data_root, scratch):
+    receipts = read_table(spark, f"{data_root}/odd", "receipts", [f.name for f in table_schema("receipts")])
+    target, partials, cp = f"{scratch}/out", f"{scratch}/partials", f"{scratch}/cp"
+    _run_twice(
+        spark, receipts, "receipts", scratch, lambda s: streams.daily_repeat_payers_stream(s, target, partials, cp)
+    )
     got = spark.read.parquet(target).select("payment_date", "receipt_rows", "repeat_payers")
-    assert counter(got) == counter(expected)
+    assert counter(got) == counter(repeat_payers(receipts))
 
 
 def test_order_dedupe_stream_equals_distinct(spark, data_root, scratch):

@@ -6,10 +6,13 @@ checkpoint, partials and result live under a folder of the session's shared
 folder that is specific to the job and to the source location, so rerunning
 the job resumes from the checkpoint and adds only rows that arrived since.
 
+A run works through a backlog in micro-batches of at most ``files_per_batch``
+files, so a run that is stopped loses one micro-batch, not all of its work.
+
 A stateful stream keeps the number of state partitions it first started with
-in its checkpoint. The jobs choose it from the cluster's parallelism when a
-stream first starts (small for the per-day and per-month states, one per core
-for the dedupe state), setting it only while the query starts.
+in its checkpoint, whatever the cluster's size later. It is small for the
+per-day and per-month states; for the dedupe state it follows from the number
+of ids expected over the stream's life.
 """
 
 from __future__ import annotations
@@ -33,8 +36,16 @@ _PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 # stream's folder, so code with a new layout never resumes an old checkpoint.
 STATE_LAYOUT = "layout2"
 
-# Upper bound on state partitions for the small per-day and per-month states.
-SMALL_STATE_PARTITIONS = 16
+# State partitions of the small per-day and per-month states.
+SMALL_STATE_PARTITIONS = 8
+
+# Ids that one partition of the dedupe state is meant to hold.
+IDS_PER_STATE_PARTITION = 10_000_000
+
+# Files in a micro-batch, unless a job is told otherwise.
+FILES_PER_BATCH = 1_000
+
+_SMALL_STATE = {_PARTITIONS_KEY: str(SMALL_STATE_PARTITIONS)}
 
 
 def _folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
@@ -42,8 +53,8 @@ def _folders(spark: SparkSession, job: str, tables_dir: str) -> dict[str, str]:
     return {part: f"{base}/{part}" for part in ("checkpoint", "result", "partials")}
 
 
-def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return table_stream(spark, table_path(tables_dir, name), table_schema(name))
+def _stream(spark: SparkSession, tables_dir: str, name: str, files_per_batch: int) -> DataFrame:
+    return table_stream(spark, table_path(tables_dir, name), table_schema(name), files_per_batch)
 
 
 @contextmanager
@@ -62,45 +73,41 @@ def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
-def _small_state(spark: SparkSession) -> dict[str, str]:
-    return {_PARTITIONS_KEY: str(max(1, min(spark.sparkContext.defaultParallelism, SMALL_STATE_PARTITIONS)))}
-
-
-def run_stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_daily_revenue(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     f = _folders(spark, "daily_revenue", tables_dir)
-    with _starting_with(spark, _small_state(spark)):
-        query = reports.daily_revenue_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"])
+    with _starting_with(spark, _SMALL_STATE):
+        query = reports.daily_revenue_stream(_stream(spark, tables_dir, "order_entries", files_per_batch), f["result"], f["checkpoint"])
     query.awaitTermination()
     return spark.read.parquet(f["result"]).select("transaction_date", "lines", "total_collected").orderBy(
         "transaction_date"
     )
 
 
-def run_stream_daily_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_daily_registrations(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     f = _folders(spark, "daily_registrations", tables_dir)
-    with _starting_with(spark, _small_state(spark)):
-        query = reports.daily_registrations_stream(_stream(spark, tables_dir, "patient"), f["result"], f["checkpoint"])
+    with _starting_with(spark, _SMALL_STATE):
+        query = reports.daily_registrations_stream(_stream(spark, tables_dir, "patient", files_per_batch), f["result"], f["checkpoint"])
     query.awaitTermination()
     return spark.read.parquet(f["result"]).select("registration_date", "registrations", "live_registrations").orderBy(
         "registration_date"
     )
 
 
-def run_stream_monthly_service_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_monthly_service_usage(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     f = _folders(spark, "monthly_service_usage", tables_dir)
     services = read_table(spark, tables_dir, "services")
-    with _starting_with(spark, _small_state(spark)):
+    with _starting_with(spark, _SMALL_STATE):
         query = reports.monthly_service_usage_stream(
-            _stream(spark, tables_dir, "order_entries"), services, f["result"], f["checkpoint"]
+            _stream(spark, tables_dir, "order_entries", files_per_batch), services, f["result"], f["checkpoint"]
         )
     query.awaitTermination()
     return reports.monthly_usage_result(spark.read.parquet(f["result"]))
 
 
-def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     f = _folders(spark, "daily_repeat_payers", tables_dir)
     reports.daily_repeat_payers_stream(
-        _stream(spark, tables_dir, "receipts"), f["result"], f["partials"], f["checkpoint"]
+        _stream(spark, tables_dir, "receipts", files_per_batch), f["result"], f["partials"], f["checkpoint"]
     ).awaitTermination()
     schema = T.StructType(
         [
@@ -115,21 +122,25 @@ def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str) -> Data
     ).orderBy("payment_date")
 
 
-def run_stream_order_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_stream_order_dedupe(
+    spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH, expected_ids: int = 80_000_000
+) -> DataFrame:
     """Dedupe arriving order lines by id; the seen ids live in the state store.
 
-    The stream starts with one state partition per core and, when the session
-    still uses the in-memory default provider, with the RocksDB provider,
-    which keeps the seen ids on each executor's local disk and checkpoints
-    them. A checkpoint keeps both choices for later restarts.
+    ``expected_ids`` is the number of different ids over the stream's life. It
+    sets the number of state partitions when the stream first starts; more ids
+    than expected make larger partitions, not wrong results. When the session
+    still uses the in-memory default provider, the stream starts with the RocksDB
+    provider, which keeps the seen ids on each executor's local disk and
+    checkpoints them. A checkpoint keeps both choices for later restarts.
     """
     f = _folders(spark, "order_dedupe", tables_dir)
-    settings = {_PARTITIONS_KEY: str(max(1, spark.sparkContext.defaultParallelism))}
+    settings = {_PARTITIONS_KEY: str(max(1, -(-expected_ids // IDS_PER_STATE_PARTITION)))}
     provider = spark.conf.get(_PROVIDER_KEY, None)
     if provider in (None, "") or "HDFSBackedStateStoreProvider" in str(provider):
         settings[_PROVIDER_KEY] = ROCKSDB
     with _starting_with(spark, settings):
-        query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries"), f["result"], f["checkpoint"])
+        query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries", files_per_batch), f["result"], f["checkpoint"])
     query.awaitTermination()
     columns = [c for c, _, _ in TABLE_COLUMNS["order_entries"]]
     return spark.read.parquet(f["result"]).select(*[F.col(c) for c in columns])
