@@ -60,6 +60,12 @@ def test_registration_counts_scans_once(spark, data_root):
     assert tree.count("Scan parquet") == 1
 
 
+@pytest.mark.parametrize("name,scans", [("service_balances_with_total", 1), ("order_entry_duplicates", 2)])
+def test_lines_are_scanned_no_more_than_needed(spark, data_root, name, scans):
+    text = plan_text(job_for(name)(spark, f"{data_root}/sf0.001"))
+    assert sum("Location" in line and "order_entries" in line for line in text.splitlines()) == scans
+
+
 def test_copies_collapse_before_the_first_shuffle(spark, data_root):
     lines = read_table(spark, f"{data_root}/sf0.001", "order_entries", all_columns("order_entries"))
     frames = {

@@ -1,4 +1,4 @@
-"""The shared line rollup gives the same service sections as the direct reports."""
+"""The export's shared tables give the same sections as the direct reports."""
 
 from __future__ import annotations
 
@@ -21,20 +21,17 @@ def tables(request, spark, data_root):
     return read_tables(spark, f"{data_root}/{request.param}", cols)
 
 
-def test_rollup_sections_equal_direct_reports(tables):
+def test_sections_from_shared_tables_equal_direct_reports(tables):
     lines, catalogue, prices = tables["order_entries"], tables["services"], tables["service_prices"]
-    rollup = services.line_rollup(lines)
-    assert rows(services.service_balances_from_rollup(rollup, catalogue, prices)) == rows(
-        services.service_balances(lines, catalogue, prices)
-    )
-    assert rows(services.popular_services_from_rollup(rollup, catalogue, prices)) == rows(
+    months = services.service_months(lines)
+    assert rows(services.popular_services_from_months(months, catalogue, prices)) == rows(
         services.popular_services(lines, catalogue, prices)
     )
-    assert rows(services.monthly_service_usage_from_rollup(rollup, catalogue)) == rows(
+    assert rows(services.monthly_service_usage_from_months(months, catalogue)) == rows(
         services.monthly_service_usage(lines, catalogue)
     )
     people = patients.registered_people(tables["patient"], tables["person"])
-    assert rows(services.revenue_by_age_service_from_rollup(rollup, catalogue, people)) == rows(
+    assert rows(services.revenue_by_age_service_from_people(lines, catalogue, people)) == rows(
         services.revenue_by_age_service(lines, catalogue, tables["patient"], tables["person"])
     )
 

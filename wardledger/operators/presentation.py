@@ -1,9 +1,8 @@
 """Report-shaped views: metric rows, grand totals, labels and display text.
 
-Totals are built by ``unionByName`` of the rows with one global aggregate, not
-by ``rollup``: the balance total must add the per-service distinct counts (a
-patient owing on two services counts twice), and a total row must exist even
-when there are no rows. Every total row carries ``is_total = true``.
+Totals add up the finished rows: the balance total must add the per-service
+distinct counts (a patient owing on two services counts twice), and a total row
+must exist even when there are no rows. Every total row carries ``is_total = true``.
 """
 
 from __future__ import annotations
@@ -53,34 +52,32 @@ def payer_mix_metrics(mix: DataFrame) -> DataFrame:
     return to_metrics(mix, PAYER_MIX_LABELS)
 
 
-def _sum_or_zero(c: str) -> Column:
-    """Sum of the rows' values, NULLs skipped; 0 when there are no rows at all."""
-    return F.when(F.count(F.lit(1)) == 0, F.lit(0)).otherwise(F.sum(c))
-
-
 def service_balances_with_total(balances: DataFrame) -> DataFrame:
-    """The per-service balance rows in ``service_id`` order, then one grand-total row."""
-    rows = balances.select(
-        "service_id",
-        "service_name",
-        "total_quantity",
-        F.col("total_amount_paid").cast(WIDE).alias("total_amount_paid"),
-        F.col("expected_total_amount_paid").cast(WIDE).alias("expected_total_amount_paid"),
-        "patients_with_balance",
-        F.col("total_amount_overdue").cast(WIDE).alias("total_amount_overdue"),
-        F.lit(False).alias("is_total"),
+    """The per-service balance rows in ``service_id`` order, then one grand-total row.
+
+    Each balance row counts once for itself and once for the total, so the balances
+    are computed once. The total skips NULLs; it is 0 when there are no rows at all.
+    """
+    amounts = {
+        "total_amount_paid": WIDE,
+        "expected_total_amount_paid": WIDE,
+        "patients_with_balance": "bigint",
+        "total_amount_overdue": WIDE,
+    }
+    twice = balances.select(
+        "*", F.lit(1).alias("_rows"), F.explode(F.array(F.lit(False), F.lit(True))).alias("is_total")
     )
-    total = balances.agg(
-        F.lit(None).cast("bigint").alias("service_id"),
-        F.lit(None).cast("string").alias("service_name"),
-        F.lit(None).cast("bigint").alias("total_quantity"),
-        _sum_or_zero("total_amount_paid").cast(WIDE).alias("total_amount_paid"),
-        _sum_or_zero("expected_total_amount_paid").cast(WIDE).alias("expected_total_amount_paid"),
-        _sum_or_zero("patients_with_balance").cast("bigint").alias("patients_with_balance"),
-        _sum_or_zero("total_amount_overdue").cast(WIDE).alias("total_amount_overdue"),
-        F.lit(True).alias("is_total"),
+    # Gives the total its row where there are no balances.
+    no_balance = balances.sparkSession.range(1).select(F.lit(0).alias("_rows"), F.lit(True).alias("is_total"))
+    own = [F.when(~F.col("is_total"), F.col(c)).alias(c) for c in ("service_id", "service_name", "total_quantity")]
+    empty = F.sum("_rows") == 0
+    return (
+        twice.unionByName(no_balance, allowMissingColumns=True)
+        .groupBy("is_total", *own)
+        .agg(*(F.when(empty, F.lit(0)).otherwise(F.sum(c)).cast(kind).alias(c) for c, kind in amounts.items()))
+        .select("service_id", "service_name", "total_quantity", *amounts, "is_total")
+        .orderBy("is_total", "service_id")
     )
-    return rows.unionByName(total).orderBy("is_total", "service_id")
 
 
 def returning_distribution_with_total(by_age_gender: DataFrame) -> DataFrame:

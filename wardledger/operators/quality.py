@@ -33,13 +33,16 @@ def distinct_order_entries(order_entries: DataFrame) -> DataFrame:
 def order_entry_duplicates(order_entries: DataFrame) -> DataFrame:
     """Order line ids stored more than once, with whether all their copies are identical.
 
-    Two aggregates: first over whole rows, whose map-side partial aggregate
-    collapses identical copies before any shuffle (so even an id copied a
-    billion times costs one row per task), then over the distinct versions per
-    id, which are few.
+    Ids are counted alone first, and whole rows are compared only for the repeated
+    ids. Both aggregates collapse copies before their shuffle, so even an id copied
+    a billion times costs one row per task.
     """
-    versions = order_entries.select(*ORDER_ENTRY_COLUMNS).groupBy(*ORDER_ENTRY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n")
+    lines = order_entries.select(*ORDER_ENTRY_COLUMNS)
+    repeated = lines.groupBy("order_entry_id").count().where("count > 1").select("order_entry_id")
+    versions = (
+        lines.join(checked_broadcast(repeated), "order_entry_id", "left_semi")
+        .groupBy(*ORDER_ENTRY_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         versions.groupBy("order_entry_id")

@@ -345,12 +345,12 @@ def revenue_by_age_service(
     Lines are first summed per patient and service, which collapses the walk-in
     patient's lines before the patient join shuffles on ``patient_id``.
     """
-    per_patient_service = (
-        order_entries.where(is_live())
-        .groupBy("patient_id", "service_id")
-        .agg(F.sum("amount_paid").alias("paid"))
-    )
-    return _revenue_by_age(per_patient_service, services, registered_bands(patient, person, as_of, scheme))
+    bands = registered_bands(patient, person, as_of, scheme)
+    return _revenue_by_age(_paid_by_patient_service(order_entries), services, bands)
+
+
+def _paid_by_patient_service(order_entries: DataFrame) -> DataFrame:
+    return order_entries.where(is_live()).groupBy("patient_id", "service_id").agg(F.sum("amount_paid").alias("paid"))
 
 
 def _revenue_by_age(per_patient_service: DataFrame, services: DataFrame, bands: DataFrame) -> DataFrame:
@@ -387,60 +387,33 @@ def approx_patients_with_balance(order_entries: DataFrame, services: DataFrame,
     )
 
 
-def line_rollup(order_entries: DataFrame) -> DataFrame:
-    """Live lines per patient, service and month of ordering: the one aggregate behind
-    every all-time service report.
+def service_months(order_entries: DataFrame) -> DataFrame:
+    """Live lines, quantity, billed and paid per service and month of ordering.
 
-    Written once by the report export and read by the balance, popularity, monthly
-    usage and revenue sections, it replaces four scans of the line table with one.
-    ``owes`` is 1 when any of the group's lines paid less than billed.
+    A few rows per service. The report export writes them once for its popularity
+    and monthly usage sections.
     """
-    return (
-        order_entries.where(is_live())
-        .groupBy(
-            "patient_id",
-            "service_id",
-            F.year("order_date").alias("year"),
-            F.month("order_date").alias("month_number"),
-        )
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("quantity").alias("q"),
-            F.sum("full_price").alias("billed"),
-            F.sum("amount_paid").alias("paid"),
-            F.max(F.when(owing(), 1).otherwise(0)).alias("owes"),
-        )
-    )
-
-
-def _rollup_totals_by_service(rollup: DataFrame) -> DataFrame:
-    return rollup.groupBy("service_id").agg(
-        F.sum("q").alias("q"),
-        F.sum("paid").alias("paid"),
-        F.count_distinct(F.when(F.col("owes") == 1, F.col("patient_id"))).alias("owing_patients"),
-    )
+    return _monthly_line_counts(order_entries)
 
 
-def service_balances_from_rollup(rollup: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
-    """``service_balances`` computed from ``line_rollup``."""
-    return _balances(_rollup_totals_by_service(rollup), services, live_prices(service_prices))
+def popular_services_from_months(months: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
+    """``popular_services`` computed from ``service_months``."""
+    totals = months.groupBy("service_id").agg(F.sum("q").alias("q"), F.sum("paid").alias("paid"))
+    return _popular(totals, services, service_prices)
 
 
-def popular_services_from_rollup(rollup: DataFrame, services: DataFrame, service_prices: DataFrame) -> DataFrame:
-    """``popular_services`` computed from ``line_rollup``."""
-    return _popular(_rollup_totals_by_service(rollup), services, service_prices)
+def monthly_service_usage_from_months(months: DataFrame, services: DataFrame) -> DataFrame:
+    """``monthly_service_usage`` computed from ``service_months``."""
+    return _monthly_usage(months, services)
 
 
-def monthly_service_usage_from_rollup(rollup: DataFrame, services: DataFrame) -> DataFrame:
-    """``monthly_service_usage`` computed from ``line_rollup``."""
-    counts = rollup.groupBy("service_id", "year", "month_number").agg(F.sum("lines").alias("lines"))
-    return _monthly_usage(counts, services)
-
-
-def revenue_by_age_service_from_rollup(
-    rollup: DataFrame, services: DataFrame, people: DataFrame, as_of=DEFAULT_AS_OF, scheme: BandScheme = REVENUE_BANDS
+def revenue_by_age_service_from_people(
+    order_entries: DataFrame,
+    services: DataFrame,
+    people: DataFrame,
+    as_of=DEFAULT_AS_OF,
+    scheme: BandScheme = REVENUE_BANDS,
 ) -> DataFrame:
-    """``revenue_by_age_service`` from ``line_rollup`` and ``patients.registered_people``."""
-    paid = rollup.groupBy("patient_id", "service_id").agg(F.sum("paid").alias("paid"))
+    """``revenue_by_age_service`` from the lines and ``patients.registered_people``."""
     bands = people.select("patient_id", scheme.column(age_years("birthdate", as_of)).alias("age_group"))
-    return _revenue_by_age(paid, services, bands)
+    return _revenue_by_age(_paid_by_patient_service(order_entries), services, bands)

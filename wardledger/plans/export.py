@@ -15,12 +15,11 @@ Sections, in order, with their display headers:
 11. daily visits                       Registration Date ... Total Visits
 
 Three shared tables are written once to the work folder and read back: the
-per-patient, per-day receipt table behind sections 4, 5 and 11; the
-per-patient, per-service, per-month rollup of live order lines behind sections
-3, 7, 8 and 9; and registrations joined to their person rows behind the
-age-band sections 4, 6 and 7. So ``receipts``, the all-time line work and the
-patient-person join are each done once, and later stages do not recompute them
-after an executor loss.
+per-patient, per-day receipt table behind sections 4, 5 and 11; the live order
+lines added up per service and month behind sections 8 and 9; and registrations
+joined to their person rows behind the age-band sections 4, 6 and 7. Later stages
+do not recompute them after an executor loss. Sections 3 and 7 need the lines per
+patient, which are nearly as many as the lines, so they read the lines themselves.
 """
 
 from __future__ import annotations
@@ -78,10 +77,10 @@ def shared_patient_days(spark: SparkSession, receipts: DataFrame, work: str, as_
     return spark.read.parquet(path)
 
 
-def shared_line_rollup(spark: SparkSession, order_entries: DataFrame, work: str) -> DataFrame:
-    """Write the live-line rollup per patient, service and month under ``work`` and read it back."""
-    path = f"{work.rstrip('/')}/line_rollup"
-    services.line_rollup(order_entries).write.mode("overwrite").parquet(path)
+def shared_service_months(spark: SparkSession, order_entries: DataFrame, work: str) -> DataFrame:
+    """Write the live lines per service and month under ``work`` and read them back."""
+    path = f"{work.rstrip('/')}/service_months"
+    services.service_months(order_entries).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -96,29 +95,28 @@ def report_sections(
     tables: dict[str, DataFrame],
     patient_days: DataFrame,
     as_of=DEFAULT_AS_OF,
-    rollup: DataFrame | None = None,
+    months: DataFrame | None = None,
     people: DataFrame | None = None,
 ) -> list[Section]:
     """The eleven sections as lazy DataFrames, each with only its display columns.
 
-    With ``rollup`` (see ``services.line_rollup``) and ``people`` (see
-    ``patients.registered_people``) the line and age-band sections read those
-    shared tables instead of scanning and joining the base tables each.
+    With ``months`` (see ``services.service_months``) and ``people`` (see
+    ``patients.registered_people``) the sections they serve read those shared
+    tables instead of scanning and joining the base tables each.
     """
     person, patient = tables["person"], tables["patient"]
     lines, catalogue, prices = tables["order_entries"], tables["services"], tables["service_prices"]
-    if rollup is None or people is None:
-        balances = services.service_balances(lines, catalogue, prices)
+    balances = services.service_balances(lines, catalogue, prices)
+    if months is None or people is None:
         by_age = services.revenue_by_age_service(lines, catalogue, patient, person, as_of)
         popular = services.popular_services(lines, catalogue, prices)
         monthly = services.monthly_service_usage(lines, catalogue)
         registrations = patients.registrations_by_age_gender(patient, person, as_of)
         returning = visits.returning_by_age_gender(patient_days, patient, person, as_of)
     else:
-        balances = services.service_balances_from_rollup(rollup, catalogue, prices)
-        by_age = services.revenue_by_age_service_from_rollup(rollup, catalogue, people, as_of)
-        popular = services.popular_services_from_rollup(rollup, catalogue, prices)
-        monthly = services.monthly_service_usage_from_rollup(rollup, catalogue)
+        by_age = services.revenue_by_age_service_from_people(lines, catalogue, people, as_of)
+        popular = services.popular_services_from_months(months, catalogue, prices)
+        monthly = services.monthly_service_usage_from_months(months, catalogue)
         registrations = patients.registrations_by_age_gender_from_people(people, as_of)
         returning = visits.returning_by_age_gender_from_people(patient_days, people, as_of)
     frames = {
@@ -149,11 +147,11 @@ def export_report(
     spark: SparkSession, tables: dict[str, DataFrame], target: str, work: str, as_of=DEFAULT_AS_OF, fmt: str = "csv"
 ) -> DataFrame:
     """Compute and write all sections under ``target``; returns one row per section."""
-    patient_days, rollup, people = run_all(
+    patient_days, months, people = run_all(
         [
             lambda: shared_patient_days(spark, tables["receipts"], work, as_of),
-            lambda: shared_line_rollup(spark, tables["order_entries"], work),
+            lambda: shared_service_months(spark, tables["order_entries"], work),
             lambda: shared_people(spark, tables["patient"], tables["person"], work),
         ]
     )
-    return write_sections(spark, report_sections(tables, patient_days, as_of, rollup, people), target, fmt)
+    return write_sections(spark, report_sections(tables, patient_days, as_of, months, people), target, fmt)
