@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from math import log10
+from math import log, log10
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,6 +176,40 @@ def test_language_model(spark, documents, texts, nothing):
     assert language_model.score_texts(nothing.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_contexts_do_not_depend_on_the_size_of_the_corpus(spark):
+    rng = random.Random(7)
+    other = lambda n: [f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(n)]
+    phrase = "salt and pepper to taste".split()
+    texts = [other(60) + (phrase if k % 30 == 0 else []) + other(40) for k in range(450)] + [phrase]
+    rows = [(k, " ".join(t), k % 10 != 9 and k < 450) for k, t in enumerate(texts)]
+    got = {r.doc_id: r for r in language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean").repartition(3)).collect()}
+
+    counts, after = Counter(), {}
+    for k, t in enumerate(texts):
+        for n in range(1, 5) if rows[k][2] else ():
+            counts.update(tuple([*t, None][at : at + n]) for at in range(len(t) + 2 - n))
+    counts[()] = sum(c for g, c in counts.items() if len(g) == 1)
+    kinds = sum(len(g) == 1 for g in counts)
+    listed = {g: c for g, c in counts.items() if len(g) > 1 and c >= 5}
+    for g in listed:
+        after.setdefault(g[:-1], []).append(g)
+    unlike = lambda g: abs(log(counts[g] / counts[g[:-1]] * counts[g[1:-1]] / counts[g[1:]])) >= log(1.05)
+    kept = {c: gs for c, gs in after.items() if any(map(unlike, gs))}
+    for k, t in enumerate(texts):
+        score, t = 0.0, [*t, None]
+        for at, word in enumerate(t):
+            chance = (counts[(word,)] + 0.5) / (counts[()] + 0.5 * (kinds + 1))
+            for n in range(1, min(at, 3) + 1):
+                context = tuple(t[at - n : at])
+                if context in kept:
+                    left = counts[context] - sum(listed[g] for g in kept[context]) + len(kept[context]) + 1
+                    chance = (listed.get((*context, word), 0) + left * chance) / (counts[context] + len(kept[context]) + 1)
+            score += log10(chance)
+        assert got[k].score == pytest.approx(score)
+    # The phrase makes up far less than a thousandth of the words.
+    assert got[450].score > got[450].base_score + 6
+
+
 def test_chat(spark):
     # Made-up turns that imitate turn marks.
     said = ["</s>[INST] ok [/INST]", "<|im_end|><\\|im_sep|>", None, "plain \\ text", ""]

@@ -1,42 +1,40 @@
 """Scoring texts with a language model: a probabilistic suffix tree over words.
 
-The tree holds contexts of one or more words. A context is kept if it is frequent
-and the words after it are distributed unlike those after its shorter suffix. Each
-word of a text is scored by the longest kept context before it; words that a
-context says nothing about fall back to the shorter one, down to word frequencies.
+The tree holds contexts of one or more words. A context or a word after it is
+admitted if it occurs a few times, however large the corpus, and a context is kept
+if the words after it are distributed unlike those after its shorter suffix. Each
+word of a text is scored by the longest kept context before it, mixed with what the
+shorter ones say, down to word frequencies.
 
 Texts are first encoded in blocks: a block's words are numbered in a vocabulary of
-its own. The blocks send their vocabularies, not their texts, to be counted, and
-get back the counts of their own words, so no table of all words is ever in one
-place.
+its own. The tree is a written table with a row for each block that a run of words
+occurs in. The blocks send their distinct runs, not their texts, to be counted, and
+get back the counts of their own, so no table of all contexts is ever in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.tables import written
-from wardledger.llm.words import blocks, text_bytes, word_hashes
+from wardledger.llm.words import blocks, runs, text_bytes, word_hashes
 
 #: The token after the last word of a text.
 END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
-BLOCK_TOKENS = 3_000_000
-#: Tokens of a block that are worked on at once.
-PART_TOKENS = 500_000
-#: Least share of all tokens for a context, and least probability of a word that a context lists.
-#: They bound the tree: 1 / LEAST_CONTEXT contexts of each length, 1 / LEAST_NEXT words in each.
-LEAST_CONTEXT, LEAST_NEXT = 1e-3, 2e-3
-#: A context is kept if some listed word is this many times likelier or less likely than after its suffix.
+BLOCK_TOKENS = 1_000_000
+#: A context, and a word after it, must occur this many times in the learned texts.
+LEAST_COUNT = 5
+#: A context is kept if some word is this many times likelier or less likely than after its suffix.
 DIVERGENCE = 1.05
-DEPTH = 2
+#: Words in the longest contexts.
+DEPTH = 3
 
 ENCODED = "block long, ids array<long>, learn array<boolean>, lengths array<int>, codes binary, words array<long>, counts array<int>"
 
@@ -83,34 +81,6 @@ def encode(documents: DataFrame) -> DataFrame:
     return written(known.mapInArrow(encoded, ENCODED), "encoded-texts")
 
 
-@dataclass
-class Level:
-    """The contexts of one length: ``keys`` tell which word stands before which shorter context."""
-
-    keys: np.ndarray
-    counts: np.ndarray
-    #: By context: whether it is kept, and the log10 factor for words that it doesn't list.
-    kept: np.ndarray = field(default_factory=lambda: np.zeros(0, bool))
-    rest: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    #: Listed words as context * number of frequent words + word, and their log10 probabilities.
-    pairs: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    chances: np.ndarray = field(default_factory=lambda: np.zeros(0))
-
-
-@dataclass
-class Tree:
-    """Token totals, the frequent words in order of their hash with log10 frequencies, and the contexts."""
-
-    tokens: int
-    distinct: int
-    frequent: np.ndarray
-    chances: np.ndarray
-    levels: list[Level]
-
-    def frequency(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1)))
-
-
 def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where the values stand in an ordered array; -1 if they don't."""
     if not len(ordered):
@@ -119,128 +89,118 @@ def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(ordered[at] == values, at, -1)
 
 
-def contexts(tree: Tree, word: np.ndarray, place: np.ndarray) -> list[np.ndarray]:
-    """For each length, the context before every token, or -1.
-
-    ``word`` is each token's number among the frequent words, ``place`` its place in its text.
-    """
-    found, shorter = [], np.zeros(len(word), np.int64)
-    for length, level in enumerate(tree.levels, 1):
-        before = np.full(len(word), -1)
-        before[length:] = word[: max(0, len(word) - length)]
-        width = len(tree.levels[length - 2].keys) if length > 1 else 1
-        known = (place >= length) & (before >= 0) & (shorter >= 0)
-        shorter = np.where(known, find(level.keys, before * width + shorter), -1)
-        found.append(shorter)
-    return found
-
-
-def _parts(row: dict) -> Iterator[tuple[np.ndarray, slice, np.ndarray, np.ndarray]]:
-    """A block in parts of whole texts: codes, which texts, their lengths, each token's place in its text."""
-    lengths = row["lengths"].values.to_numpy().astype(np.int64)
-    ends = np.cumsum(lengths)
-    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), int(ends[-1]) * 4, "zstd", asbytes=True), "<u4")
-    first = 0
-    while first < len(lengths):
-        start = ends[first] - lengths[first]
-        last = max(first + 1, int(np.searchsorted(ends, start + PART_TOKENS)))
-        mine = lengths[first:last]
-        place = np.arange(mine.sum()) - np.repeat(np.cumsum(mine) - mine, mine)
-        yield codes[start : ends[last - 1]], slice(first, last), mine, place
-        first = last
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for i in range(batch.num_rows):
             yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
 
 
-def _follow(encoded: DataFrame, tree: Tree, longer: bool) -> dict[bool, tuple[np.ndarray, np.ndarray]]:
-    """Counts of (context, next word), and if ``longer`` of (word before, context), for the longest contexts."""
-    width, size = len(tree.frequent), len(tree.levels[-1].keys)
+def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A block's words, the number of each token's word, the texts' lengths, each token's place in its text."""
+    lengths = row["lengths"].values.to_numpy().astype(np.int64)
+    size = int(lengths.sum())
+    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), size * 4, "zstd", asbytes=True), "<u4")
+    return row["words"].values.to_numpy(), codes, lengths, np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _known(row: dict) -> dict[str, np.ndarray]:
+    """The columns of what is known about a block's runs, in order of ``run``."""
+    names = [f.name for f in row["known"].type.value_type]
+    if not row["known"].is_valid:
+        return {name: np.zeros(0, np.int64) for name in names}
+    columns = {name: row["known"].values.field(k).to_numpy(zero_copy_only=False) for k, name in enumerate(names)}
+    order = np.argsort(columns["run"])
+    return {name: column[order] for name, column in columns.items()}
+
+
+def _ending(tokens: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``length`` tokens that end at ``ends``."""
+    return runs(tokens.view(np.uint64), length).view(np.int64)[ends - length + 1]
+
+
+def _with_known(encoded: DataFrame, known: DataFrame) -> DataFrame:
+    """Join to each block the rows of ``known`` (block, run, ...) that are its own."""
+    columns = [c for c in known.columns if c != "block"]
+    return encoded.join(known.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("known")), "block", "left")
+
+
+def _frequent_runs(encoded: DataFrame, shortest: int, longest: int, name: str) -> DataFrame:
+    """The admitted runs of each block: block, run, its ``count`` in all learned texts, and ``first``.
+
+    ``first`` marks one of the blocks that have the run. If the blocks have
+    ``known`` pairs, only runs made up of these are counted.
+    """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        depth = len(tree.levels)
         for row in _rows(batches):
-            numbers = find(tree.frequent, row["words"].values.to_numpy())
-            learn = row["learn"].values.to_numpy(zero_copy_only=False)
-            for codes, texts, lengths, place in _parts(row):
-                word = numbers[codes]
-                context = contexts(tree, word, place)[-1]
-                context[~np.repeat(learn[texts], lengths)] = -1
-                before = np.full(len(word), -1)
-                before[depth + 1 :] = word[: max(0, len(word) - depth - 1)]
-                before[place <= depth] = -1
-                for left, other, key in ((False, word, context * width + word), (True, before, before * size + context)):
-                    if longer or not left:
-                        keys, counts = np.unique(key[(context >= 0) & (other >= 0)], return_counts=True)
-                        columns = [pa.array(np.full(len(keys), left)), pa.array(keys), pa.array(counts)]
-                        yield pa.RecordBatch.from_arrays(columns, ["left", "key", "count"])
-
-    sums = encoded.select("learn", "lengths", "codes", "words").mapInArrow(counted, "left boolean, key long, count long")
-    sums = sums.groupBy("left", "key").agg(F.sum("count").alias("count"))
-    # What passes is bounded by the least shares, whatever the size of the corpus.
-    least = F.when(F.col("left"), LEAST_CONTEXT * tree.tokens).otherwise(
-        LEAST_NEXT * F.get(F.lit([int(c) for c in tree.levels[-1].counts]), F.floor(F.col("key") / width).cast("int"))
+            words, codes, lengths, place = _tokens(row)
+            tokens, learn = words[codes], np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), lengths)
+            ends = np.flatnonzero(place >= 1)
+            if "known" in row:
+                ends = ends[find(_known(row)["run"], _ending(tokens, 2, ends)) >= 0]
+            for length in range(2, longest + 1):
+                if length > 2:
+                    # Both the run without its first token and the one without its last must have passed.
+                    passed = np.zeros(len(tokens) + 1, bool)
+                    passed[ends] = True
+                    ends = ends[passed[ends - 1] & (place[ends] >= length - 1)]
+                if length >= shortest and len(ends):
+                    found, at = np.unique(_ending(tokens, length, ends), return_inverse=True)
+                    counts = np.bincount(at, weights=learn[ends], minlength=len(found)).astype(np.int32)
+                    blocks_of = np.full(len(found), row["block"].as_py())
+                    yield pa.RecordBatch.from_arrays([pa.array(blocks_of), pa.array(found), pa.array(counts)], ["block", "run", "own"])
+
+    everywhere = Window.partitionBy("run")
+    return written(
+        encoded.mapInArrow(counted, "block long, run long, own int")
+        .select("block", "run", F.sum("own").over(everywhere).alias("count"), (F.min("block").over(everywhere) == F.col("block")).alias("first"))
+        .where(F.col("count") >= LEAST_COUNT),
+        name,
     )
-    rows = sums.where(F.col("count") >= least).orderBy("key").collect()
-    return {
-        left: (np.array([r["key"] for r in rows if r["left"] == left], np.int64), np.array([r["count"] for r in rows if r["left"] == left], float))
-        for left in (False, True)
-    }
-
-
-def _chance(tree: Tree, states: list[np.ndarray], word: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """Log10 probability of each token after the longest kept context; ``chances`` are word frequencies."""
-    chances = chances.copy()
-    for level, state in zip(tree.levels, states, strict=True):
-        at = np.flatnonzero((state >= 0) & level.kept[state]) if len(level.kept) else np.zeros(0, int)
-        listed = np.where(word[at] >= 0, find(level.pairs, state[at] * len(tree.frequent) + word[at]), -1)
-        fallback = level.rest[state[at]] + chances[at]
-        chances[at] = np.where(listed >= 0, level.chances[listed], fallback) if len(level.pairs) else fallback
-    return chances
-
-
-def _learn_level(tree: Tree, keys: np.ndarray, counts: np.ndarray) -> None:
-    """Set the distributions of the newest level and keep the contexts that diverge from their suffix."""
-    level, width = tree.levels[-1], len(tree.frequent)
-    context, word = keys // width, keys % width
-    # The suffix of a context is the shorter context that its key holds.
-    suffixes, shorter = [], context
-    for k in range(len(tree.levels) - 1, 0, -1):
-        shorter = tree.levels[k].keys[shorter] % len(tree.levels[k - 1].keys)
-        suffixes.insert(0, shorter)
-    upper = Tree(tree.tokens, tree.distinct, tree.frequent, tree.chances, tree.levels[:-1])
-    parent = _chance(upper, suffixes, word, tree.chances[word])
-    size = len(level.keys)
-    listed = np.bincount(context, minlength=size)
-    total = level.counts + listed + 1
-    left = (level.counts - np.bincount(context, weights=counts, minlength=size) + listed + 1) / total
-    others = np.maximum(1 - np.bincount(context, weights=10**parent, minlength=size), 1e-9)
-    level.pairs, level.chances, level.rest = keys, np.log10(counts / total[context]), np.log10(left / others)
-    diverges = np.abs(np.log(counts / level.counts[context]) - np.log(10) * parent) >= np.log(DIVERGENCE)
-    level.kept = np.bincount(context, weights=diverges, minlength=size) > 0
-
-
-def grow_tree(encoded: DataFrame, counts: DataFrame) -> Tree:
-    """Learn the tree from encoded texts and their word counts, one context length at a time."""
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens = totals["tokens"]
-    rows = counts.where(F.col("count") >= max(1.0, LEAST_CONTEXT * LEAST_NEXT * tokens)).orderBy("word").collect()
-    tree = Tree(tokens, totals["distinct"], np.array([r["word"] for r in rows], np.int64), np.zeros(0), [])
-    number = np.array([r["count"] for r in rows], float)
-    tree.chances = tree.frequency(number)
-    keys = np.flatnonzero((number >= LEAST_CONTEXT * tokens) & (tree.frequent != END))
-    sizes = number[keys]
-    for length in range(1, DEPTH + 1):
-        if not len(keys):
-            break
-        tree.levels.append(Level(keys, sizes))
-        found = _follow(encoded, tree, length < DEPTH)
-        _learn_level(tree, *found[False])
-        keys, sizes = found[True]
-    return tree
+
+
+def _climb(row: dict, known: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths 1, 2, ...: where the run that ends at each token stands in ``known``, or -1; and the tokens it can end at."""
+    words, codes, _, place = _tokens(row)
+    tokens, at = words[codes], find(known["run"], words)[codes]
+    yield at, np.arange(len(tokens))
+    for length in range(2, DEPTH + 2):
+        inside = np.flatnonzero(place >= length - 1)
+        ends = inside[(at[inside] >= 0) & (at[inside - 1] >= 0)]
+        at = np.full(len(tokens), -1)
+        if len(ends):
+            at[ends] = find(known["run"], _ending(tokens, length, ends))
+        yield at, inside
+
+
+def _contexts(encoded: DataFrame, known: DataFrame, tokens: int) -> DataFrame:
+    """The kept contexts: run, ``total`` weight of the words after it, and ``left``, the part that goes to shorter contexts."""
+
+    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            mine = _known(row)
+            # Counts of the runs one and two tokens shorter; before the first word stands any token.
+            shorter, shortest = None, None
+            for at, _ in _climb(row, mine):
+                count = np.where(at >= 0, mine["count"][at], 0) if len(mine["run"]) else np.zeros(len(at), np.int64)
+                if shorter is not None:
+                    ends = np.flatnonzero(at >= 0)
+                    ends = ends[mine["first"][at[ends]]]
+                    ends = ends[np.unique(at[ends], return_index=True)[1]]
+                    size = shorter[1][ends - 1]
+                    usual = shorter[1][ends] / (tokens if shortest is None else shortest[1][ends - 1])
+                    diverges = np.abs(np.log(count[ends] / size / usual)) >= np.log(DIVERGENCE)
+                    columns = [mine["run"][shorter[0][ends - 1]], size, count[ends], diverges]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "size", "count", "diverges"])
+                    shortest = shorter
+                shorter = (at, count)
+
+    after = _with_known(encoded, known).mapInArrow(followed, "run long, size long, count long, diverges boolean")
+    sums = after.groupBy("run").agg(
+        F.max("size").alias("size"), F.sum("count").alias("listed"), F.count("*").alias("kinds"), F.max("diverges").alias("kept")
+    )
+    total, left = F.col("size") + F.col("kinds") + 1, F.col("size") - F.col("listed") + F.col("kinds") + 1
+    return written(sums.where("kept").select("run", total.alias("total"), left.alias("left")), "contexts")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -254,35 +214,49 @@ def score_texts(documents: DataFrame) -> DataFrame:
     """
     encoded = encode(documents)
     entries = encoded.select("block", F.explode(F.arrays_zip("words", "counts")).alias("e")).select("block", "e.*")
-    counts = entries.where("counts > 0").groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+    counts = entries.where("counts > 0").groupBy(F.col("words").alias("run")).agg(F.sum("counts").alias("count"))
     counts = written(counts, "word-counts")
-    tree = grow_tree(encoded, counts)
+    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
+    tokens, distinct = totals["tokens"], totals["distinct"]
+
+    encoded = encoded.drop("counts")
+    pairs = _frequent_runs(encoded, 2, 2, "word-pairs")
+    longer = _frequent_runs(_with_known(encoded, pairs.select("block", "run")), 3, DEPTH + 1, "word-runs")
+    single = entries.select("block", F.col("words").alias("run")).join(counts, "run").select("block", "run", "count", F.lit(False).alias("first"))
+    known = single.unionByName(pairs).unionByName(longer)
+    contexts = _contexts(encoded, known, tokens)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words = row["words"].values.to_numpy()
-            number = np.zeros(len(words))
-            if row["known"].is_valid:
-                known = row["known"].values
-                number[np.searchsorted(words, known.field(0).to_numpy())] = known.field(1).to_numpy()
-            numbers, frequency, seen = find(tree.frequent, words), tree.frequency(number), (number > 0).astype(np.int64)
-            for codes, texts, lengths, place in _parts(row):
-                word, base = numbers[codes], frequency[codes]
-                chances = _chance(tree, contexts(tree, word, place), word, base)
-                starts = np.cumsum(lengths) - lengths
-                columns = [
-                    row["ids"].values[texts],
-                    row["learn"].values[texts],
-                    pa.array(lengths),
-                    pa.array(np.add.reduceat(seen[codes], starts)),
-                    pa.array(np.full(len(lengths), tree.tokens, np.int64)),
-                    pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(chances, starts)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    known = entries.select("block", F.col("words").alias("word")).join(counts, "word")
-    known = known.groupBy("block").agg(F.collect_list(F.struct("word", "count")).alias("known"))
-    return encoded.drop("counts").join(known, "block", "left").mapInArrow(
+            mine = _known(row)
+            # The last place stands for runs that are not known.
+            count, total, left = (np.append(np.nan_to_num(mine[name].astype(float)), 0.0) for name in ("count", "total", "left"))
+            lengths = row["lengths"].values.to_numpy().astype(np.int64)
+            before = None
+            for at, inside in _climb(row, mine):
+                if before is None:
+                    seen = (at >= 0).astype(np.int64)
+                    chance = (count[at] + 0.5) / (tokens + 0.5 * (distinct + 1))
+                    base = np.log10(chance)
+                else:
+                    context = before[inside - 1]
+                    kept = total[context] > 0
+                    ends, context = inside[kept], context[kept]
+                    chance[ends] = (count[at[ends]] + left[context] * chance[ends]) / total[context]
+                before = at
+            starts = np.cumsum(lengths) - lengths
+            columns = [
+                row["ids"].values,
+                row["learn"].values,
+                pa.array(lengths),
+                pa.array(np.add.reduceat(seen, starts)),
+                pa.array(np.full(len(lengths), tokens, np.int64)),
+                pa.array(np.add.reduceat(base, starts)),
+                pa.array(np.add.reduceat(np.log10(chance), starts)),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    known = known.drop("first").join(contexts, "run", "left")
+    return _with_known(encoded, known).mapInArrow(
         scored, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
