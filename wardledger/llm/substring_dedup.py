@@ -1,12 +1,11 @@
-"""Repeated passages, found by parsing documents against the text before them.
-
-This is a relative Lempel-Ziv parse: a document is cut into factors, each the
-longest copy of words that stand earlier in the corpus. Earlier text is indexed
-in blocks by its anchors. The anchor of a 20-word window is the 10-word run in it
-with the smallest hash, so equal windows have equal anchors, and neighbouring
-windows mostly share theirs. Only windows whose anchor stands in the corpus more
-than once are looked up; each is looked up whole, so a factor ends exactly where
-the copied text ends. Factors of 20 words or more are repeated passages.
+"""Repeated passages, found by comparing anchored windows of words.
+
+The anchor of a 20-word window is the 10-word run in it with the smallest hash, so
+equal windows have equal anchors, and neighbouring windows mostly share theirs.
+Only windows whose anchor stands in the corpus more than once are compared, each by
+a hash of all its words. A window that stands earlier in the corpus is repeated, and
+repeated windows that overlap or touch make up one repeated passage, which therefore
+ends exactly where the copied text ends.
 """
 
 from __future__ import annotations
@@ -103,7 +102,7 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     )
 
 
-def factors(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def passages_of(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The repeated passages (first word, word after the last) that repeated windows make up."""
     starts = np.unique(starts)
     if not len(starts):
@@ -128,7 +127,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             for text, starts in zip(batch.column("text"), batch.column("starts"), strict=True):
                 words = (text.as_py() or "").translate(_BLANKS).split(" ")
                 words = [w for w in words if w]
-                first, last = factors(np.array(starts.as_py() or [], dtype=np.int64))
+                first, last = passages_of(np.array(starts.as_py() or [], dtype=np.int64))
                 kept, done = [], 0
                 for a, b in zip(first.tolist(), last.tolist(), strict=True):
                     kept += words[done:a]
