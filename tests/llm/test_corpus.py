@@ -159,6 +159,11 @@ def test_toxicity(spark, nothing):
     scored = toxicity.score(documents, toxicity.train(documents, labels)).collect()
     assert all((r.toxicity >= 0.5) == (r.doc_id % 4 == 0 and r.doc_id < 200) for r in scored)
     assert all(r.text[r.worst_byte :].startswith("You GRUMP") or r.worst_score < 0.5 for r in scored if r.worst_byte is not None)
+    # Made-up insults: every sentence with one is found, not only the worst.
+    several = spark.createDataFrame([(0, "a b. You GRUMP, go! c é d? e\nyou grump"), (1, "a b. c"), (2, None)], "doc_id long, text string")
+    model = toxicity.train(documents, labels)
+    found = {r.doc_id: [r.text.encode()[s.start : s.end].decode() for s in r.sentences] for r in toxicity.score(several, model).collect()}
+    assert found == {0: [" You GRUMP, go!", "you grump"], 1: [], 2: []}
     assert toxicity.remove_toxic(documents, labels.limit(0)).count() == 202
     assert toxicity.remove_toxic(nothing, labels).count() == 0
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from wardledger.llm.words import LETTERS, blocks, text_bytes, word_hashes
 
@@ -36,14 +36,17 @@ class Model:
     bias: float
 
 
-def _sentence_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """By block of rows: first row, word hashes, row of each word, sentence of each word, place in the row."""
+def _sentence_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """By block of rows: first row, word hashes, and each word's row, sentence, place in the row, and its sentence's two ends there."""
     for start, end in blocks(texts):
         raw, offsets = text_bytes(texts.slice(start, end - start))
         hashes, begins, first = word_hashes(raw, offsets, lower=True, inside=LETTERS)
         ended = np.concatenate([[0], np.cumsum(SENTENCE_ENDS[raw])])
         row = np.repeat(np.arange(end - start), np.diff(first))
-        yield start, hashes, row, ended[begins] + row, begins - offsets[row]
+        stops = np.concatenate([[0], np.flatnonzero(SENTENCE_ENDS[raw]) + 1, [len(raw)]])
+        nth = ended[begins]
+        bounds = np.stack([np.maximum(stops[nth], offsets[row]), np.minimum(stops[nth + 1], offsets[row + 1])]) - offsets[row]
+        yield start, hashes, row, nth + row, begins - offsets[row], bounds
 
 
 def _sample(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -52,7 +55,7 @@ def _sample(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.nda
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, hashes, row, sentence, _ in _sentence_words(batch.column("text")):
+            for start, hashes, row, sentence, *_ in _sentence_words(batch.column("text")):
                 for k in range(int(row.max()) + 1 if len(row) else 0):
                     mine = slice(*np.searchsorted(row, [k, k + 1]))
                     pair = np.unique(np.stack([sentence[mine].astype(np.uint64), hashes[mine]]), axis=1)
@@ -115,18 +118,21 @@ def train(documents: DataFrame, labels: DataFrame, steps: int = 300) -> Model:
     return Model(vocabulary[chosen], x[:-1], float(x[-1]))
 
 
-def score(documents: DataFrame, model: Model) -> DataFrame:
-    """Add ``toxicity`` (0 to 1), ``worst_score`` and ``worst_byte`` to documents.
+def score(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
+    """Add ``toxicity`` (0 to 1), ``worst_score``, ``worst_byte`` and ``sentences`` to documents.
 
-    They are the score of a document's worst sentence and the byte, from the
+    The first two after ``toxicity`` are the score of a document's worst sentence and the byte, from the
     text's start, at which its first telling word stands; null without one. Null and empty texts score ``LEAK``.
+    ``sentences`` lists every sentence that scores ``threshold`` or more, in order: its first
+    byte, the byte after its last, and its score.
     """
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             clean = np.full(batch.num_rows, 1 - LEAK)
             worst, where = np.zeros(batch.num_rows), np.full(batch.num_rows, -1)
-            for start, hashes, row, sentence, byte in _sentence_words(batch.column("text")):
+            listed = [np.zeros((4, 0))]
+            for start, hashes, row, sentence, byte, bounds in _sentence_words(batch.column("text")):
                 at = np.minimum(np.searchsorted(model.words, hashes), max(len(model.words) - 1, 0))
                 known = np.flatnonzero(model.words[at] == hashes) if len(model.words) else np.zeros(0, int)
                 # A word counts once in a sentence; sentences are numbered across rows.
@@ -137,14 +143,19 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 p = 1 / (1 + np.exp(-(np.add.reduceat(model.weights[spots[1]], begin) + model.bias)))
                 owner = start + row[known[first[begin]]]
                 np.multiply.at(clean, owner, 1 - p)
+                listed.append(np.stack([owner, *bounds[:, known[first[begin]]], p])[:, p >= threshold])
                 order = np.argsort(p, kind="stable")
                 worst[owner[order]] = p[order]
                 where[owner[order]] = np.minimum.reduceat(byte[known[first]], begin)[order]
             none = where < 0
-            found = [pa.array(1 - clean), pa.array(worst, mask=none), pa.array(where, pa.int64(), mask=none)]
+            owner, begin, end, p = np.concatenate(listed, axis=1)
+            spans = pa.StructArray.from_arrays([pa.array(begin.astype(np.int64)), pa.array(end.astype(np.int64)), pa.array(p)], ["start", "end", "score"])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32()), spans)
+            found = [pa.array(1 - clean), pa.array(worst, mask=none), pa.array(where, pa.int64(), mask=none), lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], names=names)
 
     added = StructType().add("toxicity", "double").add("worst_score", "double").add("worst_byte", "long")
+    added = added.add("sentences", ArrayType(StructType().add("start", "long").add("end", "long").add("score", "double")))
     output = StructType([*documents.schema.fields, *added.fields])
     names = output.names
     return documents.mapInArrow(scored, output)
