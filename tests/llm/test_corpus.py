@@ -168,6 +168,17 @@ def test_toxicity(spark, nothing):
     assert toxicity.remove_toxic(nothing, labels).count() == 0
 
 
+def test_only_telling_words_are_gathered_for_training(spark):
+    # Made-up insults between many words that tell nothing.
+    rows = [(" ".join(f"{'xyz'[k % 3]}{chr(97 + j % 26)}" for j in range(500)) + (". grump" if k % 4 == 0 else ""), int(k % 4 == 0)) for k in range(200)]
+    texts = spark.createDataFrame(rows, "text string, toxic int")
+    chosen = toxicity._features(texts, 200, 50)
+    words, documents, _, toxic = toxicity._hits(texts, chosen)
+    assert len(chosen) == 1 and len(words) == 50 and len(toxic) == 200
+    assert toxic[documents].all() and toxic.sum() == 50
+    assert toxicity.MOST_TRAINING_DOCUMENTS == 10_000
+
+
 def test_language_model(spark, documents, texts, nothing):
     learn = F.col("doc_id") % 3 != 0
     got = {r.doc_id: r for r in language_model.score_texts(documents.select("doc_id", "text", learn.alias("learn"))).collect()}

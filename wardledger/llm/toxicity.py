@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wardledger.llm.tables import written
 from wardledger.llm.words import LETTERS, blocks, text_bytes, word_hashes
 
 #: The model is fitted on at most this many labelled documents, drawn by a hash of their id.
-MOST_TRAINING_DOCUMENTS = 4_000
+MOST_TRAINING_DOCUMENTS = 10_000
 #: A word is a feature if this many sampled documents have it and its share of toxic ones stands out.
 LEAST_DOCUMENTS, LEAST_DEVIATION = 5, 6.0
 #: Probability that a document is toxic though no sentence is.
@@ -49,58 +50,65 @@ def _sentence_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarr
         yield start, hashes, row, nth + row, begins - offsets[row], bounds
 
 
-def _sample(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the training sample: hash, document, sentence; and the documents' labels."""
-    drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINING_DOCUMENTS)
+def _features(texts: DataFrame, documents: int, toxic: int) -> np.ndarray:
+    """Hashes, in order, of the words that stand out in toxic texts; ``texts`` has text and toxic."""
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            label = batch.column("toxic").to_numpy(zero_copy_only=False)
+            for start, hashes, row, *_ in _sentence_words(batch.column("text")):
+                order = np.lexsort((row, hashes))
+                word, owner = hashes[order], row[order]
+                once = np.ones(len(word), bool)
+                once[1:] = (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
+                found, at = np.unique(word[once], return_inverse=True)
+                bad = np.bincount(at, weights=label[start + owner[once]], minlength=len(found)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found))), pa.array(bad)], ["word", "have", "bad"])
+
+    share = toxic / documents
+    counts = texts.mapInArrow(counted, "word long, have long, bad long").groupBy("word").agg(F.sum("have").alias("have"), F.sum("bad").alias("bad"))
+    deviation = (F.col("bad") - F.col("have") * share) / F.sqrt(F.col("have") * share * (1 - share))
+    rows = counts.where((F.col("have") >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION)).select("word").collect()
+    return np.sort(np.array([r["word"] for r in rows], np.int64).view(np.uint64))
+
+
+def _hits(texts: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words stand: number of the word, document, sentence; and the documents' labels."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [np.zeros((3, 0), np.int64)]
             for start, hashes, row, sentence, *_ in _sentence_words(batch.column("text")):
-                for k in range(int(row.max()) + 1 if len(row) else 0):
-                    mine = slice(*np.searchsorted(row, [k, k + 1]))
-                    pair = np.unique(np.stack([sentence[mine].astype(np.uint64), hashes[mine]]), axis=1)
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([int(batch.column("toxic")[start + k].as_py())], pa.int32()),
-                            pa.array([pair[0].astype("<u4").tobytes()]),
-                            pa.array([pair[1].astype("<u8").tobytes()]),
-                        ],
-                        ["toxic", "sentences", "words"],
-                    )
+                at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
+                known = np.flatnonzero(words[at] == hashes) if len(words) else np.zeros(0, int)
+                hits.append(np.unique(np.stack([start + row[known], sentence[known], at[known]]), axis=1))
+            owner, sentence, word = np.concatenate(hits, axis=1)
+            ends = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values)) for values in (sentence, word)]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.int32()), *lists], ["toxic", "sentences", "words"])
 
-    # The sample's bound makes it safe to broadcast.
-    texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
-    rows = texts.mapInArrow(features, "toxic int, sentences binary, words binary").collect()
-    words = [np.frombuffer(r["words"], "<u8") for r in rows]
-    sentences = [np.frombuffer(r["sentences"], "<u4").astype(np.int64) for r in rows]
-    toxic = np.array([r["toxic"] for r in rows], dtype=float)
-    document = np.repeat(np.arange(len(rows)), [len(w) for w in words])
-    if not rows:
-        return np.zeros(0, np.uint64), document, document, toxic
-    return np.concatenate(words), document, np.concatenate(sentences), toxic
+    rows = texts.mapInArrow(found, "toxic int, sentences array<long>, words array<long>").collect()
+    flat = lambda name: np.array([v for r in rows for v in r[name]], np.int64)
+    document = np.repeat(np.arange(len(rows)), np.array([len(r["words"]) for r in rows], np.int64))
+    return flat("words"), document, flat("sentences"), np.array([r["toxic"] for r in rows], dtype=float)
 
 
 def train(documents: DataFrame, labels: DataFrame, steps: int = 300) -> Model:
     """Fit the model to ``labels`` (doc_id, toxic 0 or 1); null labels are left out.
 
-    Without labelled documents of both kinds no word is a feature, and every
-    document scores ``LEAK``.
+    Words are counted where the texts are; only the places of the few that become
+    features are gathered. Without labelled documents of both kinds no word is a
+    feature, and every document scores ``LEAK``.
     """
-    words, document, sentence, toxic = _sample(documents, labels.where("toxic IS NOT NULL").select("doc_id", "toxic"))
-    vocabulary, at = np.unique(words, return_inverse=True)
-    once = np.unique(document * (len(vocabulary) + 1) + at) if len(at) else np.zeros(0, np.int64)
-    have = np.bincount(once % (len(vocabulary) + 1), minlength=len(vocabulary))
-    bad = np.bincount(once % (len(vocabulary) + 1), weights=toxic[once // (len(vocabulary) + 1)], minlength=len(vocabulary))
-    share = toxic.mean() if len(toxic) else 0.0
-    if not 0 < share < 1:
+    drawn = labels.where("toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MOST_TRAINING_DOCUMENTS)
+    # The sample's bound makes it safe to broadcast.
+    texts = written(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic"), "labelled-texts")
+    size = texts.agg(F.count("*").alias("documents"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
+    if not 0 < size["toxic"] < size["documents"]:
         return Model(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    deviation = (bad - have * share) / np.sqrt(np.maximum(have, 1) * share * (1 - share))
-    chosen = np.flatnonzero((have >= LEAST_DOCUMENTS) & (deviation >= LEAST_DEVIATION))
-    place = np.full(len(vocabulary), -1)
-    place[chosen] = np.arange(len(chosen))
-    used = place[at] >= 0
-    feature = place[at][used]
-    spots, spot = np.unique(np.stack([document[used], sentence[used]]), axis=1, return_inverse=True)
+    chosen = _features(texts, size["documents"], int(size["toxic"]))
+    feature, document, sentence, toxic = _hits(texts, chosen)
+    spots, spot = np.unique(np.stack([document, sentence]), axis=1, return_inverse=True)
     owner, spot = spots[0], spot.ravel()
 
     # Adam on the likelihood of the document labels.
@@ -115,7 +123,7 @@ def train(documents: DataFrame, labels: DataFrame, steps: int = 300) -> Model:
         gradient = (gradient + 0.5 * np.concatenate([x[:-1], [0.0]])) / len(toxic)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         x = x - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
-    return Model(vocabulary[chosen], x[:-1], float(x[-1]))
+    return Model(chosen, x[:-1], float(x[-1]))
 
 
 def score(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
