@@ -107,6 +107,23 @@ def test_benchmark_passages(spark, documents, texts, nothing):
     assert decontamination.decontaminate(documents, benchmark.limit(0)).count() == len(texts)
 
 
+def test_benchmark_passages_in_any_order(spark, documents, texts):
+    cut = lambda text: re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", lowered(text))
+    items = {"x": cut(texts[5])[4:14][::-1], "y": ["two", "one"], "z": cut(texts[6])[:10], "none": ["one", "missing"]}
+    benchmark = spark.createDataFrame([(k, " ".join(v)) for k, v in items.items()], "item_id string, text string")
+    counts, near = Counter(w for t in texts for w in cut(t)), {}
+    for item, terms in items.items():
+        rarest = min(terms, key=lambda w: counts[w])
+        for k, text in enumerate(texts):
+            words = cut(text)
+            if any(w == rarest and set(terms) <= set(words[max(0, at - 9) : at + 10]) for at, w in enumerate(words)):
+                near.setdefault(k, set()).add(item)
+    assert {"x"} <= near[5]
+    got = {r.doc_id: r for r in decontamination.find_contamination(documents, benchmark, any_order=True).collect()}
+    assert {k: set(r.near_items) for k, r in got.items()} == near
+    assert {k for k, r in got.items() if r.n_hit} == {6} and got[5]["items"] == []
+
+
 def test_fingerprints(documents, texts):
     printed = documents.select("doc_id", fingerprints.fingerprint(F.col("text")).alias("p"))
     pairs = printed.alias("a").join(printed.alias("b"), F.col("a.doc_id") <= F.col("b.doc_id"))

@@ -96,9 +96,11 @@ def proximity_matches(postings: DataFrame, indexed: DataFrame) -> DataFrame:
     )
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, any_order: bool = False) -> DataFrame:
     """Documents with benchmark passages: doc_id, ``n_hit`` words inside one, and the ``items``.
 
+    With ``any_order``, documents also count that have all terms of a passage less than
+    ``window`` words from its rarest one; ``near_items`` lists these items, exact ones included.
     Null texts have no words, null item ids are not listed; documents with the
     same id count as one; either table may be empty.
     """
@@ -109,11 +111,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.coalesce(F.max(end).over(before), F.lit(0))
-    return (
-        matches.withColumn("new", F.greatest(F.lit(0), end - F.greatest("start", covered)))
-        .groupBy("doc_id")
-        .agg(F.sum("new").alias("n_hit"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-    )
+    hits = matches.withColumn("new", F.greatest(F.lit(0), end - F.greatest("start", covered))).select("doc_id", "new", "items")
+    listed = lambda name: F.array_distinct(F.flatten(F.collect_set(name))).alias(name)
+    found = [F.sum("new").alias("n_hit"), listed("items")]
+    if any_order:
+        near = proximity_matches(postings, indexed).select("doc_id", F.lit(0).alias("new"), F.col("items").alias("near_items"))
+        hits, found = hits.unionByName(near, allowMissingColumns=True), [*found, listed("near_items")]
+    return hits.groupBy("doc_id").agg(*found)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, most_hit: float = 0.0) -> DataFrame:
