@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm import decontamination, language_model, mixing, ngram_join, secret_scan, sharding, substring_dedup, toxicity
+from wardledger.llm import (
+    byte_dedup,
+    decontamination,
+    infilling,
+    language_model,
+    mixing,
+    ngram_join,
+    ranked_search,
+    secret_scan,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
 
 SHARDS = 40
 
@@ -83,3 +95,24 @@ def run_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document's shingle set, and the group of near duplicates it belongs to."""
     return ngram_join.near_duplicates(documents_in(spark, tables_dir))
+
+
+def run_infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its cuts, and digests of the example and of the text rebuilt from it."""
+    cut = infilling.cut_middles(documents_in(spark, tables_dir), keep=["doc_id"])
+    restored = infilling.restored(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return cut.select("document.doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def run_byte_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier strings of 100 bytes, and a digest of the rest."""
+    cut = byte_dedup.remove_repeated_bytes(documents_in(spark, tables_dir))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_ranked_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = ranked_search.search(documents_in(spark, tables_dir), items, key="item_id")
+    return found.select(F.col("query").alias("item_id"), "rank", "doc_id", "score")

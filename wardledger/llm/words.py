@@ -7,7 +7,7 @@ per byte for a whole block of texts, whatever the language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +72,14 @@ def word_hashes(
     return hashes, begins, np.searchsorted(begins, offsets)
 
 
+def substring_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function that hashes the bytes from each of some places on, given how many."""
+    up, down = _power_table(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_VALUES[raw] * up[: len(raw)], out=sums[1:])
+    return lambda starts, length: mixed((sums[starts + length] - sums[starts]) * down[starts])
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``BLOCK_BYTES`` of text."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
