@@ -30,7 +30,7 @@ _powers: dict[str, np.ndarray] = {}
 
 def _power_table(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) < length:
+    if not _powers or len(_powers["up"]) < length:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
             table = np.full(max(length, BLOCK_BYTES), base, dtype=np.uint64)
             table[0] = 1
