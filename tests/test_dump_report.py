@@ -9,7 +9,9 @@ from compare import normalize
 from fixtures import golden_tables
 
 from wardledger.plans.export import export_report
-from wardledger.plans.restore import IncompleteDumpError, restore_all_tables
+from wardledger.plans import restore
+from wardledger.plans.restore import IncompleteDumpError, restore_all_tables, restored_tables
+from wardledger.sources.dumps import typed_rows
 from wardledger.sources.sinks import read_lines
 from wardledger.sources.tables import BILLING_TABLES, read_tables
 
@@ -47,7 +49,7 @@ def test_report_from_a_restored_dump(spark, scratch):
     tables = golden_tables(spark)
     counts = restore_all_tables(spark, _dump(spark, tables), f"{scratch}/restored").collect()
     assert {r.table_name: r.row_count for r in counts} == {name: tables[name].count() for name in BILLING_TABLES}
-    restored = read_tables(spark, f"{scratch}/restored")
+    restored = read_tables(spark, restored_tables(spark, f"{scratch}/restored"))
     for name in BILLING_TABLES:
         columns = [c for c in restored[name].columns if c in tables[name].columns]
         assert _rows(restored[name].select(columns)) == _rows(tables[name].select(columns))
@@ -65,4 +67,25 @@ def test_an_incomplete_dump_leaves_the_tables_alone(spark, scratch):
     restore_all_tables(spark, _dump(spark, tables), scratch)
     with pytest.raises(IncompleteDumpError, match="receipts"):
         restore_all_tables(spark, _dump(spark, tables, BILLING_TABLES[:-1]), scratch)
-    assert read_tables(spark, scratch)["receipts"].count() == tables["receipts"].count()
+    assert read_tables(spark, restored_tables(spark, scratch))["receipts"].count() == tables["receipts"].count()
+
+
+def test_a_stopped_restore_leaves_all_old_tables(spark, scratch, monkeypatch):
+    tables = golden_tables(spark)
+    restore_all_tables(spark, _dump(spark, tables), scratch)
+    fewer = _dump(spark, {name: df.limit(1) for name, df in tables.items()})
+    for stopped_at in BILLING_TABLES:
+
+        def stops(parsed, table, columns, at=stopped_at):
+            if table == at:
+                raise RuntimeError("stopped")
+            return typed_rows(parsed, table, columns)
+
+        monkeypatch.setattr(restore, "typed_rows", stops)
+        with pytest.raises(RuntimeError, match="stopped"):
+            restore_all_tables(spark, fewer, scratch)
+    kept = read_tables(spark, restored_tables(spark, scratch))
+    assert {name: df.count() for name, df in kept.items()} == {name: tables[name].count() for name in BILLING_TABLES}
+    monkeypatch.undo()
+    restore_all_tables(spark, fewer, scratch)
+    assert {df.count() for df in read_tables(spark, restored_tables(spark, scratch)).values()} == {1}

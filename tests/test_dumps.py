@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardledger.plans import dump_history
-from wardledger.plans.restore import restore_latest_dump
+from wardledger.plans.restore import restore_latest_dump, restored_tables
 from wardledger.sources import dumps
 
 SERVICES_DDL = (
@@ -196,11 +196,11 @@ def test_restore_replaces_tables_and_fails_without_dump(spark, scratch):
     df = statements_df(spark, _history_spec())
     counts = {r.table_name: r.row_count for r in restore_latest_dump(spark, df, scratch).collect()}
     assert counts == {"services": 0, "patient": 2, "receipts": 0}
-    restored = sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/patient.parquet").collect())
+    restored = sorted(tuple(r) for r in spark.read.parquet(f"{restored_tables(spark, scratch)}/patient.parquet").collect())
     assert restored == [(1, datetime(2024, 1, 1), 1), (4, datetime(2024, 3, 13), 0)]
     with pytest.raises(Exception, match="no database dump"):
         restore_latest_dump(spark, df.limit(0), scratch)
-    assert spark.read.parquet(f"{scratch}/patient.parquet").count() == 2
+    assert spark.read.parquet(f"{restored_tables(spark, scratch)}/patient.parquet").count() == 2
 
 
 def test_read_gzip_dump_file(spark, scratch):
@@ -250,7 +250,7 @@ def test_restore_latest_dump_file(spark, scratch):
     target = f"{scratch}/working"
     counts = {r.table_name: r.row_count for r in restore_latest_dump_file(spark, scratch, target, partitions=2).collect()}
     assert counts == {"services": 0, "patient": 2, "receipts": 0}
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{target}/patient.parquet").collect()) == [
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{restored_tables(spark, target)}/patient.parquet").collect()) == [
         (1, datetime(2024, 1, 1), 0),
         (2, datetime(2024, 1, 2), 1),
     ]

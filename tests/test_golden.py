@@ -42,6 +42,15 @@ def test_service_balances(t):
     ]
 
 
+def test_service_balances_at_general_prices(t):
+    got = rows(services.service_balances_by_price_type(t["order_entries"], t["services"], t["service_prices"], "General"))
+    assert got == [
+        (10, "Consultation", 4, D("2499.99"), D("4000.00"), 2, D("1500.01")),
+        (20, "Lab", 5, D("1200.00"), D("2500.00"), 1, D("1300.00")),
+        (40, "Lab", 1, D("600.00"), D("500.00"), 0, D("-100.00")),
+    ]
+
+
 def test_registrations_by_age_gender(t):
     got = rows(patients.registrations_by_age_gender(t["patient"], t["person"]))
     assert got == [
@@ -121,9 +130,8 @@ def test_service_balances_with_total(t):
             services.service_balances(t["order_entries"], t["services"], t["service_prices"])
         )
     )
-    assert len(got) == 4
-    assert got[-1] == (None, None, None, D("5499.99"), D("14500.00"), 3, D("9000.01"), True)
-    assert [r[0] for r in got[:3]] == [10, 20, 40]
+    balances = rows(services.service_balances(t["order_entries"], t["services"], t["service_prices"]))
+    assert got == [(*r, False) for r in balances] + [(None, None, None, D("5499.99"), D("14500.00"), 3, D("9000.01"), True)]
 
 
 def test_metric_views(t):
@@ -168,4 +176,11 @@ def test_display_views(t):
             services.revenue_by_age_service(t["order_entries"], t["services"], t["patient"], t["person"])
         )
     )
-    assert shown[3] == ("18-35", "Consultation", "MWK 999.99")
+    assert shown == [
+        ("Unknown", "Xray", "MWK 2,000.00"),
+        ("Unknown", "Lab", "MWK 1,200.00"),
+        ("Under 5", "Consultation", "MWK 1,000.00"),
+        ("18-35", "Consultation", "MWK 999.99"),
+        ("6-17", "Lab", "MWK 600.00"),
+        ("Unknown", "Consultation", "MWK 500.00"),
+    ]

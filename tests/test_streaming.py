@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardledger.operators import quality, services
 from wardledger.sources.tables import read_table, table_path, table_schema
 from wardledger.streaming import reports as streams
+from wardledger.streaming import unsettled
 from wardledger.streaming.incremental import table_stream
 
 
@@ -114,14 +115,39 @@ def test_monthly_usage_stream(spark, data_root, scratch):
     catalogue = read_table(spark, f"{data_root}/sf0.001", "services")
     target, cp = f"{scratch}/out", f"{scratch}/cp"
     _run_twice(
-        spark, lines, "order_entries", scratch, lambda s: streams.monthly_service_usage_stream(s, catalogue, target, cp)
+        spark, lines, "order_entries", scratch, lambda s: streams.monthly_service_usage_stream(s, target, cp)
     )
-    got = streams.monthly_usage_result(spark.read.parquet(target))
+    got = streams.monthly_usage_result(spark.read.parquet(target), catalogue)
     assert [tuple(r) for r in got.collect()] == [
         tuple(r) for r in services.monthly_service_usage(lines, catalogue).collect()
     ]
 
 
+def test_unsettled_lines_stream(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    lines, money = (read_table(spark, folder, name, [f.name for f in table_schema(name)]) for name in ("order_entries", "settlements"))
+    settled = Counter()
+    for r in money.collect():
+        settled[r.order_entry_id] += r.amount or 0
+    expected = {
+        (r.order_entry_id, r.patient_id, r.service_id, r.order_date, r.full_price, settled[r.order_entry_id], r.full_price - settled[r.order_entry_id])
+        for r in lines.collect()
+        if r.voided == 0 and r.full_price is not None and settled[r.order_entry_id] < r.full_price
+    }
+    parts = {name: split(df, 5) for name, df in (("order_entries", lines), ("settlements", money))}
+    for run in range(2):  # some settlements arrive a run before their lines, others after
+        for name in parts:
+            land(parts[name][run], f"{scratch}/{name}", 3, run)
+        arriving = (table_stream(spark, f"{scratch}/{name}", table_schema(name), max_files_per_trigger=1) for name in parts)
+        unsettled.settlement_stream(*arriving, f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
+        listed = unsettled.fold_changes(spark, f"{scratch}/changes", f"{scratch}/list")
+        rows = [tuple(r) for r in listed.collect()]
+        assert len(rows) == len(set(rows))
+    assert set(rows) == expected and len(expected) > 100
+    assert {tuple(r) for r in unsettled.fold_changes(spark, f"{scratch}/changes", f"{scratch}/list").collect()} == expected
+    assert unsettled.fold_changes(spark, f"{scratch}/none", f"{scratch}/empty").count() == 0
+
+
 def test_registrations_stream_over_table_file(spark, data_root, scratch):
     path = table_path(f"{data_root}/sf0.001", "patient")
     target, cp = f"{scratch}/out", f"{scratch}/cp"

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.functions.periods import DEFAULT_AS_OF
-from wardledger.operators import quality, visits
-from wardledger.plans import dump_history
+from wardledger.operators import payers, quality, visits
+from wardledger.plans import dump_feed, dump_history
 from wardledger.plans.export import export_report
-from wardledger.plans.restore import restore_all_tables, restore_latest_dump
+from wardledger.plans.restore import restore_all_tables, restore_latest_dump, restored_tables
 from wardledger.plans.storage import source_folder
 from wardledger.sources import dumps
 from wardledger.sources.sinks import read_lines
@@ -84,6 +84,18 @@ def run_dump_patient_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _write_and_read(spark, merged, source_folder(spark, tables_dir, "merged", "patient"))
 
 
+def run_database_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored history of all billing rows up to the newest complete dump and return it."""
+    statements = read_table(spark, tables_dir, "full_dump_statements")
+    return dump_feed.database_history(spark, statements, source_folder(spark, tables_dir, "database_history"))
+
+
+def run_revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored monthly revenue up to the newest complete dump and return what each dump revised."""
+    statements = read_table(spark, tables_dir, "full_dump_statements")
+    return dump_feed.revenue_revisions(spark, statements, source_folder(spark, tables_dir, "revenue_revisions"))
+
+
 # --- tables written for reuse --------------------------------------------------------------
 
 
@@ -100,6 +112,13 @@ def run_patient_day_receipts(spark: SparkSession, tables_dir: str, as_of=DEFAULT
     )
 
 
+def run_rolling_distinct_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one payer summary per payment date, and count the payers of the 31 days up to each date from them."""
+    receipts = read_table(spark, tables_dir, "receipts", ["patient_id", "payment_stamp"])
+    folder = source_folder(spark, tables_dir, "payer_summaries")
+    return payers.rolling_distinct_payers(_write_and_read(spark, payers.daily_payer_summaries(receipts), folder))
+
+
 def run_report_export(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     tables = read_tables(spark, tables_dir)
     return export_report(spark, tables, source_folder(spark, tables_dir, "report"), source_folder(spark, tables_dir, "report_work"), as_of)
@@ -111,6 +130,6 @@ def run_report_from_dump(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     restore_all_tables(spark, read_table(spark, tables_dir, "full_dump_statements"), restored)
     target = source_folder(spark, tables_dir, "dump_report")
     export_report(
-        spark, read_tables(spark, restored), target, source_folder(spark, tables_dir, "dump_report_work"), as_of, "parquet"
+        spark, read_tables(spark, restored_tables(spark, restored)), target, source_folder(spark, tables_dir, "dump_report_work"), as_of, "parquet"
     )
     return read_lines(spark, target)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardledger.functions.periods import DEFAULT_AS_OF
-from wardledger.operators import patients, presentation, quality, revenue, services, visits
+from wardledger.operators import accounts, patients, presentation, quality, revenue, services, visits
 from wardledger.sources.tables import read_table, typed_table_load
 
 _LINE_COLUMNS = ["patient_id", "service_id", "quantity", "full_price", "amount_paid", "voided", "cashier",
@@ -283,3 +283,36 @@ def run_visit_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_registration_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.registration_cohort_retention(_t(spark, tables_dir, "patient"), _t(spark, tables_dir, "receipts"))
+
+
+# --- patients' accounts --------------------------------------------------------------------
+
+
+def _account_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Order lines and receipts, with the columns that accounts need."""
+    lines = _t(spark, tables_dir, "order_entries", "order_entry_id", "patient_id", "order_date", "full_price", "voided")
+    return lines, _t(spark, tables_dir, "receipts", "receipt_id", "patient_id", "payment_stamp", "amount")
+
+
+def run_payments_to_oldest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines, receipts = _account_rows(spark, tables_dir)
+    return accounts.payments_to_oldest_lines(receipts, lines)
+
+
+def run_monthly_patient_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.monthly_patient_statements(*_account_rows(spark, tables_dir))
+
+
+def run_care_episodes(spark: SparkSession, tables_dir: str, gap_days: int = 30) -> DataFrame:
+    return accounts.care_episodes(*_account_rows(spark, tables_dir), gap_days)
+
+
+def run_days_until_paid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    columns = ("order_entry_id", "service_id", "order_date", "created_at", "full_price", "voided")
+    return accounts.days_until_paid(
+        _t(spark, tables_dir, "order_entries", *columns),
+        _t(spark, tables_dir, "services", "service_id", "department"),
+        _t(spark, tables_dir, "settlements"),
+        _t(spark, tables_dir, "receipts", "receipt_id", "payment_stamp"),
+        as_of,
+    )

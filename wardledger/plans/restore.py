@@ -3,10 +3,11 @@
 The newest dump is chosen by the time it was taken. The INSERT tuples of the
 wanted tables (``services``, ``patient`` and ``receipts``, or all six billing
 tables with ``restore_all_tables``) are parsed once by the dump's own
-``CREATE TABLE`` statements (written to ``<target>/_parsed``), and each working
-table is replaced whole by that dump's rows. The choice is made before anything is written, so when there is
-no dump the job fails and the working tables stay as they were. Values that do
-not convert are written as NULL and counted in ``<target>/_cast_failures``.
+``CREATE TABLE`` statements and written to a new folder. When all of them stand
+there, one small write makes the folder current (see ``sources/versions.py``), so
+readers see either all old tables or all new ones, also when a restore fails or is
+stopped half-way. ``restored_tables`` names the folder to read. Values that do not
+convert are written as NULL and counted in its ``_cast_failures``.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from wardledger.sources.dumps import (
     table_layouts,
     typed_rows,
 )
+from wardledger.sources.versions import current, publish
 
 RESTORE_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
@@ -43,12 +45,12 @@ def _newest(statements: DataFrame, by: str) -> DataFrame:
 
 
 def restore_latest_dump(spark: SparkSession, statements: DataFrame, target: str, by: str = "time") -> DataFrame:
-    """Replace each dumped table under ``target``, where the reports look for it, and report the rows loaded."""
+    """Replace the three dumped tables under ``target`` together, and report the rows loaded."""
     return _restore(spark, _newest(statements, by), target, DUMPED_TABLES)
 
 
 def restore_all_tables(spark: SparkSession, statements: DataFrame, target: str, by: str = "time") -> DataFrame:
-    """Replace all six billing tables under ``target``, with every known column, by the newest dump's.
+    """Replace all six billing tables under ``target`` together, with every known column, by the newest dump's.
 
     A dump that doesn't define one of them fails before anything is written. A
     table that it defines without rows becomes empty.
@@ -65,27 +67,31 @@ def restore_all_tables(spark: SparkSession, statements: DataFrame, target: str,
 def _restore(
     spark: SparkSession, one_dump: DataFrame, target: str, tables: Mapping[str, Sequence[tuple[str, str]]]
 ) -> DataFrame:
-    root = target.rstrip("/")
-    staged = f"{root}/_parsed"
-    laid_out_tuples(one_dump, list(tables)).write.mode("overwrite").parquet(staged)
-    parsed = spark.read.parquet(staged)
-
-    def load(table: str) -> tuple[str, int]:
-        path = table_path(root, table)
-        rows = counted_write(
-            clustered_by_time(typed_rows(parsed, table, tables[table]).select(*[c for c, _ in tables[table]]), table),
-            lambda d: d.write.mode("overwrite").parquet(path),
-        )
-        return table, rows
-
-    def count_failures() -> None:
-        failures_of(parsed).write.mode("overwrite").parquet(f"{root}/_cast_failures")
-
-    tasks = [lambda t=table: load(t) for table in tables] + [count_failures]
-    counts = run_all(tasks)[: len(tables)]
+    counts: list[tuple[str, int]] = []
+
+    def write(folder: str) -> None:
+        staged = f"{folder}/_parsed"
+        laid_out_tuples(one_dump, list(tables)).write.parquet(staged)
+        parsed = spark.read.parquet(staged)
+
+        def load(table: str) -> tuple[str, int]:
+            rows = typed_rows(parsed, table, tables[table]).select(*[c for c, _ in tables[table]])
+            return table, counted_write(clustered_by_time(rows, table), lambda d: d.write.parquet(table_path(folder, table)))
+
+        def count_failures() -> None:
+            failures_of(parsed).write.parquet(f"{folder}/_cast_failures")
+
+        counts.extend(run_all([lambda t=table: load(t) for table in tables] + [count_failures])[: len(tables)])
+
+    publish(spark, target.rstrip("/"), write)
     return spark.createDataFrame(counts, RESTORE_SCHEMA)
 
 
+def restored_tables(spark: SparkSession, target: str) -> str:
+    """The folder that holds the tables of the last finished restore into ``target``."""
+    return current(spark, target.rstrip("/"))
+
+
 def restore_latest_dump_file(
     spark: SparkSession, folder: str, target: str, by: str = "time", partitions: int | None = None
 ) -> DataFrame:

@@ -47,7 +47,8 @@ def table_stream(
     return reader.parquet(location)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def started(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that works off all that has arrived, or goes on once a minute."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -61,7 +62,7 @@ def complete_aggregate(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    return _start(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return started(aggregated.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def partial_aggregate(
@@ -107,7 +108,7 @@ def partial_aggregate(
             .parquet(target)
         )
 
-    return _start(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
+    return started(stream.writeStream.foreachBatch(apply), checkpoint, available_now)
 
 
 def deduplicate(
@@ -120,4 +121,4 @@ def deduplicate(
     keeps state on local disk of each executor and checkpoints it.
     """
     writer = stream.dropDuplicates([key]).writeStream.format("parquet").outputMode("append").option("path", target)
-    return _start(writer, checkpoint, available_now)
+    return started(writer, checkpoint, available_now)

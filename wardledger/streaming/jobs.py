@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from wardledger.plans.storage import source_folder
 from wardledger.sources.tables import TABLE_COLUMNS, read_table, table_path, table_schema
-from wardledger.streaming import reports
+from wardledger.streaming import reports, unsettled
 from wardledger.streaming.incremental import ROCKSDB, table_stream
 
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -34,7 +34,7 @@ _PARTITIONS_KEY = "spark.sql.shuffle.partitions"
 
 # Version of the checkpoint, partial and result layouts. It is part of every
 # stream's folder, so code with a new layout never resumes an old checkpoint.
-STATE_LAYOUT = "layout2"
+STATE_LAYOUT = "layout3"
 
 # State partitions of the small per-day and per-month states.
 SMALL_STATE_PARTITIONS = 8
@@ -95,13 +95,12 @@ def run_stream_daily_registrations(spark: SparkSession, tables_dir: str, files_p
 
 def run_stream_monthly_service_usage(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     f = _folders(spark, "monthly_service_usage", tables_dir)
-    services = read_table(spark, tables_dir, "services")
     with _starting_with(spark, _SMALL_STATE):
         query = reports.monthly_service_usage_stream(
-            _stream(spark, tables_dir, "order_entries", files_per_batch), services, f["result"], f["checkpoint"]
+            _stream(spark, tables_dir, "order_entries", files_per_batch), f["result"], f["checkpoint"]
         )
     query.awaitTermination()
-    return reports.monthly_usage_result(spark.read.parquet(f["result"]))
+    return reports.monthly_usage_result(spark.read.parquet(f["result"]), read_table(spark, tables_dir, "services"))
 
 
 def run_stream_daily_repeat_payers(spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -135,12 +134,29 @@ def run_stream_order_dedupe(
     checkpoints them. A checkpoint keeps both choices for later restarts.
     """
     f = _folders(spark, "order_dedupe", tables_dir)
+    with _starting_with(spark, _large_state(spark, expected_ids)):
+        query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries", files_per_batch), f["result"], f["checkpoint"])
+    query.awaitTermination()
+    columns = [c for c, _, _ in TABLE_COLUMNS["order_entries"]]
+    return spark.read.parquet(f["result"]).select(*[F.col(c) for c in columns])
+
+
+def _large_state(spark: SparkSession, expected_ids: int) -> dict[str, str]:
+    """Settings for a state with one row per id: its partitions, and RocksDB in place of the default provider."""
     settings = {_PARTITIONS_KEY: str(max(1, -(-expected_ids // IDS_PER_STATE_PARTITION)))}
     provider = spark.conf.get(_PROVIDER_KEY, None)
     if provider in (None, "") or "HDFSBackedStateStoreProvider" in str(provider):
         settings[_PROVIDER_KEY] = ROCKSDB
-    with _starting_with(spark, settings):
-        query = reports.order_dedupe_stream(_stream(spark, tables_dir, "order_entries", files_per_batch), f["result"], f["checkpoint"])
+    return settings
+
+
+def run_stream_unsettled_lines(
+    spark: SparkSession, tables_dir: str, files_per_batch: int = FILES_PER_BATCH, expected_ids: int = 80_000_000
+) -> DataFrame:
+    """Bring the list of unsettled order lines up to date with all lines and settlements that have arrived."""
+    f = _folders(spark, "unsettled_lines", tables_dir)
+    lines, settlements = (_stream(spark, tables_dir, name, files_per_batch) for name in ("order_entries", "settlements"))
+    with _starting_with(spark, _large_state(spark, expected_ids)):
+        query = unsettled.settlement_stream(lines, settlements, f["partials"], f["checkpoint"])
     query.awaitTermination()
-    columns = [c for c, _, _ in TABLE_COLUMNS["order_entries"]]
-    return spark.read.parquet(f["result"]).select(*[F.col(c) for c in columns])
+    return unsettled.fold_changes(spark, f["partials"], f["result"])

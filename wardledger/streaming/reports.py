@@ -1,8 +1,7 @@
 """Streaming versions of the daily and monthly reports.
 
-Each function takes a streaming DataFrame of arriving rows (and, for the
-monthly usage, the static service catalogue), starts the query, and returns
-it. The results are written to ``target``; when every row has arrived they
+Each function takes a streaming DataFrame of arriving rows, starts the query, and
+returns it. The results are written to ``target``; when every row has arrived they
 equal the batch report over all rows.
 """
 
@@ -45,21 +44,10 @@ def daily_registrations_stream(patient: DataFrame, target: str, checkpoint: str,
     return complete_aggregate(aggregated, target, checkpoint, **kw)
 
 
-def monthly_service_usage_stream(
-    lines: DataFrame, services: DataFrame, target: str, checkpoint: str, **kw
-) -> StreamingQuery:
-    """Live lines per service name and month, joined to the static catalogue as they arrive."""
-    catalogue = services.select("service_id", F.col("name").alias("service_name"))
-    aggregated = (
-        lines.where(is_live())
-        .join(catalogue, "service_id")
-        .groupBy(
-            "service_name",
-            F.year("order_date").alias("year"),
-            F.month("order_date").alias("month_number"),
-        )
-        .agg(F.count(F.lit(1)).alias("services_used_per_month"))
-    )
+def monthly_service_usage_stream(lines: DataFrame, target: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Live lines per service id and month; names are added on reading, so no line meets the catalogue."""
+    month = [F.year("order_date").alias("year"), F.month("order_date").alias("month_number")]
+    aggregated = lines.where(is_live()).groupBy("service_id", *month).agg(F.count(F.lit(1)).alias("lines"))
     return complete_aggregate(aggregated, target, checkpoint, **kw)
 
 
@@ -119,10 +107,10 @@ def order_dedupe_stream(lines: DataFrame, target: str, checkpoint: str, **kw) ->
     return deduplicate(lines, "order_entry_id", target, checkpoint, **kw)
 
 
-def monthly_usage_result(written: DataFrame) -> DataFrame:
-    """The stored monthly usage with the month written as its English name."""
-    return written.orderBy(
-        F.desc_nulls_last("year"), F.desc_nulls_last("month_number"), "service_name"
-    ).select(
+def monthly_usage_result(written: DataFrame, services: DataFrame) -> DataFrame:
+    """The stored counts per service name, newest month first, with the month's English name."""
+    names = services.select("service_id", F.col("name").alias("service_name"))
+    named = written.join(names, "service_id").groupBy("service_name", "year", "month_number").agg(F.sum("lines").alias("services_used_per_month"))
+    return named.orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month_number"), "service_name").select(
         "service_name", "year", month_name("year", "month_number").alias("month"), "services_used_per_month"
     )
