@@ -44,6 +44,10 @@ def tables(spark, texts, items, tmp_path_factory) -> str:
     return folder
 
 
+def split(text: str | None) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
 def digest(text: str | bytes) -> str:
     return sha256(text.encode() if isinstance(text, str) else text).hexdigest()
 
@@ -80,6 +84,39 @@ def test_byte_dedup(spark, tables, texts):
     assert sum(removed > 0 for _, _, removed, _, _ in expected) > 40
 
 
+def test_substring_dedup(spark, tables, texts):
+    seen, expected = set(), set()
+    for key, text in sorted(texts.items()):
+        words = split(text)
+        covered = set()
+        for at in range(len(words) - 19):
+            window = tuple(words[at : at + 20])
+            covered |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        kept = " ".join(w for at, w in enumerate(words) if at not in covered)
+        expected.add((key, len(words), len(covered), digest(kept)))
+    assert {tuple(r) for r in queries.run_substring_dedup(spark, tables).collect()} == expected
+
+
+def test_contamination(spark, tables, texts, items):
+    cut = lambda text: re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    windows = {}
+    for item, text in items:
+        words = cut(text)
+        for at in range(max(1, len(words) - 9)) if words else ():
+            windows.setdefault(tuple(words[at : at + 10]), set()).add(item)
+    expected = set()
+    for key, text in texts.items():
+        words, hit, found = cut(text), set(), set()
+        for size in {len(w) for w in windows}:
+            for at in range(len(words) - size + 1):
+                if owners := windows.get(tuple(words[at : at + size])):
+                    hit |= set(range(at, at + size))
+                    found |= owners - {None}
+        expected.add((key, len(words), len(hit), len(found), digest(",".join(sorted(map(str, found)))), bool(hit)))
+    assert {tuple(r) for r in queries.run_contamination(spark, tables).collect()} == expected
+
+
 def test_ranked_search(spark, tables, texts, items):
     cut = lambda text: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", text or "")]
     documents = {key: Counter(cut(text)) for key, text in texts.items()}

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardledger.llm import byte_dedup, infilling, ranked_search
+from wardledger.llm import byte_dedup, decontamination, infilling, ranked_search, substring_dedup
 
 SCHEMA = "doc_id long, text string, units string, form int, score string, `rank` int"
 
@@ -31,6 +31,21 @@ def test_repeated_bytes(odd, long_text):
     assert byte_dedup.remove_repeated_bytes(odd.limit(0)).count() == 0
 
 
+def test_repeated_words(odd, long_text):
+    got = sorted((r.doc_id or 9, r.n_words, r.n_removed) for r in substring_dedup.remove_repeats(odd).collect())
+    # The second document begins with a word of its own, and each copy of the first row stays whole.
+    assert got == [(1, 90, 0), (1, 90, 0), (2, 90, 89), (3, 0, 0), (3, 1, 0), (9, 0, 0), (9, 90, 90)]
+    assert substring_dedup.remove_repeats(odd.limit(0)).count() == 0
+
+
+def test_benchmark_passages_go_with_or_without_an_id(spark, odd, long_text):
+    benchmark = spark.createDataFrame([("a", " ".join(long_text.split()[5:20]))], "item_id string, text string")
+    named = odd.withColumnsRenamed({"units": "n_hit", "form": "_id", "score": "toxicity", "rank": "key"})
+    kept = decontamination.decontaminate(named, benchmark)
+    assert kept.columns == named.columns
+    assert sorted(((r.doc_id or 9), r.text or "") for r in kept.collect()) == [(3, ""), (3, "short"), (9, "")]
+
+
 def test_cut_middles(odd, long_text):
     cut = infilling.cut_middles(odd, keep=["doc_id", "units", "form"]).withColumn("text", infilling.restored(F.col("output"), F.col("form")))
     rows = cut.collect()

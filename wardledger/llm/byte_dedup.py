@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.llm.tables import written
-from wardledger.llm.words import blocks, mixed, substring_hashes, text_bytes
+from wardledger.llm.words import blocks, mixed, stands_earlier, substring_hashes, text_bytes
 
 LENGTH = 100
 #: Rows are known by document and place; ``spread`` deals them out.
@@ -65,17 +65,6 @@ def sampled(texts: pa.Array, length: int) -> Iterator[tuple[np.ndarray, ...]]:
         yield ranks[sample].view(np.int64), reach.view(np.int64), text[first] + begin, first - offsets[text[first]], count
 
 
-def _repeats(keys: list[np.ndarray], order: list[np.ndarray]) -> np.ndarray:
-    """Whether a row with equal keys is before each row in ``order``."""
-    by = np.lexsort([*order[::-1], *keys[::-1]])
-    new = np.ones(len(by), bool)
-    new[1:] = np.any([k[by[1:]] != k[by[:-1]] for k in keys], axis=0)
-    first = by[new][np.cumsum(new) - 1]
-    repeats = np.empty(len(by), bool)
-    repeats[by] = np.any([o[by] != o[first] for o in order], axis=0)
-    return repeats
-
-
 def _rank_samples(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def ranked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +73,7 @@ def _rank_samples(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 continue
             rank, reach, text, start, count = found
             own, version = (batch.column(name).to_numpy()[text] for name in ("id", "version"))
-            repeats = _repeats([rank, reach], [own, version, start])
+            repeats = stands_earlier([rank, reach], [own, version, start])
             # Of a rank's unequal rows, two are enough to tell others that there are several.
             left = np.flatnonzero(~repeats)
             left = left[np.argsort(rank[left], kind="stable")]
@@ -119,7 +108,7 @@ def _rank_open(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 at, hashed = start + offsets[text], substring_hashes(raw)
                 rank = mixed(hashed(at, half) * np.uint64(3) + hashed(at + half, length - half)).view(np.int64)
                 own, version = (batch.column(name).to_numpy()[begin + text] for name in ("id", "version"))
-                repeats = _repeats([rank], [own, version, start])
+                repeats = stands_earlier([rank], [own, version, start])
                 spread = np.where(repeats, rank + start, rank)
                 yield _batch(spread=spread, rank=rank, id=own, version=version, start=start, state=np.where(repeats, REPEATED, UNKNOWN))
 

@@ -102,11 +102,12 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     With ``any_order``, documents also count that have all terms of a passage less than
     ``window`` words from its rarest one; ``near_items`` lists these items, exact ones included.
     Null texts have no words, null item ids are not listed; documents with the
-    same id count as one; either table may be empty.
+    same id, or without one, count as one; either table may be empty.
     """
     indexed = written(index_windows(benchmark_windows(benchmark, window), documents), "benchmark-windows")
     postings = written(post(documents, indexed, window), "postings")
-    matches = phrase_matches(postings, indexed, window)
+    # Copies that share an id match alike; each match counts once, before any document is looked at whole.
+    matches = phrase_matches(postings, indexed, window).distinct()
     # Words are counted where they extend what the matches before them cover.
     end = F.col("start") + F.col("length")
     before = Window.partitionBy("doc_id").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
@@ -121,8 +122,13 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, most_hit: float = 0.0) -> DataFrame:
-    """The documents of which no more than a share ``most_hit`` of words lies in benchmark passages."""
-    found = find_contamination(documents, benchmark).select(F.col("doc_id").alias("_id"), "n_hit")
+    """The documents of which no more than a share ``most_hit`` of words lies in benchmark passages.
+
+    What is found depends on the text alone: rows without an id, rows that share one and repeated
+    rows are each judged by their own text. Null texts stay. The documents may have columns of any name.
+    """
+    keyed = documents.select(F.struct("*").alias("document"), "text", F.xxhash64("text").alias("key"))
+    found = find_contamination(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark)
+    kept = keyed.join(found.select(F.col("doc_id").alias("key"), "n_hit"), "key", "left")
     share = F.col("n_hit") / F.size(terms(F.col("text")))
-    kept = documents.join(found, F.col("doc_id") == F.col("_id"), "left")
-    return kept.where(F.col("n_hit").isNull() | (share <= most_hit)).select(*(F.col(f"`{c}`") for c in documents.columns))
+    return kept.where(F.col("n_hit").isNull() | (share <= most_hit)).select("document.*")

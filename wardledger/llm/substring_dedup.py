@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardledger.llm.words import blocks, runs, text_bytes, text_of, word_hashes
+from wardledger.llm.words import blocks, runs, stands_earlier, text_bytes, text_of, word_hashes
 
 WINDOW = 20
 ANCHOR = 10
@@ -38,6 +38,20 @@ def anchored_windows(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray,
     return starts[inside], place[inside], grams
 
 
+def _placed(batch: pa.RecordBatch, words: np.ndarray, found: np.ndarray, start: int) -> tuple[np.ndarray, ...]:
+    """Id and version of the texts that hold the found words, and the words' places in them."""
+    row = text_of(words)[found]
+    known = (batch.column(name).to_numpy()[start + row] for name in ("id", "version"))
+    return *known, found - words[row]
+
+
+def _dealt(key: np.ndarray, known: np.ndarray, own: np.ndarray, version: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """Rows dealt out by their key, but for those of which the answer is ``known``."""
+    spread = np.where(known, key + own + place, key)
+    columns = [spread, key, known, own, version.astype(np.int32), place.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["spread", "key", "known", "id", "version", "place"])
+
+
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every anchor with its document and place."""
     for batch in batches:
@@ -46,12 +60,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, _, words = word_hashes(raw, offsets)
             _, place, grams = anchored_windows(hashes, words)
             place = np.unique(place)
-            row = text_of(words)[place]
-            ids = batch.column("doc_id").slice(start, end - start).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams[place].view(np.int64)), ids, pa.array((place - words[row]).astype(np.int32))],
-                ["anchor", "doc_id", "place"],
-            )
+            anchor = grams[place].view(np.int64)
+            # Two rows of an anchor are enough to tell others that it is repeated.
+            by = np.argsort(anchor, kind="stable")
+            known = np.zeros(len(by), bool)
+            known[by[2:]] = anchor[by[2:]] == anchor[by[:-2]]
+            yield _dealt(anchor, known, *_placed(batch, words, place, start))
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,38 +81,36 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = np.repeat(np.arange(end - start), lists.value_lengths().to_numpy(zero_copy_only=False))
             repeated[lists.flatten().to_numpy() + words[owner]] = True
             windows = windows[repeated[place]]
-            row = text_of(words)[windows]
-            ids = batch.column("doc_id").slice(start, end - start).take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs(hashes, WINDOW)[windows].view(np.int64)), ids, pa.array((windows - words[row]).astype(np.int32))],
-                ["window", "doc_id", "start"],
-            )
+            key, placed = runs(hashes, WINDOW)[windows].view(np.int64), _placed(batch, words, windows, start)
+            yield _dealt(key, stands_earlier([key], list(placed)), *placed)
 
 
-def find_repeats(documents: DataFrame) -> DataFrame:
-    """Each document that repeats earlier text, with the ``starts`` of its repeated windows.
+_DEALT = "spread long, key long, known boolean, id long, version int, place int"
 
-    Earlier means a smaller doc_id, or the same document and an earlier start.
-    ``documents`` has doc_id and text; rows without an id are left out.
-    """
-    texts = documents.select("doc_id", "text")
-    in_order = lambda key, place: Window.partitionBy(key).orderBy("doc_id", place)
-    anchors = texts.where("doc_id IS NOT NULL").mapInArrow(_anchors, "anchor long, doc_id long, place int")
-    near = in_order("anchor", "place")
+
+def _identified(documents: DataFrame) -> DataFrame:
+    """Documents with an ``id``, the largest number where there is none, and a ``version`` that tells texts with one id apart."""
+    known = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max).cast("long"))
+    return documents.select("doc_id", "text", known.alias("id"), F.hash("text").alias("version"))
+
+
+def _find_repeats(texts: DataFrame) -> DataFrame:
+    """Each identified text that repeats an earlier one, with the ``starts`` of its repeated windows."""
+    same = Window.partitionBy("spread", "known", "key")
+    anchors = texts.mapInArrow(_anchors, _DEALT)
     repeated = (
-        anchors.withColumn("before", F.lag("place").over(near))
-        .withColumn("after", F.lead("place").over(near))
-        .where("before IS NOT NULL OR after IS NOT NULL")
-        .groupBy("doc_id")
+        anchors.withColumn("times", F.count("*").over(same))
+        .where("known OR times > 1")
+        .groupBy("id", "version")
         .agg(F.collect_list("place").alias("places"))
     )
     # A left join deals the texts as remove_repeats() does, and Spark moves them once for both.
-    windows = texts.join(repeated, "doc_id", "left").mapInArrow(_windows, "window long, doc_id long, start int")
+    windows = texts.join(repeated, ["id", "version"], "left").mapInArrow(_windows, _DEALT)
     return (
-        windows.withColumn("before", F.lag("start").over(in_order("window", "start")))
-        .where("before IS NOT NULL")
-        .groupBy("doc_id")
-        .agg(F.collect_list("start").alias("starts"))
+        windows.withColumn("nth", F.rank().over(same.orderBy("id", "version", "place")))
+        .where("known OR nth > 1")
+        .groupBy("id", "version")
+        .agg(F.collect_list("place").alias("starts"))
     )
 
 
@@ -116,10 +128,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     A word is removed if it lies in a repeated passage of 20 words or more; its
     first occurrence in the corpus stays. Kept words are joined by one blank.
-    Null texts have no words; a row without an id stays whole; an empty table
-    gives an empty result.
+    Earlier means a smaller doc_id, or the same document and an earlier start. Rows
+    without an id come last, and texts with one id in an order of their own. Rows equal in
+    id and text count as one document and all get its result, so none erases the other.
+    Null texts have no words; an empty table gives an empty result.
     """
-    texts = documents.select("doc_id", "text")
+    texts = _identified(documents)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,7 +157,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_text", "passages"],
             )
 
-    return texts.join(find_repeats(documents), "doc_id", "left").mapInArrow(
+    return texts.join(_find_repeats(texts), ["id", "version"], "left").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept_text string, passages array<struct<start: int, end: int>>"
     )
 

@@ -104,3 +104,14 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 def text_of(words: np.ndarray) -> np.ndarray:
     """The number of each word's text, from where the texts' words begin."""
     return np.repeat(np.arange(len(words) - 1), np.diff(words))
+
+
+def stands_earlier(keys: list[np.ndarray], order: list[np.ndarray]) -> np.ndarray:
+    """Whether a row with equal keys is before each row in ``order``."""
+    by = np.lexsort([*order[::-1], *keys[::-1]])
+    new = np.ones(len(by), bool)
+    new[1:] = np.any([k[by[1:]] != k[by[:-1]] for k in keys], axis=0)
+    first = by[new][np.cumsum(new) - 1]
+    repeats = np.empty(len(by), bool)
+    repeats[by] = np.any([o[by] != o[first] for o in order], axis=0)
+    return repeats
