@@ -31,7 +31,8 @@ def apply_dumps(spark: SparkSession, statements: DataFrame, root: str, step: Ste
     if [v.label for v in applied] != labels[: len(applied)]:
         applied = []
     for (at, name), label in list(zip(dumps, labels, strict=True))[len(applied) :]:
-        one = statements.where(F.col("dump_file") == name)
+        # A dump is often a single file; its statements are spread before they are parsed.
+        one = statements.where(F.col("dump_file") == name).repartition(spark.sparkContext.defaultParallelism)
         taken = F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
         applied = [*applied, publish(spark, root, partial(step, one, taken, applied), label, onto=applied)]
     return applied
