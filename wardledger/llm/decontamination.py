@@ -18,19 +18,20 @@ from wardledger.operators.joins import checked_broadcast
 
 WINDOW = 10
 #: Words are runs of ASCII letters, digits and all characters beyond ASCII.
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+BETWEEN = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _split(text: Column) -> Column:
-    return F.filter(F.split(F.coalesce(text, F.lit("")), BETWEEN), lambda w: w != "")
+def words(text: Column) -> Column:
+    """A text's words with A-Z in lower case; a null text has none."""
+    # Letters beyond ASCII stay as they are, which rules out lower().
+    spaced = F.translate(F.coalesce(text, F.lit("")), BETWEEN + UPPER, " " * len(BETWEEN) + LOWER)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def terms(text: Column) -> Column:
-    """Hashes of a text's words, A-Z in lower case; a null text has none."""
-    # Spark's lower() also changes letters beyond ASCII, so words with such letters go another way.
-    lowered = lambda w: F.when(F.length(w) == F.octet_length(w), F.lower(w)).otherwise(F.translate(w, UPPER, LOWER))
-    return F.transform(_split(text), lambda w: F.xxhash64(lowered(w)))
+    """Hashes of a text's words."""
+    return F.transform(words(text), lambda w: F.xxhash64(w))
 
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -50,7 +51,7 @@ def benchmark_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
 def index_windows(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``term`` and ``offset``: each window's rarest term in the corpus and its place."""
     vocabulary = windows.select(F.explode("terms").alias("term")).distinct()
-    found = documents.select(F.explode(terms(F.col("text"))).alias("term"))
+    found = documents.select(F.explode_outer(terms(F.col("text"))).alias("term"))
     counts = found.join(checked_broadcast(vocabulary), "term").groupBy("term").count()
     placed = windows.withColumn("window", F.xxhash64("terms")).select("*", F.posexplode("terms").alias("offset", "term"))
     counted = placed.join(counts, "term", "left").withColumn("count", F.coalesce("count", F.lit(0)))
@@ -62,19 +63,17 @@ def index_windows(windows: DataFrame, documents: DataFrame) -> DataFrame:
 def post(documents: DataFrame, wanted: DataFrame, window: int = WINDOW) -> DataFrame:
     """Postings (term, doc_id, position, around) of the wanted terms, positions from 0.
 
-    ``around`` holds the terms up to ``window - 1`` places before and after.
+    ``around`` holds the terms up to ``window - 1`` places before and after, with 0 for places before the text.
     """
-    edge = F.array_repeat(F.lit(0).cast("long"), window - 1)
-    padded = documents.select("doc_id", terms(F.col("text")).alias("own")).where(F.size("own") > 0)
-    padded = padded.select("doc_id", F.size("own").alias("count"), F.concat(edge, "own", edge).alias("padded"))
-    posting = lambda i: F.struct(
-        F.get(F.col("padded"), i + (window - 1)).alias("term"),
-        i.alias("position"),
-        F.slice(F.col("padded"), i + 1, 2 * window - 1).alias("around"),
+    before = F.least(F.col("position"), F.lit(window - 1))
+    around = F.concat(
+        F.array_repeat(F.lit(0).cast("long"), F.lit(window - 1) - before), F.slice("own", F.col("position") - before + 1, before + window)
     )
-    every = F.transform(F.sequence(F.lit(0), F.col("count") - 1), posting)
-    postings = padded.select("doc_id", F.explode(every).alias("p")).select("doc_id", "p.*")
-    return postings.join(checked_broadcast(wanted.select("term").distinct()), "term")
+    # Every term passes the look-up, but only the wanted ones are given their neighbours. The outer
+    # form keeps Spark from cutting each text once more, only to see whether it has words.
+    own = documents.select("doc_id", terms(F.col("text")).alias("own"))
+    every = own.select("doc_id", "own", F.posexplode_outer("own").alias("position", "term"))
+    return every.join(checked_broadcast(wanted.select("term").distinct()), "term").select("term", "doc_id", "position", around.alias("around"))
 
 
 def phrase_matches(postings: DataFrame, indexed: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -130,5 +129,5 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, most_hit: float =
     keyed = documents.select(F.struct("*").alias("document"), "text", F.xxhash64("text").alias("key"))
     found = find_contamination(keyed.select(F.col("key").alias("doc_id"), "text"), benchmark)
     kept = keyed.join(found.select(F.col("doc_id").alias("key"), "n_hit"), "key", "left")
-    share = F.col("n_hit") / F.size(terms(F.col("text")))
+    share = F.col("n_hit") / F.size(words(F.col("text")))
     return kept.where(F.col("n_hit").isNull() | (share <= most_hit)).select("document.*")

@@ -47,7 +47,7 @@ def run_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = documents_in(spark, tables_dir).select("doc_id", "text")
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.find_contamination(documents, benchmark)
-    counted = documents.select("doc_id", F.size(decontamination.terms(F.col("text"))).cast("long").alias("n_words"))
+    counted = documents.select("doc_id", F.size(decontamination.words(F.col("text"))).cast("long").alias("n_words"))
     items = F.coalesce(F.transform("items", lambda i: i.cast("string")), F.expr("CAST(array() AS array<string>)"))
     return counted.join(found, "doc_id", "left").select(
         "doc_id",
