@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardledger.llm.tables import written
 from wardledger.llm.words import blocks, runs, stands_earlier, text_bytes, text_of, word_hashes
 
 WINDOW = 20
@@ -46,10 +47,9 @@ def _placed(batch: pa.RecordBatch, words: np.ndarray, found: np.ndarray, start:
 
 
 def _dealt(key: np.ndarray, known: np.ndarray, own: np.ndarray, version: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
-    """Rows dealt out by their key, but for those of which the answer is ``known``."""
-    spread = np.where(known, key + own + place, key)
-    columns = [spread, key, known, own, version.astype(np.int32), place.astype(np.int32)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["spread", "key", "known", "id", "version", "place"])
+    """Rows with their key; those of which the answer is ``known`` already get another, to be dealt out evenly."""
+    columns = [np.where(known, key + own + place, key), known, own, version.astype(np.int32), place.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "known", "id", "version", "place"])
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +85,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _dealt(key, stands_earlier([key], list(placed)), *placed)
 
 
-_DEALT = "spread long, key long, known boolean, id long, version int, place int"
+_DEALT = "key long, known boolean, id long, version int, place int"
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -96,13 +96,14 @@ def _identified(documents: DataFrame) -> DataFrame:
 
 def _find_repeats(texts: DataFrame) -> DataFrame:
     """Each identified text that repeats an earlier one, with the ``starts`` of its repeated windows."""
-    same = Window.partitionBy("spread", "known", "key")
+    same = Window.partitionBy("key", "known")
     anchors = texts.mapInArrow(_anchors, _DEALT)
-    repeated = (
+    repeated = written(
         anchors.withColumn("times", F.count("*").over(same))
         .where("known OR times > 1")
         .groupBy("id", "version")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list("place").alias("places")),
+        "repeated-anchors",
     )
     # A left join deals the texts as remove_repeats() does, and Spark moves them once for both.
     windows = texts.join(repeated, ["id", "version"], "left").mapInArrow(_windows, _DEALT)
