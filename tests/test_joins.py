@@ -6,9 +6,12 @@ import io
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
+from wardledger.operators import services
 from wardledger.operators.joins import checked_broadcast, looked_up, salted_join
+from wardledger.sources.tables import read_table
 
 
 @contextmanager
@@ -69,3 +72,11 @@ def test_lookup_keeps_every_fact_whatever_the_number_of_keys(spark):
     for most in (2, 1):
         got = looked_up(facts, keys, "k", "row_id", max_rows=most).select("row_id", "name").collect()
         assert sorted(tuple(r) for r in got) == expected
+
+
+@pytest.mark.parametrize("dataset", ("sf0.001", "odd"))
+def test_long_price_lists_are_joined_month_by_month(spark, data_root, dataset):
+    read = lambda name: read_table(spark, f"{data_root}/{dataset}", name)
+    tables = [read(name) for name in ("order_entries", "services", "price_changes")]
+    rows = [services.revenue_at_order_time_prices(*tables, most_broadcast=n).collect() for n in (0, 200_000)]
+    assert rows[0] == rows[1] and len(rows[0]) > 50

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import is_live
@@ -172,3 +172,36 @@ def reprinted_receipt_numbers(receipts: DataFrame) -> DataFrame:
         .where(F.col("receipts") > 1)
         .orderBy("receipt_number")
     )
+
+
+def misspelled_service_names(services: DataFrame, max_distance: int = 2) -> DataFrame:
+    """Pairs of different service names that a few typing errors turn into one another.
+
+    Names are compared in lower case with white space made even. A pair may differ by
+    ``max_distance`` single-character edits and by a fifth of the longer name's length.
+
+    Only names that share a rare pair of neighbouring letters are compared. An edit changes at most
+    two such pairs, so of any name's ``2 * d + 1`` rarest, in one order for all names, a name within
+    ``d`` edits has at least one among its own: no match is missed, and common letters bring nobody together.
+    """
+    compared = F.trim(F.regexp_replace(F.lower("name"), r"(?U)\s+", " "))
+    names = services.groupBy(compared.alias("name")).agg(F.count(F.lit(1)).alias("services")).withColumn("length", F.length("name"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("length") - 1))
+    letters = names.select("name", "services", "length", F.explode(F.transform(starts, lambda k: F.substring(F.col("name"), k, F.lit(2)))).alias("pair"))
+    # The second "an" of "banana" is another pair than the first.
+    numbered = letters.withColumn("nth", F.row_number().over(Window.partitionBy("name", "pair").orderBy("length")))
+    rarity = numbered.groupBy("pair", "nth").agg(F.count(F.lit(1)).alias("names"))
+    rarest = F.row_number().over(Window.partitionBy("name").orderBy("names", "pair", "nth"))
+    # The longer name of a pair is at most max_distance longer.
+    edits = F.least(F.lit(max_distance), F.floor((F.col("length") + max_distance) / 5))
+    telling = numbered.join(rarity, ["pair", "nth"]).withColumn("rank", rarest).where(F.col("rank") <= 2 * edits + 1)
+    side = lambda end: telling.select("pair", "nth", *(F.col(c).alias(f"{c}_{end}") for c in ("name", "services", "length")))
+    longer = F.greatest("length_a", "length_b")
+    pairs = side("a").join(side("b"), ["pair", "nth"]).where((F.col("name_a") < F.col("name_b")) & (F.abs(F.col("length_a") - F.col("length_b")) <= max_distance))
+    return (
+        pairs.drop("pair", "nth")
+        .distinct()
+        .withColumn("distance", F.levenshtein("name_a", "name_b"))
+        .where((F.col("distance") <= max_distance) & (5 * F.col("distance") <= longer))
+        .select("name_a", "name_b", "distance", "services_a", "services_b")
+    )

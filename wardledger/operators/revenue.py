@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import DEFAULT_AS_OF, in_calendar_window, is_live
@@ -165,3 +165,30 @@ def outstanding_balance_by_patient(order_entries: DataFrame) -> DataFrame:
         (F.col("billed") - F.col("paid")).cast("decimal(29,2)").alias("balance"),
         "lines_owing",
     )
+
+
+def _median(values: Column) -> Column:
+    """The median of an array, the mean of the middle two for an even number; NULL if it is empty."""
+    ordered, half = F.array_sort(values), (F.size(values) / 2).cast("int")
+    return F.when(F.size(values) % 2 == 1, F.get(ordered, half)).otherwise((F.get(ordered, half - 1) + F.get(ordered, half)) / 2)
+
+
+def unusual_cashier_days(receipts: DataFrame, threshold: float = 3.5, days: int = 30) -> DataFrame:
+    """Each cashier's takings per payment date against their own in the ``days`` calendar days before.
+
+    The measure is robust: distance from the median, in median absolute deviations, scaled by 0.6745
+    to read like standard deviations. Cashiers are compared as stored; receipts without a time are left out.
+    """
+    per_day = (
+        receipts.where(F.col("payment_stamp").isNotNull())
+        .groupBy("cashier", F.to_date("payment_stamp").alias("payment_date"))
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("total_received"))
+    )
+    before = Window.partitionBy("cashier").orderBy(F.unix_date("payment_date")).rangeBetween(-days, -1)
+    total = F.col("total_received").cast("double")
+    compared = per_day.withColumn("earlier", F.collect_list(total).over(before)).withColumn("usual_amount", _median(F.col("earlier")))
+    compared = compared.withColumn("spread", _median(F.transform("earlier", lambda t: F.abs(t - F.col("usual_amount")))))
+    score = F.when(F.col("spread") > 0, 0.6745 * (total - F.col("usual_amount")) / F.col("spread"))
+    return compared.select(
+        "cashier", "payment_date", "total_received", "usual_amount", "spread", score.alias("score"), F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("unusual")
+    )

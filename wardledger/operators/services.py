@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardledger.functions.ages import REVENUE_BANDS, BandScheme, age_years
 from wardledger.functions.display import month_name
 from wardledger.functions.periods import DEFAULT_AS_OF, is_live
-from wardledger.operators.joins import checked_broadcast
+from wardledger.operators.joins import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 PAID = "decimal(28,2)"
 WIDE = "decimal(38,2)"
@@ -242,31 +242,46 @@ def price_periods(price_changes: DataFrame, price_type: str = "General") -> Data
     return dated.withColumn("valid_until", following)
 
 
+def _at_order_time(lines: DataFrame, periods: DataFrame, most_broadcast: int) -> DataFrame:
+    """Lines with the ``price`` in force when they were ordered, NULL if there was none.
+
+    A short price list is broadcast, and lines find their price where they were read. Beyond
+    that, lines are first added up per service and order time, and prices are repeated for every
+    month they hold in: a line meets the prices of its own month only, and a service that is
+    billed all the time is spread over the months.
+    """
+    in_force = (F.col("order_date") >= F.col("valid_from")) & (F.col("valid_until").isNull() | (F.col("order_date") < F.col("valid_until")))
+    periods = periods.withColumnRenamed("service_id", "priced_id")
+    same = F.col("service_id") == F.col("priced_id")
+    if periods.limit(most_broadcast + 1).count() <= most_broadcast:
+        return lines.join(F.broadcast(periods), same & in_force, "left")
+    summed = lines.groupBy("service_id", "order_date").agg(*(F.sum(c).alias(c) for c in ("lines", "quantity", "amount_paid")))
+    last = F.lit(lines.agg(F.max("order_date")).first()[0]).cast("timestamp_ntz")
+    held = F.sequence(F.trunc("valid_from", "month"), F.trunc(F.least("valid_until", last), "month"), F.expr("INTERVAL 1 MONTH"))
+    monthly = periods.where(F.col("valid_from") <= last).withColumn("priced_month", F.explode(held))
+    return summed.join(monthly, same & (F.trunc("order_date", "month") == F.col("priced_month")) & in_force, "left")
+
+
 def revenue_at_order_time_prices(
-    order_entries: DataFrame, services: DataFrame, price_changes: DataFrame, price_type: str = "General"
+    order_entries: DataFrame,
+    services: DataFrame,
+    price_changes: DataFrame,
+    price_type: str = "General",
+    most_broadcast: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Per service and month of ordering: expected at the prices in force when ordered, paid and overdue.
 
-    Lines ordered when no price was in force count as unpriced and add to no
-    amount. The price list is broadcast after a size check, so lines find their
-    price where they were read and are summed before any shuffle.
+    Lines ordered when no price was in force count as unpriced and add to no amount.
+    Price lists of up to ``most_broadcast`` periods are broadcast.
     """
-    periods = checked_broadcast(
-        price_periods(price_changes, price_type).withColumnRenamed("service_id", "priced_id"), bounded_by=price_changes
-    )
-    in_force = (
-        (F.col("service_id") == F.col("priced_id"))
-        & (F.col("order_date") >= F.col("valid_from"))
-        & (F.col("valid_until").isNull() | (F.col("order_date") < F.col("valid_until")))
-    )
+    lines = order_entries.where(is_live()).select("service_id", "order_date", "quantity", "amount_paid", F.lit(1).cast("bigint").alias("lines"))
     priced = F.col("price").isNotNull()
     totals = (
-        order_entries.where(is_live())
-        .join(periods, in_force, "left")
+        _at_order_time(lines, price_periods(price_changes, price_type), most_broadcast)
         .groupBy("service_id", F.year("order_date").alias("year"), F.month("order_date").alias("month_number"))
         .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count_if(~priced).alias("unpriced_lines"),
+            F.sum("lines").alias("lines"),
+            F.coalesce(F.sum(F.when(~priced, F.col("lines"))), F.lit(0)).alias("unpriced_lines"),
             F.sum(F.col("quantity") * F.col("price")).cast(WIDE).alias("expected_amount"),
             F.sum(F.when(priced, F.col("amount_paid"))).cast(PAID).alias("total_amount_paid"),
         )
@@ -417,3 +432,29 @@ def revenue_by_age_service_from_people(
     """``revenue_by_age_service`` from the lines and ``patients.registered_people``."""
     bands = people.select("patient_id", scheme.column(age_years("birthdate", as_of)).alias("age_group"))
     return _revenue_by_age(_paid_by_patient_service(order_entries), services, bands)
+
+
+def revenue_cube(
+    order_entries: DataFrame, services: DataFrame, patient: DataFrame, person: DataFrame, as_of=DEFAULT_AS_OF, scheme: BandScheme = REVENUE_BANDS
+) -> DataFrame:
+    """Lines, patients and amount paid by every selection of department, age band and month, down to the grand total.
+
+    A dimension that a row leaves out is NULL and flagged (``all_departments``, ``all_ages``,
+    ``all_months``), as department and month can be NULL themselves. Lines are first added up per
+    patient, service and month, so subtotals expand these sums and never the lines.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    per_patient = (
+        order_entries.where(is_live())
+        .groupBy("patient_id", "service_id", month)
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount_paid").alias("paid"))
+    )
+    departments = checked_broadcast(services.select("service_id", "department"))
+    known = per_patient.join(departments, "service_id").join(registered_bands(patient, person, as_of, scheme), "patient_id")
+    flags = {"department": "all_departments", "age_group": "all_ages", "month": "all_months"}
+    return known.cube(*flags).agg(
+        *((F.grouping(c) == 1).alias(flag) for c, flag in flags.items()),
+        F.sum("lines").alias("lines"),
+        F.count_distinct("patient_id").alias("patients"),
+        F.sum("paid").cast(PAID).alias("total_amount_paid"),
+    )

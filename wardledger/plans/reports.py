@@ -316,3 +316,24 @@ def run_days_until_paid(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
         _t(spark, tables_dir, "receipts", "receipt_id", "payment_stamp"),
         as_of,
     )
+
+
+# --- cubes and outliers --------------------------------------------------------------------
+
+
+def run_revenue_cube(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return services.revenue_cube(
+        _lines(spark, tables_dir),
+        _t(spark, tables_dir, "services", "service_id", "department"),
+        _t(spark, tables_dir, "patient"),
+        _t(spark, tables_dir, "person"),
+        as_of,
+    )
+
+
+def run_unusual_cashier_days(spark: SparkSession, tables_dir: str, threshold: float = 3.5) -> DataFrame:
+    return revenue.unusual_cashier_days(_t(spark, tables_dir, "receipts", "cashier", "payment_stamp", "amount"), threshold)
+
+
+def run_misspelled_service_names(spark: SparkSession, tables_dir: str, max_distance: int = 2) -> DataFrame:
+    return quality.misspelled_service_names(_t(spark, tables_dir, "services"), max_distance)
