@@ -6,29 +6,36 @@ if the words after it are distributed unlike those after its shorter suffix. Eac
 word of a text is scored by the longest kept context before it, mixed with what the
 shorter ones say, down to word frequencies.
 
-Texts are first encoded in blocks: a block's words are numbered in a vocabulary of
-its own. The tree is a written table with a row for each block that a run of words
-occurs in. The blocks send their distinct runs, not their texts, to be counted, and
-get back the counts of their own, so no table of all contexts is ever in one place.
+Texts are first encoded in blocks, stored in buckets. For runs of one word, then two,
+and so on, each block asks for the counts of its distinct runs. The runs are dealt
+over many parts by a hash; a part adds up what the blocks have seen and answers in the
+order it was asked. Frequent runs also get a number, small for the most frequent ones.
+A longer run is then a pair of numbers, its context's and its last word's, and a
+sorted list of these packs into a few bytes a run. Runs whose context or ending is
+rare are never asked for, as they can't be frequent. Answers are stored in the same
+buckets as the blocks, so the texts themselves are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardledger.llm.tables import written
-from wardledger.llm.words import blocks, runs, text_bytes, word_hashes
+from wardledger.llm.tables import bucketed
+from wardledger.llm.words import blocks, mixed, text_bytes, word_hashes
 
 #: The token after the last word of a text.
 END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
 BLOCK_TOKENS = 1_000_000
+#: Tokens of the corpus for each part that runs are dealt to.
+PART_TOKENS = 1_000_000
 #: A context, and a word after it, must occur this many times in the learned texts.
 LEAST_COUNT = 5
 #: A context is kept if some word is this many times likelier or less likely than after its suffix.
@@ -36,7 +43,9 @@ DIVERGENCE = 1.05
 #: Words in the longest contexts.
 DEPTH = 3
 
-ENCODED = "block long, ids array<long>, learn array<boolean>, lengths array<int>, codes binary, words array<long>, counts array<int>"
+ENCODED = "block long, size long, ids array<long>, learn array<boolean>, lengths array<int>, codes binary, words array<long>"
+ASKED = "length int, part int, block long, size int, keys binary, seen array<binary>"
+ANSWERED = "length int, part int, block long, size int, found array<binary>, tokens long, kinds long, numbers long"
 
 
 def encode(documents: DataFrame) -> DataFrame:
@@ -48,18 +57,17 @@ def encode(documents: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
-            length, learned = np.concatenate(lengths), np.concatenate(learn)
-            counts = np.bincount(codes[np.repeat(learned, length)], minlength=len(words))
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = [
                 pa.array([number]),
-                pa.array([np.concatenate(ids)], pa.list_(pa.int64())),
-                pa.array([learned], pa.list_(pa.bool_())),
-                pa.array([length], pa.list_(pa.int32())),
+                pa.array([len(codes)]),
+                one(pa.concat_arrays(ids)),
+                one(pa.concat_arrays(learn)),
+                one(pa.array(np.concatenate(lengths), pa.int32())),
                 pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)]),
-                pa.array([words], pa.list_(pa.int64())),
-                pa.array([counts], pa.list_(pa.int32())),
+                one(pa.array(words)),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["block", "ids", "learn", "lengths", "codes", "words", "counts"])
+            return pa.RecordBatch.from_arrays(columns, ["block", "size", "ids", "learn", "lengths", "codes", "words"])
 
         for batch in batches:
             for start, end in blocks(batch.column("text")):
@@ -71,22 +79,29 @@ def encode(documents: DataFrame) -> DataFrame:
                     tokens, lengths, ids, learn, size = [], [], [], [], 0
                 tokens.append(np.insert(hashes.view(np.int64), first[1:], END))
                 lengths.append(np.diff(first) + 1)
-                ids.append(batch.column("doc_id").slice(start, end - start).to_numpy(zero_copy_only=False))
-                learn.append(batch.column("learn").slice(start, end - start).to_numpy(zero_copy_only=False))
+                ids.append(batch.column("doc_id").slice(start, end - start))
+                learn.append(batch.column("learn").slice(start, end - start))
                 size += len(hashes)
         if tokens:
             yield block()
 
-    known = documents.select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    return written(known.mapInArrow(encoded, ENCODED), "encoded-texts")
+    known = documents.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    return bucketed(known.mapInArrow(encoded, ENCODED), "encoded_texts", "block")
 
 
-def find(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where the values stand in an ordered array; -1 if they don't."""
-    if not len(ordered):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
-    return np.where(ordered[at] == values, at, -1)
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0 on, packed: all lowest bytes first, then all second ones, as far as any is needed."""
+    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that were packed."""
+    planes = np.zeros((size, 8), np.uint8)
+    width = packed[0]
+    planes[:, :width] = np.frombuffer(pa.decompress(packed[1:], size * width, "zstd", asbytes=True), np.uint8).reshape(width, size).T
+    return planes.view("<u8").ravel()
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -95,112 +110,177 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
 
 
-def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's words, the number of each token's word, the texts' lengths, each token's place in its text."""
-    lengths = row["lengths"].values.to_numpy().astype(np.int64)
-    size = int(lengths.sum())
-    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), size * 4, "zstd", asbytes=True), "<u4")
-    return row["words"].values.to_numpy(), codes, lengths, np.arange(size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
-def _known(row: dict) -> dict[str, np.ndarray]:
-    """The columns of what is known about a block's runs, in order of ``run``."""
-    names = [f.name for f in row["known"].type.value_type]
-    if not row["known"].is_valid:
-        return {name: np.zeros(0, np.int64) for name in names}
-    columns = {name: row["known"].values.field(k).to_numpy(zero_copy_only=False) for k, name in enumerate(names)}
-    order = np.argsort(columns["run"])
-    return {name: column[order] for name, column in columns.items()}
-
+def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, ordered by part and size; where each part begins; and each key's place among the distinct ones."""
+    distinct, at = np.unique(keys, return_inverse=True)
+    part = (mixed(distinct) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return distinct[order], np.searchsorted(part[order], np.arange(parts + 1)), place[at]
 
-def _ending(tokens: np.ndarray, length: int, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the runs of ``length`` tokens that end at ``ends``."""
-    return runs(tokens.view(np.uint64), length).view(np.int64)[ends - length + 1]
 
+def _questions(block: int, length: int, keys: np.ndarray, begins: np.ndarray, seen: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each part that has keys of the block, with what the block has seen of each key."""
+    ranges = [(part, a, b) for part, (a, b) in enumerate(zip(begins[:-1], begins[1:])) if b > a]
+    columns = [
+        pa.array([length] * len(ranges), pa.int32()),
+        pa.array([part for part, _, _ in ranges], pa.int32()),
+        pa.array([block] * len(ranges), pa.int64()),
+        pa.array([b - a for _, a, b in ranges], pa.int32()),
+        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in ranges], pa.binary()),
+        pa.array([[pack(column[a:b]) for column in seen] for _, a, b in ranges], pa.list_(pa.binary())),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["length", "part", "block", "size", "keys", "seen"])
 
-def _with_known(encoded: DataFrame, known: DataFrame) -> DataFrame:
-    """Join to each block the rows of ``known`` (block, run, ...) that are its own."""
-    columns = [c for c in known.columns if c != "block"]
-    return encoded.join(known.groupBy("block").agg(F.collect_list(F.struct(*columns)).alias("known")), "block", "left")
 
+def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], list[np.ndarray]], name: str) -> DataFrame:
+    """Add up what all blocks have seen of each key, and give each block its answers: (block, ``name``, ...).
 
-def _frequent_runs(encoded: DataFrame, shortest: int, longest: int, name: str) -> DataFrame:
-    """The admitted runs of each block: block, run, its ``count`` in all learned texts, and ``first``.
-
-    ``first`` marks one of the blocks that have the run. If the blocks have
-    ``known`` pairs, only runs made up of these are counted.
+    ``answer`` takes the sums for a part's distinct keys and the part's number. The
+    last answer is doubled, and odd for one of the blocks that asked for the key.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answered(asked: pa.Table) -> pa.Table:
+        asked = asked.sort_by("block").combine_chunks()
+        sizes, seen = asked["size"].to_pylist(), asked["seen"].to_pylist()
+        keys = np.concatenate([np.cumsum(unpack(k, n), dtype=np.uint64) for k, n in zip(asked["keys"].to_pylist(), sizes)])
+        distinct, at = np.unique(keys, return_inverse=True)
+        sums = []
+        for column in range(len(seen[0])):
+            values = np.concatenate([unpack(packed[column], n) for packed, n in zip(seen, sizes)])
+            sums.append(np.bincount(at, weights=values, minlength=len(distinct)).astype(np.int64))
+        found = answer(sums, asked["part"][0].as_py())
+        first = np.empty(len(distinct), np.int64)
+        first[at[::-1]] = np.arange(len(at))[::-1]
+        columns = [values[at] for values in found]
+        columns[-1] = columns[-1] * 2
+        columns[-1][first] += 1
+        ends = np.cumsum(sizes)
+        packed = [[pack(column[end - n : end]) for column in columns] for end, n in zip(ends, sizes)]
+        once = lambda value: pa.array([int(value)] + [0] * (len(sizes) - 1), pa.int64())
+        totals = [once(sums[0].sum()), once((sums[0] > 0).sum()), once(found[0].max())]
+        kept = [asked[name] for name in ("length", "part", "block", "size")]
+        return pa.table([*kept, pa.array(packed, pa.list_(pa.binary())), *totals], names=[c.split()[0] for c in ANSWERED.split(", ")])
+
+    answers = questions.groupBy("length", "part").applyInArrow(answered, ANSWERED)
+    lists = F.collect_list(F.struct("length", "part", "size", "found")).alias(name)
+    return bucketed(answers.groupBy("block").agg(lists, F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"), F.max("numbers").alias("numbers")), name, "block")
+
+
+def _found(answers: pa.ListScalar, length: int) -> list[np.ndarray]:
+    """The answers to a block's questions about runs of one length, in the order of its keys."""
+    rows = sorted((a for a in answers.as_py() or [] if a["length"] == length), key=lambda a: a["part"])
+    columns = zip(*([unpack(packed, a["size"]).view(np.int64) for packed in a["found"]] for a in rows))
+    return [np.concatenate(column) for column in columns] or [np.zeros(0, np.int64)] * 2
+
+
+class Runs(NamedTuple):
+    """The runs of one length in a block: distinct ones in the order asked, and which of them ends at each token, or -1."""
+
+    at: np.ndarray
+    keys: np.ndarray
+    begins: np.ndarray
+    number: np.ndarray | None = None
+    count: np.ndarray | None = None
+    first: np.ndarray | None = None
+
+    def of_tokens(self, values: np.ndarray) -> np.ndarray:
+        """The value of the run that ends at each token, 0 without one."""
+        return np.append(values, 0)[self.at]
+
+
+def _places(row: dict) -> np.ndarray:
+    """Each token's place in its text."""
+    lengths = row["lengths"].values.to_numpy().astype(np.int64)
+    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
+    """A block's runs of 1, 2, ... tokens, up to the first length that has no answers yet."""
+    place = _places(row)
+    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), len(place) * 4, "zstd", asbytes=True), "<u4")
+    keys, begins, at = _dealt(row["words"].values.to_numpy().view(np.uint64), parts)
+    runs = Runs(at[codes], keys, begins)
+    for length in range(1, DEPTH + 2):
+        if length > 1:
+            # Both the run without its last token and the one without its first must be frequent.
+            ends = np.flatnonzero((place >= length - 1) & (numbers > 0) & (np.roll(numbers, 1) > 0))
+            # Beyond 64 bits the products wrap and act as hashes.
+            keys, begins, found = _dealt(numbers[ends - 1].view(np.uint64) * np.uint64(words + 1) + last[ends].view(np.uint64), parts)
+            at = np.full(len(place), -1)
+            at[ends] = found
+            runs = Runs(at, keys, begins)
+        if f"runs_{length}" not in row:
+            yield runs
+            return
+        number, count = _found(row[f"runs_{length}"], length)
+        runs = runs._replace(number=number, count=count >> 1, first=(count & 1).astype(bool))
+        yield runs
+        numbers = runs.of_tokens(number)
+        if length == 1:
+            last = numbers
+
+
+def _joined(encoded: DataFrame, answers: list[DataFrame]) -> DataFrame:
+    """The blocks with the answers they got; all are stored in the same buckets."""
+    for answer in answers:
+        encoded = encoded.join(answer.drop("tokens", "kinds", "numbers").hint("merge"), "block", "left")
+    return encoded
+
+
+def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words: int) -> DataFrame:
+    """The counts and numbers of runs one token longer than those answered so far."""
+    length = len(answers) + 1
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            words, codes, lengths, place = _tokens(row)
-            tokens, learn = words[codes], np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), lengths)
-            ends = np.flatnonzero(place >= 1)
-            if "known" in row:
-                ends = ends[find(_known(row)["run"], _ending(tokens, 2, ends)) >= 0]
-            for length in range(2, longest + 1):
-                if length > 2:
-                    # Both the run without its first token and the one without its last must have passed.
-                    passed = np.zeros(len(tokens) + 1, bool)
-                    passed[ends] = True
-                    ends = ends[passed[ends - 1] & (place[ends] >= length - 1)]
-                if length >= shortest and len(ends):
-                    found, at = np.unique(_ending(tokens, length, ends), return_inverse=True)
-                    counts = np.bincount(at, weights=learn[ends], minlength=len(found)).astype(np.int32)
-                    blocks_of = np.full(len(found), row["block"].as_py())
-                    yield pa.RecordBatch.from_arrays([pa.array(blocks_of), pa.array(found), pa.array(counts)], ["block", "run", "own"])
-
-    everywhere = Window.partitionBy("run")
-    return written(
-        encoded.mapInArrow(counted, "block long, run long, own int")
-        .select("block", "run", F.sum("own").over(everywhere).alias("count"), (F.min("block").over(everywhere) == F.col("block")).alias("first"))
-        .where(F.col("count") >= LEAST_COUNT),
-        name,
-    )
+            *_, runs = _climb(row, parts, words)
+            learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
+            own = np.bincount(runs.at[learn & (runs.at >= 0)], minlength=len(runs.keys))
+            yield _questions(row["block"].as_py(), length, runs.keys, runs.begins, [own])
 
+    def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
+        count = sums[0]
+        frequent = np.flatnonzero(count >= LEAST_COUNT)
+        number = np.zeros(len(count), np.int64)
+        # All parts number their runs by frequency, and take turns.
+        number[frequent[np.argsort(-count[frequent], kind="stable")]] = np.arange(len(frequent)) * parts + part + 1
+        return [number, count if length == 1 else np.where(number > 0, count, 0)]
 
-def _climb(row: dict, known: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For lengths 1, 2, ...: where the run that ends at each token stands in ``known``, or -1; and the tokens it can end at."""
-    words, codes, _, place = _tokens(row)
-    tokens, at = words[codes], find(known["run"], words)[codes]
-    yield at, np.arange(len(tokens))
-    for length in range(2, DEPTH + 2):
-        inside = np.flatnonzero(place >= length - 1)
-        ends = inside[(at[inside] >= 0) & (at[inside - 1] >= 0)]
-        at = np.full(len(tokens), -1)
-        if len(ends):
-            at[ends] = find(known["run"], _ending(tokens, length, ends))
-        yield at, inside
+    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, f"runs_{length}")
 
 
-def _contexts(encoded: DataFrame, known: DataFrame, tokens: int) -> DataFrame:
-    """The kept contexts: run, ``total`` weight of the words after it, and ``left``, the part that goes to shorter contexts."""
+def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: int, tokens: int) -> DataFrame:
+    """For each context that is kept: how many frequent words come after it, and how often; 0 for others."""
 
-    def followed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            mine = _known(row)
-            # Counts of the runs one and two tokens shorter; before the first word stands any token.
-            shorter, shortest = None, None
-            for at, _ in _climb(row, mine):
-                count = np.where(at >= 0, mine["count"][at], 0) if len(mine["run"]) else np.zeros(len(at), np.int64)
-                if shorter is not None:
-                    ends = np.flatnonzero(at >= 0)
-                    ends = ends[mine["first"][at[ends]]]
-                    ends = ends[np.unique(at[ends], return_index=True)[1]]
-                    size = shorter[1][ends - 1]
-                    usual = shorter[1][ends] / (tokens if shortest is None else shortest[1][ends - 1])
-                    diverges = np.abs(np.log(count[ends] / size / usual)) >= np.log(DIVERGENCE)
-                    columns = [mine["run"][shorter[0][ends - 1]], size, count[ends], diverges]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "size", "count", "diverges"])
-                    shortest = shorter
-                shorter = (at, count)
-
-    after = _with_known(encoded, known).mapInArrow(followed, "run long, size long, count long, diverges boolean")
-    sums = after.groupBy("run").agg(
-        F.max("size").alias("size"), F.sum("count").alias("listed"), F.count("*").alias("kinds"), F.max("diverges").alias("kept")
-    )
-    total, left = F.col("size") + F.col("kinds") + 1, F.col("size") - F.col("listed") + F.col("kinds") + 1
-    return written(sums.where("kept").select("run", total.alias("total"), left.alias("left")), "contexts")
+            shorter, sizes, before = None, None, None
+            for length, runs in enumerate(_climb(row, parts, words)):
+                counts = runs.of_tokens(runs.count)
+                if shorter:
+                    # Each run adds to its context once, in one of the blocks that have it.
+                    end = np.zeros(len(runs.keys), np.int64)
+                    inside = np.flatnonzero(runs.at >= 0)
+                    end[runs.at[inside]] = inside
+                    end = end[runs.first & (runs.number > 0)]
+                    usual = sizes[end] / (tokens if before is None else before[end - 1])
+                    diverges = np.abs(np.log(counts[end] / sizes[end - 1] / usual)) >= np.log(DIVERGENCE)
+                    add = lambda values: np.bincount(shorter.at[end - 1], weights=values, minlength=len(shorter.keys)).astype(np.int64)
+                    seen = add(np.ones(len(end))), add(counts[end]), add(diverges)
+                    frequent = np.flatnonzero(shorter.number > 0)
+                    keys, begins, at = _dealt(shorter.number[frequent].view(np.uint64), parts)
+                    order = np.empty_like(at)
+                    order[at] = frequent
+                    yield _questions(row["block"].as_py(), length, keys, begins, [column[order] for column in seen])
+                shorter, sizes, before = runs, counts, sizes
+
+    def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
+        kinds, listed, diverging = sums
+        return [np.where(diverging > 0, kinds, 0), np.where(diverging > 0, listed, 0)]
+
+    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, "contexts")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -209,41 +289,40 @@ def score_texts(documents: DataFrame) -> DataFrame:
     Returns doc_id, ``learn``, ``n_tokens`` (words and the end), ``n_known`` (those in
     the learned texts), ``train_tokens``, ``base_score`` from word frequencies alone and
     ``score`` from the tree, both log10 probabilities of the text. Null texts are empty;
-    a null id is returned as -1; repeated rows are scored each; with nothing to learn
-    from, all words are unknown.
+    a null id stays null; repeated rows are scored each; with nothing to learn from, all
+    words are unknown.
     """
     encoded = encode(documents)
-    entries = encoded.select("block", F.explode(F.arrays_zip("words", "counts")).alias("e")).select("block", "e.*")
-    counts = entries.where("counts > 0").groupBy(F.col("words").alias("run")).agg(F.sum("counts").alias("count"))
-    counts = written(counts, "word-counts")
-    totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    tokens, distinct = totals["tokens"], totals["distinct"]
-
-    encoded = encoded.drop("counts")
-    pairs = _frequent_runs(encoded, 2, 2, "word-pairs")
-    longer = _frequent_runs(_with_known(encoded, pairs.select("block", "run")), 3, DEPTH + 1, "word-runs")
-    single = entries.select("block", F.col("words").alias("run")).join(counts, "run").select("block", "run", "count", F.lit(False).alias("first"))
-    known = single.unionByName(pairs).unionByName(longer)
-    contexts = _contexts(encoded, known, tokens)
+    parts = 1 + encoded.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // PART_TOKENS
+    answers = [_count_runs(encoded, [], parts, 0)]
+    totals = answers[0].agg(*(F.coalesce(f(c), F.lit(0)) for f, c in ((F.sum, "tokens"), (F.sum, "kinds"), (F.max, "numbers")))).first()
+    tokens, distinct, words = totals
+    for _ in range(DEPTH):
+        answers.append(_count_runs(encoded, answers, parts, words))
+    answers.append(_contexts(encoded, answers, parts, words, tokens))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            mine = _known(row)
-            # The last place stands for runs that are not known.
-            count, total, left = (np.append(np.nan_to_num(mine[name].astype(float)), 0.0) for name in ("count", "total", "left"))
-            lengths = row["lengths"].values.to_numpy().astype(np.int64)
-            before = None
-            for at, inside in _climb(row, mine):
-                if before is None:
-                    seen = (at >= 0).astype(np.int64)
-                    chance = (count[at] + 0.5) / (tokens + 0.5 * (distinct + 1))
+            place, shorter = _places(row), None
+            for length, runs in enumerate(_climb(row, parts, words)):
+                counts = runs.of_tokens(runs.count)
+                if shorter is None:
+                    seen = (counts > 0).astype(np.int64)
+                    chance = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
                     base = np.log10(chance)
                 else:
-                    context = before[inside - 1]
-                    kept = total[context] > 0
-                    ends, context = inside[kept], context[kept]
-                    chance[ends] = (count[at[ends]] + left[context] * chance[ends]) / total[context]
-                before = at
+                    kinds, listed = np.zeros((2, len(shorter.keys)), np.int64)
+                    frequent = np.flatnonzero(shorter.number > 0)
+                    at = _dealt(shorter.number[frequent].view(np.uint64), parts)[2]
+                    kinds[frequent], listed[frequent] = (values[at] for values in _found(row["contexts"], length))
+                    ends = np.flatnonzero(place >= length)
+                    context = shorter.at[ends - 1]
+                    kept = (context >= 0) & (np.append(kinds, 0)[context] > 0)
+                    ends, context = ends[kept], context[kept]
+                    total = shorter.count[context] + kinds[context] + 1
+                    chance[ends] = (counts[ends] + (total - (listed[context] >> 1)) * chance[ends]) / total
+                shorter = runs
+            lengths = row["lengths"].values.to_numpy().astype(np.int64)
             starts = np.cumsum(lengths) - lengths
             columns = [
                 row["ids"].values,
@@ -256,7 +335,6 @@ def score_texts(documents: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    known = known.drop("first").join(contexts, "run", "left")
-    return _with_known(encoded, known).mapInArrow(
+    return _joined(encoded, answers).mapInArrow(
         scored, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -32,6 +32,21 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Write ``df`` to the shared folder in buckets by ``key`` and read it back.
+
+    Tables written this way join on ``key`` without a shuffle. The session's
+    catalog knows the table only while it is opened; its files stay.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, key).saveAsTable(table, path=new_folder(spark, name))
+    opened = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return opened
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; a null text has none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), BLANKS), lambda w: w != "")
