@@ -33,7 +33,7 @@ from wardledger.llm.words import blocks, mixed, text_bytes, word_hashes
 #: The token after the last word of a text.
 END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 #: Tokens of the corpus for each part that runs are dealt to.
 PART_TOKENS = 1_000_000
 #: A context, and a word after it, must occur this many times in the learned texts.
@@ -112,12 +112,24 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, ordered by part and size; where each part begins; and each key's place among the distinct ones."""
-    distinct, at = np.unique(keys, return_inverse=True)
-    part = (mixed(distinct) % np.uint64(parts)).astype(np.int64)
+    by = np.argsort(keys)
+    ordered = keys[by]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    distinct = ordered[new]
+    # Few parts fit a small type, and small types are sorted in linear time.
+    part = (mixed(distinct) % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     place = np.empty_like(order)
     place[order] = np.arange(len(order))
-    return distinct[order], np.searchsorted(part[order], np.arange(parts + 1)), place[at]
+    at = np.empty_like(by)
+    at[by] = place[np.cumsum(new) - 1]
+    return distinct[order], _begins(part[order], parts), at
+
+
+def _begins(part: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part begins among keys in order of their parts."""
+    return np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
 
 
 def _questions(block: int, length: int, keys: np.ndarray, begins: np.ndarray, seen: list[np.ndarray]) -> pa.RecordBatch:
@@ -128,23 +140,33 @@ def _questions(block: int, length: int, keys: np.ndarray, begins: np.ndarray, se
         pa.array([part for part, _, _ in ranges], pa.int32()),
         pa.array([block] * len(ranges), pa.int64()),
         pa.array([b - a for _, a, b in ranges], pa.int32()),
-        pa.array([pack(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in ranges], pa.binary()),
+        pa.array([pack(keys[a:b]) for _, a, b in ranges], pa.binary()),
         pa.array([[pack(column[a:b]) for column in seen] for _, a, b in ranges], pa.list_(pa.binary())),
     ]
     return pa.RecordBatch.from_arrays(columns, ["length", "part", "block", "size", "keys", "seen"])
 
 
-def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], list[np.ndarray]], name: str) -> DataFrame:
+def _steps(keys: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Each key less the one before it in its part: small numbers, as the keys are in order."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    firsts = begins[:-1][begins[:-1] < begins[1:]]
+    steps[firsts] = keys[firsts]
+    return steps
+
+
+def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], list[np.ndarray]], name: str, steps: bool) -> DataFrame:
     """Add up what all blocks have seen of each key, and give each block its answers: (block, ``name``, ...).
 
     ``answer`` takes the sums for a part's distinct keys and the part's number. The
     last answer is doubled, and odd for one of the blocks that asked for the key.
+    ``steps`` tells that each key was sent as the step from the one before it.
     """
 
     def answered(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("block").combine_chunks()
         sizes, seen = asked["size"].to_pylist(), asked["seen"].to_pylist()
-        keys = np.concatenate([np.cumsum(unpack(k, n), dtype=np.uint64) for k, n in zip(asked["keys"].to_pylist(), sizes)])
+        keys = [unpack(packed, n) for packed, n in zip(asked["keys"].to_pylist(), sizes)]
+        keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in keys] if steps else keys)
         distinct, at = np.unique(keys, return_inverse=True)
         sums = []
         for column in range(len(seen[0])):
@@ -185,9 +207,9 @@ class Runs(NamedTuple):
     count: np.ndarray | None = None
     first: np.ndarray | None = None
 
-    def of_tokens(self, values: np.ndarray) -> np.ndarray:
-        """The value of the run that ends at each token, 0 without one."""
-        return np.append(values, 0)[self.at]
+    def of(self, values: np.ndarray, ends: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The values of the runs that end at some tokens, or at each; 0 without one."""
+        return np.append(values, 0)[self.at[ends]]
 
 
 def _places(row: dict) -> np.ndarray:
@@ -205,7 +227,8 @@ def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
     for length in range(1, DEPTH + 2):
         if length > 1:
             # Both the run without its last token and the one without its first must be frequent.
-            ends = np.flatnonzero((place >= length - 1) & (numbers > 0) & (np.roll(numbers, 1) > 0))
+            frequent = numbers > 0
+            ends = np.flatnonzero((place[1:] >= length - 1) & frequent[1:] & frequent[:-1]) + 1
             # Beyond 64 bits the products wrap and act as hashes.
             keys, begins, found = _dealt(numbers[ends - 1].view(np.uint64) * np.uint64(words + 1) + last[ends].view(np.uint64), parts)
             at = np.full(len(place), -1)
@@ -217,9 +240,9 @@ def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
         number, count = _found(row[f"runs_{length}"], length)
         runs = runs._replace(number=number, count=count >> 1, first=(count & 1).astype(bool))
         yield runs
-        numbers = runs.of_tokens(number)
-        if length == 1:
-            last = numbers
+        if length <= DEPTH:
+            numbers = runs.of(number)
+            last = numbers if length == 1 else last
 
 
 def _joined(encoded: DataFrame, answers: list[DataFrame]) -> DataFrame:
@@ -238,7 +261,7 @@ def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words:
             *_, runs = _climb(row, parts, words)
             learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
             own = np.bincount(runs.at[learn & (runs.at >= 0)], minlength=len(runs.keys))
-            yield _questions(row["block"].as_py(), length, runs.keys, runs.begins, [own])
+            yield _questions(row["block"].as_py(), length, _steps(runs.keys, runs.begins), runs.begins, [own])
 
     def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
         count = sums[0]
@@ -248,7 +271,7 @@ def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words:
         number[frequent[np.argsort(-count[frequent], kind="stable")]] = np.arange(len(frequent)) * parts + part + 1
         return [number, count if length == 1 else np.where(number > 0, count, 0)]
 
-    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, f"runs_{length}")
+    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, f"runs_{length}", steps=True)
 
 
 def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: int, tokens: int) -> DataFrame:
@@ -256,31 +279,30 @@ def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: i
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            shorter, sizes, before = None, None, None
+            shortest, shorter = None, None
             for length, runs in enumerate(_climb(row, parts, words)):
-                counts = runs.of_tokens(runs.count)
                 if shorter:
                     # Each run adds to its context once, in one of the blocks that have it.
                     end = np.zeros(len(runs.keys), np.int64)
                     inside = np.flatnonzero(runs.at >= 0)
                     end[runs.at[inside]] = inside
-                    end = end[runs.first & (runs.number > 0)]
-                    usual = sizes[end] / (tokens if before is None else before[end - 1])
-                    diverges = np.abs(np.log(counts[end] / sizes[end - 1] / usual)) >= np.log(DIVERGENCE)
+                    once = runs.first & (runs.number > 0)
+                    end, count = end[once], runs.count[once]
+                    usual = shorter.of(shorter.count, end) / (shortest.of(shortest.count, end - 1) if shortest else tokens)
+                    diverges = np.abs(np.log(count / shorter.of(shorter.count, end - 1) / usual)) >= np.log(DIVERGENCE)
                     add = lambda values: np.bincount(shorter.at[end - 1], weights=values, minlength=len(shorter.keys)).astype(np.int64)
-                    seen = add(np.ones(len(end))), add(counts[end]), add(diverges)
-                    frequent = np.flatnonzero(shorter.number > 0)
-                    keys, begins, at = _dealt(shorter.number[frequent].view(np.uint64), parts)
-                    order = np.empty_like(at)
-                    order[at] = frequent
-                    yield _questions(row["block"].as_py(), length, keys, begins, [column[order] for column in seen])
-                shorter, sizes, before = runs, counts, sizes
+                    # A number tells its run's part, so the contexts are in order of their parts already.
+                    frequent = shorter.number > 0
+                    turn, part = np.divmod(shorter.number[frequent] - 1, parts)
+                    seen = [add(values)[frequent] for values in (np.ones(len(end)), count, diverges)]
+                    yield _questions(row["block"].as_py(), length, turn, _begins(part, parts), seen)
+                shortest, shorter = shorter, runs
 
     def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
         kinds, listed, diverging = sums
         return [np.where(diverging > 0, kinds, 0), np.where(diverging > 0, listed, 0)]
 
-    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, "contexts")
+    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, "contexts", steps=False)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -305,22 +327,18 @@ def score_texts(documents: DataFrame) -> DataFrame:
         for row in _rows(batches):
             place, shorter = _places(row), None
             for length, runs in enumerate(_climb(row, parts, words)):
-                counts = runs.of_tokens(runs.count)
                 if shorter is None:
+                    counts = runs.of(runs.count)
                     seen = (counts > 0).astype(np.int64)
                     chance = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
                     base = np.log10(chance)
                 else:
                     kinds, listed = np.zeros((2, len(shorter.keys)), np.int64)
-                    frequent = np.flatnonzero(shorter.number > 0)
-                    at = _dealt(shorter.number[frequent].view(np.uint64), parts)[2]
-                    kinds[frequent], listed[frequent] = (values[at] for values in _found(row["contexts"], length))
-                    ends = np.flatnonzero(place >= length)
+                    kinds[shorter.number > 0], listed[shorter.number > 0] = _found(row["contexts"], length)
+                    ends = np.flatnonzero((shorter.of(kinds)[:-1] > 0) & (place[1:] >= length)) + 1
                     context = shorter.at[ends - 1]
-                    kept = (context >= 0) & (np.append(kinds, 0)[context] > 0)
-                    ends, context = ends[kept], context[kept]
                     total = shorter.count[context] + kinds[context] + 1
-                    chance[ends] = (counts[ends] + (total - (listed[context] >> 1)) * chance[ends]) / total
+                    chance[ends] = (runs.of(runs.count, ends) + (total - (listed[context] >> 1)) * chance[ends]) / total
                 shorter = runs
             lengths = row["lengths"].values.to_numpy().astype(np.int64)
             starts = np.cumsum(lengths) - lengths
