@@ -33,7 +33,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
-    """Write ``df`` to the shared folder in buckets by ``key`` and read it back.
+    """Write ``df``, whose columns are packed already, to the shared folder in buckets by ``key`` and read it back.
 
     Tables written this way join on ``key`` without a shuffle. The session's
     catalog knows the table only while it is opened; its files stay.
@@ -41,7 +41,7 @@ def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
     spark = df.sparkSession
     table = f"{name}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.format("parquet").bucketBy(buckets, key).saveAsTable(table, path=new_folder(spark, name))
+    df.write.format("parquet").option("compression", "none").bucketBy(buckets, key).saveAsTable(table, path=new_folder(spark, name))
     opened = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return opened
