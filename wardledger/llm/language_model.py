@@ -35,7 +35,7 @@ END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
 BLOCK_TOKENS = 500_000
 #: Tokens of the corpus for each part that runs are dealt to.
-PART_TOKENS = 1_000_000
+PART_TOKENS = 3_000_000
 #: A context, and a word after it, must occur this many times in the learned texts.
 LEAST_COUNT = 5
 #: A context is kept if some word is this many times likelier or less likely than after its suffix.
@@ -190,9 +190,9 @@ def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], lis
     return bucketed(answers.groupBy("block").agg(lists, F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"), F.max("numbers").alias("numbers")), name, "block")
 
 
-def _found(answers: pa.ListScalar, length: int) -> list[np.ndarray]:
+def _found(answers: list[dict] | None, length: int) -> list[np.ndarray]:
     """The answers to a block's questions about runs of one length, in the order of its keys."""
-    rows = sorted((a for a in answers.as_py() or [] if a["length"] == length), key=lambda a: a["part"])
+    rows = sorted((a for a in answers or [] if a["length"] == length), key=lambda a: a["part"])
     columns = zip(*([unpack(packed, a["size"]).view(np.int64) for packed in a["found"]] for a in rows))
     return [np.concatenate(column) for column in columns] or [np.zeros(0, np.int64)] * 2
 
@@ -237,7 +237,7 @@ def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
         if f"runs_{length}" not in row:
             yield runs
             return
-        number, count = _found(row[f"runs_{length}"], length)
+        number, count = _found(row[f"runs_{length}"].as_py(), length)
         runs = runs._replace(number=number, count=count >> 1, first=(count & 1).astype(bool))
         yield runs
         if length <= DEPTH:
@@ -325,7 +325,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            place, shorter = _places(row), None
+            place, contexts, shorter = _places(row), row["contexts"].as_py(), None
             for length, runs in enumerate(_climb(row, parts, words)):
                 if shorter is None:
                     counts = runs.of(runs.count)
@@ -334,7 +334,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                     base = np.log10(chance)
                 else:
                     kinds, listed = np.zeros((2, len(shorter.keys)), np.int64)
-                    kinds[shorter.number > 0], listed[shorter.number > 0] = _found(row["contexts"], length)
+                    kinds[shorter.number > 0], listed[shorter.number > 0] = _found(contexts, length)
                     ends = np.flatnonzero((shorter.of(kinds)[:-1] > 0) & (place[1:] >= length)) + 1
                     context = shorter.at[ends - 1]
                     total = shorter.count[context] + kinds[context] + 1
