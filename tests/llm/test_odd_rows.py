@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from wardledger.llm import byte_dedup, decontamination, infilling, ranked_search, substring_dedup
+from wardledger.llm import byte_dedup, decontamination, infilling, language_model, ranked_search, substring_dedup
 
 SCHEMA = "doc_id long, text string, units string, form int, score string, `rank` int"
 
@@ -68,3 +68,10 @@ def test_skip_list_finds_every_rank():
     points = np.arange(5000) % 7 + 1
     units = infilling.SkipList(points)
     assert [units.points_before(k) for k in range(5001)] == [0, *np.cumsum(points)]
+
+
+def test_language_model_keeps_rows_without_an_id_and_repeated_rows(spark):
+    rows = [(None, "one two", True), (1, "one two", True), (1, "one two", True), (2, None, None), (3, "", False)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect()
+    got = sorted(((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in scored), key=str)
+    assert got == [(1, 3, 3, 9), (1, 3, 3, 9), (2, 1, 1, 9), (3, 1, 1, 9), (None, 3, 3, 9)]
