@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardledger.llm.tables import new_folder
+from wardledger.llm.tables import let, new_folder
 
 LEDGER = "blob string, rule_version string, findings array<struct<start: int, rank: int, end: int, kind: string>>"
 
@@ -57,14 +57,32 @@ def _with_findings(blobs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     return blobs.withColumn("findings", F.sort_array(F.concat(*every)))
 
 
-def _placed(matches: Column, gaps: Column, rule: Rule, rank: int) -> Column:
-    """Spans of the matches whose counted group is long enough."""
-    lengths = F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m["match"]))
-    ends = F.aggregate(
-        lengths,
+def _running_sums(numbers: Column, piece: int = 200) -> Column:
+    """The sum of each number and all before it.
+
+    Adding to an array copies it, so the sums are built in short pieces, each
+    moved on by the sum of the pieces before it.
+    """
+    sums = lambda values: F.aggregate(
+        values,
         F.expr("CAST(array() AS array<int>)"),
         lambda done, n: F.concat(done, F.array(F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)) + n)),
     )
+    turns = F.sequence(F.lit(0), F.floor((F.size(numbers) - 1) / piece).cast("int"))
+    pieces = F.transform(turns, lambda k: sums(F.slice(numbers, k * piece + 1, piece)))
+
+    def moved(pieces: Column) -> Column:
+        totals = sums(F.transform(pieces, lambda p: F.element_at(p, -1)))
+        before = F.arrays_zip(pieces.alias("piece"), F.concat(F.array(F.lit(0)), F.slice(totals, 1, F.greatest(F.size(totals) - 1, F.lit(0)))).alias("before"))
+        return F.flatten(F.transform(before, lambda x: F.transform(x["piece"], lambda n: n + x["before"])))
+
+    return let(pieces, moved)
+
+
+def _placed(matches: Column, gaps: Column, rule: Rule, rank: int) -> Column:
+    """Spans of the matches whose counted group is long enough."""
+    lengths = F.transform(matches, lambda m, i: F.length(F.get(gaps, i)) + F.length(m["match"]))
+    ends = let(lengths, lambda values: _running_sums(values))
     spans = F.transform(
         F.arrays_zip(matches.alias("m"), ends.alias("end")),
         lambda x: F.struct(
