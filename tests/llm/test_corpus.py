@@ -7,6 +7,8 @@ import re
 from collections import Counter
 from math import log, log10
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +266,14 @@ def test_events_are_folded(spark):
     events = spark.createDataFrame(log, "conversation long, sequence long, message long, kind string, role string, text string")
     got = sorted((r.message, r.role, r.text) for r in chat.fold_events(events).collect())
     assert got == [(1, "user", "hello"), (2, "assistant", "cd")]
+
+
+def test_common_passage_brings_few_documents_together():
+    """Unlike texts with one passage in common seldom meet, while any set of four n-grams meets those with one more."""
+    passage = " ".join(f"shared{k}" for k in range(14))  # made up: ten n-grams that all texts have
+    texts = [" ".join(f"w{n}x{k}" for k in range(100)) + f" {passage} " + " ".join(f"v{n}x{k}" for k in range(100)) for n in range(400)]
+    posted = np.concatenate([np.unique(ngram_join._posted(s)) for s in ngram_join.shingle_sets(pa.array(texts))])
+    assert np.unique(posted, return_counts=True)[1].max() < 40
+    for left_out in range(5):
+        grams = np.arange(10, 15).astype(np.uint64)
+        assert np.intersect1d(ngram_join._posted(grams), ngram_join._posted(np.delete(grams, left_out))).size

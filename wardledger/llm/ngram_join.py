@@ -3,11 +3,12 @@
 Two documents are linked if their sets of 5-word shingles have a Jaccard
 similarity of at least 0.8. The work goes in three steps:
 
-1. Copies with equal sets are joined. Every set posts its first n-grams in hash
-   order. A linked pair shares one of the first 20 unless each of 20 random draws
-   from both sets misses what they share: a chance below 0.2 ** 20, smaller than
-   that of two different n-grams having the same 64-bit hash.
-2. Sets that meet in an n-gram and look alike by a small sketch form clusters. The
+1. Copies with equal sets are joined. Every set posts the runs of three n-grams
+   among its first 90 in hash order. A linked pair shares a run unless n-grams of
+   only one set break up all of them: a chance of about 1e-14. Sets that merely have
+   a passage in common seldom share one, as their other n-grams fall in between. So
+   a common passage doesn't bring all of its documents to one place.
+2. Sets that meet in a run and look alike by a small sketch form clusters. The
    sketch only keeps sets apart that are far from similar.
 3. Each cluster's sets are stored in a trie, its most common n-grams first, so that
    what the sets share is a common path. A set is joined by walking the trie with
@@ -18,6 +19,7 @@ similarity of at least 0.8. The work goes in three steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,8 @@ from wardledger.llm.words import blocks, mixed, runs, text_bytes, word_hashes
 
 SHINGLE = 5
 #: Linked: 100 * intersection >= 80 * union, that is 9 * intersection >= 4 * (sum of sizes).
-FIRST = 20
+FIRST = 90
+RUN = 3
 BINS = 128
 #: A set this much like a leader follows it and needs no comparisons of its own; sets this much
 #: like a leader share its cluster. Followers are within a distance of 0.15 of their leader and
@@ -66,16 +69,44 @@ def _sketch(grams: np.ndarray) -> bytes:
     return sketch.tobytes()
 
 
+def _posted(grams: np.ndarray) -> np.ndarray:
+    """Hashes of the runs under which a set can be found.
+
+    A set that is posted whole is closed to a ring, so that one n-gram more or less
+    leaves a run even in the smallest sets. Sets of up to three link with equal ones only.
+    """
+    if len(grams) <= RUN:
+        return grams[:0]
+    return runs(grams[:FIRST] if len(grams) > FIRST else np.append(grams, grams[: RUN - 1]), RUN)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, firsts, sketches = [], [], [], []
+        sizes, sets, posted, sketches = [], [], [], []
         for grams in shingle_sets(batch.column("text")):
             sizes.append(len(grams))
             sets.append(int(mixed(mixed(grams ^ np.uint64(len(grams))).sum(keepdims=True)).view(np.int64)[0]) if len(grams) else None)
-            firsts.append(grams[: min(FIRST, len(grams) // 5 + 1)].view(np.int64))
+            posted.append(_posted(grams).view(np.int64))
             sketches.append(_sketch(grams))
-        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(firsts, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "firsts", "sketch"])
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.int64()), pa.array(posted, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set", "posted", "sketch"])
+
+
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets that share a run, from rows in order of runs. The same sets meeting in many runs are one ``meeting``."""
+    rows = np.zeros((2, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.concatenate([rows, [batch.column(k).to_numpy() for k in range(2)]], axis=1)
+        begins = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])[: rows.shape[1]])
+        # The last run may go on in the next batch.
+        done = rows.shape[1] if batch is None or not len(begins) else begins[-1]
+        ready, rows, begins = rows[1, :done], rows[:, done:], begins[begins < done]
+        if len(begins):
+            sizes = np.diff(begins, append=done)
+            meeting = np.repeat(np.add.reduceat(mixed(ready.view(np.uint64)), begins).view(np.int64), sizes)
+            shared = np.repeat(sizes > 1, sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(meeting[shared]), pa.array(ready[shared])], ["meeting", "set"])
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[dict]]:
@@ -97,8 +128,8 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[di
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets that share an n-gram and look alike; only leaders are kept in memory."""
-    for rows in _groups(batches, "gram"):
+    """Links between sets that meet and look alike; only leaders are kept in memory."""
+    for rows in _groups(batches, "meeting"):
         leaders, ids, found = np.zeros((8, BINS), np.uint8), [], []
         cluster = np.zeros(8, np.int64)
         for row in rows:
@@ -231,12 +262,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     signatures = written(
-        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set long, firsts array<long>, sketch binary"), "signatures"
+        texts.mapInArrow(_signatures, "doc_id long, n_shingles long, set long, posted array<long>, sketch binary"), "signatures"
     )
     named = signatures.where("set IS NOT NULL AND doc_id IS NOT NULL")
-    sets = named.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("firsts").alias("firsts"), F.first("sketch").alias("sketch"))
-    posted = sets.select("set", "sketch", F.explode("firsts").alias("gram")).repartition("gram").sortWithinPartitions("gram", "set")
-    clusters = components(posted.mapInArrow(_meet, "a long, b long"))
+    sets = named.groupBy("set").agg(F.first("posted").alias("posted"))
+    posted = sets.select(F.explode("posted").alias("run"), "set").repartition("run").sortWithinPartitions("run", "set")
+    meetings = posted.mapInArrow(_meetings, "meeting long, set long").distinct()
+    sketched = meetings.join(named.groupBy("set").agg(F.first("sketch").alias("sketch")), "set")
+    met = sketched.repartition("meeting").sortWithinPartitions("meeting", "set").mapInArrow(_meet, "a long, b long")
+    clusters = components(met)
     clusters = written(clusters.select("component").distinct().select(F.col("component").alias("node"), "component").union(clusters), "clusters")
 
     sizes = clusters.groupBy("component").count().withColumn("blocks", F.ceil(F.col("count") / BLOCK_SETS).cast("int"))
