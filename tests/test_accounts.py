@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from wardledger.operators import accounts, payers
+from wardledger.operators import accounts, joins, payers
 from wardledger.plans import jobs, reports
 from wardledger.sources.tables import all_columns, read_table
 
@@ -147,3 +147,14 @@ def test_distinct_payers_of_any_range(spark, data_root):
     year = payers.payers_between(summaries, "2023-01-01", "2023-12-31").first()
     assert near(year.approx_payers, window(datetime(2023, 1, 1).date(), datetime(2023, 12, 31).date()))
     assert tuple(payers.payers_between(summaries, "1990-01-01", "1990-01-02").first()) == (0, 0)
+
+
+def test_large_tables_are_dealt_over_more_tasks(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    usual = {tuple(r) for r in reports.run_days_until_paid(spark, folder).collect()}
+    rows = sum(read_table(spark, folder, name).count() for name in ("order_entries", "settlements"))
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", rows // 40)
+    dealt = reports.run_days_until_paid(spark, folder)
+    plan = dealt._jdf.queryExecution().toString()
+    assert "RepartitionByExpression [order_entry_id" in plan and f"], {-(-rows // (rows // 40))}" in plan
+    assert {tuple(r)[:4] for r in dealt.collect()} == {r[:4] for r in usual}

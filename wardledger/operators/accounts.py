@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardledger.functions.periods import DEFAULT_AS_OF, ReportClock, is_live, ntz_literal
-from wardledger.operators.joins import checked_broadcast
+from wardledger.operators.joins import checked_broadcast, spread
 
 MONEY = "decimal(28,2)"
 
@@ -152,15 +152,17 @@ def days_until_paid(
     """
     now = ntz_literal(ReportClock.of(as_of).as_of)
     catalogue = checked_broadcast(services.select("service_id", "department"))
+    rows = order_entries.count() + settlements.count()
     lines = (
-        distinct_lines(order_entries)
+        distinct_lines(spread(order_entries, "order_entry_id", rows))
         .where((F.col("full_price") > 0) & (F.col("order_date") <= now))
         .select("order_entry_id", "service_id", "order_date", "created_at", "full_price")
         .join(catalogue, "service_id")
     )
     money = settlements.where("order_entry_id IS NOT NULL AND amount IS NOT NULL").select("order_entry_id", "receipt_id", "amount")
     stamped = receipts.select("receipt_id", "payment_stamp").where("payment_stamp IS NOT NULL")
-    dated = money.where("receipt_id IS NOT NULL").join(stamped, "receipt_id", "left").unionByName(money.where("receipt_id IS NULL"), allowMissingColumns=True)
+    receipted = spread(money.where("receipt_id IS NOT NULL"), "receipt_id", rows).join(spread(stamped, "receipt_id", rows), "receipt_id", "left")
+    dated = spread(receipted.unionByName(money.where("receipt_id IS NULL"), allowMissingColumns=True), "order_entry_id", rows)
     at = F.coalesce("payment_stamp", "created_at")
     line = ["order_entry_id", "department", "order_date", "full_price"]
     per_day = (
