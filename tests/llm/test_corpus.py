@@ -19,6 +19,7 @@ from wardledger.llm import (
     language_model,
     mixing,
     ngram_join,
+    ranked_search,
     secret_scan,
     sharding,
     substring_dedup,
@@ -277,3 +278,10 @@ def test_common_passage_brings_few_documents_together():
     for left_out in range(5):
         grams = np.arange(10, 15).astype(np.uint64)
         assert np.intersect1d(ngram_join._posted(grams), ngram_join._posted(np.delete(grams, left_out))).size
+
+
+def test_index_rows_are_kept_in_small_files(documents, monkeypatch):
+    """Index rows are large, so one file never holds many of them, however much a task has indexed."""
+    monkeypatch.setattr(ranked_search, "FILE_ROWS", 1)
+    index = ranked_search.build_index(documents.coalesce(1))
+    assert len(index.inputFiles()) == index.count() == ranked_search.OWNERS

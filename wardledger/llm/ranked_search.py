@@ -30,6 +30,8 @@ TERM = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 OWNERS = 4
 BLOCK_DOCUMENTS = 4096
 BUNDLE_QUERIES = 512
+#: Index rows in a file; each holds a block's postings of one owner, some megabytes.
+FILE_ROWS = 8
 INDEX = "block long, owner int, ids array<long>, sizes array<int>, terms array<long>, counts array<int>, docs array<int>, times array<int>"
 
 
@@ -71,7 +73,7 @@ def build_index(documents: DataFrame, owners: int = OWNERS) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, ["block", "owner", "ids", "sizes", "terms", "counts", "docs", "times"])
                 number += 1
 
-    return written(documents.select("doc_id", "text").mapInArrow(indexed, INDEX), "search-index")
+    return written(documents.select("doc_id", "text").mapInArrow(indexed, INDEX), "search-index", FILE_ROWS)
 
 
 def query_terms(queries: DataFrame, key: str) -> DataFrame:

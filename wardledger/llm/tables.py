@@ -20,15 +20,17 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return job_folder(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     The result has no lineage: what follows survives a lost executor without
-    repeating the work behind ``df``.
+    repeating the work behind ``df``. Rows of several megabytes need a limit of
+    ``rows_per_file``, as Parquet files are buffered and read many rows at a time.
     """
     spark = df.sparkSession
     folder = new_folder(spark, name)
-    df.write.parquet(folder)
+    writer = df.write.option("maxRecordsPerFile", rows_per_file) if rows_per_file else df.write
+    writer.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
 
 
