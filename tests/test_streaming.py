@@ -9,10 +9,12 @@ from __future__ import annotations
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from wardledger.operators import quality, services
 from wardledger.sources.tables import read_table, table_path, table_schema
+from wardledger.streaming import jobs as stream_jobs
 from wardledger.streaming import reports as streams
 from wardledger.streaming import unsettled
 from wardledger.streaming.incremental import table_stream
@@ -159,3 +161,21 @@ def test_registrations_stream_over_table_file(spark, data_root, scratch):
     )
     got = spark.read.parquet(target).select("registration_date", "registrations", "live_registrations")
     assert counter(got) == counter(expected)
+
+
+def test_unsettled_lines_start_with_partitions_for_all_waiting_rows(spark, data_root, monkeypatch):
+    folder, started_with = f"{data_root}/sf0.001", []
+
+    class Stopped(Exception):
+        pass
+
+    def start(*_):
+        started_with.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        raise Stopped
+
+    monkeypatch.setattr(stream_jobs.unsettled, "settlement_stream", start)
+    monkeypatch.setattr(stream_jobs, "ROWS_PER_STATE_PARTITION", 100)
+    with pytest.raises(Stopped):
+        stream_jobs.run_stream_unsettled_lines(spark, folder, expected_ids=1)
+    rows = sum(spark.read.parquet(table_path(folder, name)).count() for name in ("order_entries", "settlements"))
+    assert started_with == [-(-rows // 100)]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardledger.operators.joins import spread
 from wardledger.sources.versions import publish, series_of, stored_rows
 from wardledger.streaming.incremental import started
 
@@ -64,8 +65,9 @@ def fold_changes(spark: SparkSession, changes: str, root: str) -> DataFrame:
     known = stored_rows(spark, f"{versions[-1].folder}/lines" if versions else f"{root}/none", _ROWS)
     if last is not None:
         columns = [c for c in new.columns if c not in ("order_entry_id", "batch_id")]
+        rows = new.unionByName(known.withColumn("batch_id", F.lit(-1).cast("long")))
         latest = (
-            new.unionByName(known.withColumn("batch_id", F.lit(-1).cast("long")))
+            spread(rows, "order_entry_id", rows.count())
             .groupBy("order_entry_id")
             .agg(F.max_by(F.struct(*columns), "batch_id").alias("row"))
             .select("order_entry_id", "row.*")
