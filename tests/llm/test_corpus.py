@@ -212,6 +212,23 @@ def test_language_model(spark, documents, texts, nothing):
     assert language_model.score_texts(nothing.withColumn("learn", F.lit(True))).count() == 0
 
 
+def test_counts_of_runs_take_few_bytes():
+    rng = np.random.default_rng(3)
+    for size in (0, 1, 100_000):
+        count = (rng.pareto(1, size) * 4).astype(np.int64)
+        frequent = np.flatnonzero(count >= language_model.LEAST_COUNT)
+        first = (rng.random(size) < 0.3) & (count >= language_model.LEAST_COUNT)
+        words, runs = np.zeros((2, size), np.int64)
+        words[frequent[np.argsort(-count[frequent], kind="stable")]] = np.arange(len(frequent)) * 7 + 1
+        runs[frequent] = np.arange(len(frequent)) * 7 + 1
+        packed = language_model.pack_words(words, count, first)
+        assert [got.tolist() for got in language_model.unpack_words(packed, size)[:2]] == [words.tolist(), count.tolist()]
+        packed = language_model.pack_runs(runs, count, first)
+        assert [got.tolist() for got in language_model.unpack_runs(packed, size)] == [runs.tolist(), np.where(runs > 0, count, 0).tolist(), first.tolist()]
+        # Turns that only rise add next to nothing to the counts.
+        assert sum(map(len, packed)) < 100 + 0.8 * size
+
+
 def test_contexts_do_not_depend_on_the_size_of_the_corpus(spark):
     rng = random.Random(7)
     other = lambda n: [f"w{int(rng.paretovariate(0.6)) % 3000}" for _ in range(n)]

@@ -8,12 +8,17 @@ shorter ones say, down to word frequencies.
 
 Texts are first encoded in blocks, stored in buckets. For runs of one word, then two,
 and so on, each block asks for the counts of its distinct runs. The runs are dealt
-over many parts by a hash; a part adds up what the blocks have seen and answers in the
-order it was asked. Frequent runs also get a number, small for the most frequent ones.
+over many parts by a remainder; a part adds up what the blocks have seen and answers in
+the order it was asked. Frequent runs also get a number, small for the most frequent words.
 A longer run is then a pair of numbers, its context's and its last word's, and a
 sorted list of these packs into a few bytes a run. Runs whose context or ending is
 rare are never asked for, as they can't be frequent. Answers are stored in the same
 buckets as the blocks, so the texts themselves are never shuffled.
+
+Questions and answers are most of what is written. Blocks are large, as a run is asked
+for once in each block that has it. Words are numbered by frequency, so their counts are
+sent as small steps; longer runs are numbered in the order they are asked for, so their
+numbers are.
 """
 
 from __future__ import annotations
@@ -28,12 +33,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardledger.llm.tables import bucketed
-from wardledger.llm.words import blocks, mixed, text_bytes, word_hashes
+from wardledger.llm.words import blocks, text_bytes, word_hashes
 
 #: The token after the last word of a text.
 END = np.int64(-7046029254386353131)
 #: Tokens in a block; a longer text is a block of its own.
-BLOCK_TOKENS = 500_000
+BLOCK_TOKENS = 2_000_000
 #: Tokens of the corpus for each part that runs are dealt to.
 PART_TOKENS = 3_000_000
 #: A context, and a word after it, must occur this many times in the learned texts.
@@ -43,7 +48,7 @@ DIVERGENCE = 1.05
 #: Words in the longest contexts.
 DEPTH = 3
 
-ENCODED = "block long, size long, ids array<long>, learn array<boolean>, lengths array<int>, codes binary, words array<long>"
+ENCODED = "block long, size long, ids array<long>, learn array<boolean>, lengths array<int>, codes binary, kinds int, words binary"
 ASKED = "length int, part int, block long, size int, keys binary, seen array<binary>"
 ANSWERED = "length int, part int, block long, size int, found array<binary>, tokens long, kinds long, numbers long"
 
@@ -56,7 +61,11 @@ def encode(documents: DataFrame) -> DataFrame:
         tokens, lengths, ids, learn, size = [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            words, codes = np.unique(np.concatenate(tokens), return_inverse=True)
+            words, codes, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            # The most frequent words get the smallest codes, which pack best.
+            order = np.argsort(-counts, kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order))
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
             columns = [
                 pa.array([number]),
@@ -64,10 +73,12 @@ def encode(documents: DataFrame) -> DataFrame:
                 one(pa.concat_arrays(ids)),
                 one(pa.concat_arrays(learn)),
                 one(pa.array(np.concatenate(lengths), pa.int32())),
-                pa.array([pa.compress(codes.astype("<u4").tobytes(), "zstd", asbytes=True)]),
-                one(pa.array(words)),
+                pa.array([pack(rank[codes])]),
+                pa.array([len(words)], pa.int32()),
+                # Equally frequent words are in order, and most words are rare.
+                pa.array([pack(np.diff(words[order].view(np.uint64), prepend=np.uint64(0)))]),
             ]
-            return pa.RecordBatch.from_arrays(columns, ["block", "size", "ids", "learn", "lengths", "codes", "words"])
+            return pa.RecordBatch.from_arrays(columns, ["block", "size", "ids", "learn", "lengths", "codes", "kinds", "words"])
 
         for batch in batches:
             for start, end in blocks(batch.column("text")):
@@ -91,7 +102,7 @@ def encode(documents: DataFrame) -> DataFrame:
 
 def pack(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on, packed: all lowest bytes first, then all second ones, as far as any is needed."""
-    width = max(1, (int(values.max()).bit_length() + 7) // 8)
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
     return bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
@@ -110,21 +121,60 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
 
 
+def pack_words(turn: np.ndarray, count: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Counts of words, packed: each word's turn, or its count if it is rare and has turn 0; then the counts of frequent ones.
+
+    Turns go by frequency, so from the last turn on counts never fall, and the steps between them are small.
+    """
+    return [pack(np.where(turn > 0, turn + LEAST_COUNT - 1, count)), pack(np.diff(count[_last_turn_first(turn)], prepend=0))]
+
+
+def unpack_words(packed: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The turns and counts that were packed, and no marks."""
+    count = unpack(packed[0], size).view(np.int64)
+    turn = np.maximum(count - (LEAST_COUNT - 1), 0)
+    by = _last_turn_first(turn)
+    count[by] = np.cumsum(unpack(packed[1], len(by)).view(np.int64))
+    return turn, count, np.zeros(size, bool)
+
+
+def pack_runs(turn: np.ndarray, count: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """Counts and marks of longer runs, packed, 0 for rare ones; then the steps between the turns of frequent ones, which never fall."""
+    frequent = turn > 0
+    return [pack(np.where(frequent, count * 2 + first, 0)), pack(np.diff(turn[frequent], prepend=0))]
+
+
+def unpack_runs(packed: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The turns, counts and marks that were packed."""
+    told = unpack(packed[0], size).view(np.int64)
+    frequent, turn = np.flatnonzero(told), np.zeros(size, np.int64)
+    turn[frequent] = np.cumsum(unpack(packed[1], len(frequent)).view(np.int64))
+    return turn, told >> 1, (told & 1).astype(bool)
+
+
+def _last_turn_first(turn: np.ndarray) -> np.ndarray:
+    frequent = np.flatnonzero(turn)
+    return frequent[np.argsort(-turn[frequent], kind="stable")]
+
+
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct keys, ordered by part and size; where each part begins; and each key's place among the distinct ones."""
+    """The distinct keys, ordered by part and size; where each part begins; and each key's place among the distinct ones.
+
+    A key's part is its remainder, so only the quotient is kept.
+    """
     by = np.argsort(keys)
     ordered = keys[by]
     new = np.ones(len(keys), bool)
     new[1:] = ordered[1:] != ordered[:-1]
     distinct = ordered[new]
     # Few parts fit a small type, and small types are sorted in linear time.
-    part = (mixed(distinct) % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    part = (distinct % np.uint64(parts)).astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
-    place = np.empty_like(order)
+    place = np.empty(len(order), np.int32)
     place[order] = np.arange(len(order))
-    at = np.empty_like(by)
-    at[by] = place[np.cumsum(new) - 1]
-    return distinct[order], _begins(part[order], parts), at
+    at = np.empty(len(by), np.int32)
+    at[by] = place[np.cumsum(new, dtype=np.int32) - 1]
+    return distinct[order] // np.uint64(parts), _begins(part[order], parts), at
 
 
 def _begins(part: np.ndarray, parts: int) -> np.ndarray:
@@ -133,7 +183,8 @@ def _begins(part: np.ndarray, parts: int) -> np.ndarray:
 
 
 def _questions(block: int, length: int, keys: np.ndarray, begins: np.ndarray, seen: list[np.ndarray]) -> pa.RecordBatch:
-    """One row for each part that has keys of the block, with what the block has seen of each key."""
+    """One row for each part that has keys of the block, with what the block has seen of each key; keys go as steps."""
+    keys = _steps(keys, begins)
     ranges = [(part, a, b) for part, (a, b) in enumerate(zip(begins[:-1], begins[1:])) if b > a]
     columns = [
         pa.array([length] * len(ranges), pa.int32()),
@@ -148,38 +199,37 @@ def _questions(block: int, length: int, keys: np.ndarray, begins: np.ndarray, se
 
 def _steps(keys: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """Each key less the one before it in its part: small numbers, as the keys are in order."""
-    steps = np.diff(keys, prepend=np.uint64(0))
+    steps = np.diff(keys, prepend=keys.dtype.type(0))
     firsts = begins[:-1][begins[:-1] < begins[1:]]
     steps[firsts] = keys[firsts]
     return steps
 
 
-def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], list[np.ndarray]], name: str, steps: bool) -> DataFrame:
+def _answers(
+    questions: DataFrame, answer: Callable[[list[np.ndarray]], list[np.ndarray]], packing: Callable[..., list[bytes]], name: str
+) -> DataFrame:
     """Add up what all blocks have seen of each key, and give each block its answers: (block, ``name``, ...).
 
-    ``answer`` takes the sums for a part's distinct keys and the part's number. The
-    last answer is doubled, and odd for one of the blocks that asked for the key.
-    ``steps`` tells that each key was sent as the step from the one before it.
+    ``answer`` takes the sums for a part's distinct keys. ``packing`` takes the answers
+    to a block, and for each key a mark that only one of the blocks that asked for it gets.
     """
 
     def answered(asked: pa.Table) -> pa.Table:
         asked = asked.sort_by("block").combine_chunks()
         sizes, seen = asked["size"].to_pylist(), asked["seen"].to_pylist()
-        keys = [unpack(packed, n) for packed, n in zip(asked["keys"].to_pylist(), sizes)]
-        keys = np.concatenate([np.cumsum(k, dtype=np.uint64) for k in keys] if steps else keys)
+        keys = np.concatenate([np.cumsum(unpack(packed, n), dtype=np.uint64) for packed, n in zip(asked["keys"].to_pylist(), sizes)])
         distinct, at = np.unique(keys, return_inverse=True)
         sums = []
         for column in range(len(seen[0])):
             values = np.concatenate([unpack(packed[column], n) for packed, n in zip(seen, sizes)])
             sums.append(np.bincount(at, weights=values, minlength=len(distinct)).astype(np.int64))
-        found = answer(sums, asked["part"][0].as_py())
-        first = np.empty(len(distinct), np.int64)
-        first[at[::-1]] = np.arange(len(at))[::-1]
-        columns = [values[at] for values in found]
-        columns[-1] = columns[-1] * 2
-        columns[-1][first] += 1
+        found = answer(sums)
+        one = np.empty(len(distinct), np.int64)
+        one[at[::-1]] = np.arange(len(at))[::-1]
+        first = np.zeros(len(at), bool)
+        first[one] = True
         ends = np.cumsum(sizes)
-        packed = [[pack(column[end - n : end]) for column in columns] for end, n in zip(ends, sizes)]
+        packed = [packing(*(values[at[end - n : end]] for values in found), first[end - n : end]) for end, n in zip(ends, sizes)]
         once = lambda value: pa.array([int(value)] + [0] * (len(sizes) - 1), pa.int64())
         totals = [once(sums[0].sum()), once((sums[0] > 0).sum()), once(found[0].max())]
         kept = [asked[name] for name in ("length", "part", "block", "size")]
@@ -187,14 +237,13 @@ def _answers(questions: DataFrame, answer: Callable[[list[np.ndarray], int], lis
 
     answers = questions.groupBy("length", "part").applyInArrow(answered, ANSWERED)
     lists = F.collect_list(F.struct("length", "part", "size", "found")).alias(name)
-    return bucketed(answers.groupBy("block").agg(lists, F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"), F.max("numbers").alias("numbers")), name, "block")
+    return answers.groupBy("block").agg(lists, F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"), F.max("numbers").alias("numbers"))
 
 
-def _found(answers: list[dict] | None, length: int) -> list[np.ndarray]:
+def _found(answers: list[dict] | None, length: int, unpacking: Callable[[dict], tuple[np.ndarray, ...]]) -> list[np.ndarray]:
     """The answers to a block's questions about runs of one length, in the order of its keys."""
     rows = sorted((a for a in answers or [] if a["length"] == length), key=lambda a: a["part"])
-    columns = zip(*([unpack(packed, a["size"]).view(np.int64) for packed in a["found"]] for a in rows))
-    return [np.concatenate(column) for column in columns] or [np.zeros(0, np.int64)] * 2
+    return [np.concatenate(column) for column in zip(*map(unpacking, rows))]
 
 
 class Runs(NamedTuple):
@@ -211,34 +260,48 @@ class Runs(NamedTuple):
         """The values of the runs that end at some tokens, or at each; 0 without one."""
         return np.append(values, 0)[self.at[ends]]
 
+    def contexts(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The frequent runs, by part and turn; their turns; and where each part begins."""
+        frequent = np.flatnonzero(self.number)
+        turn, part = np.divmod(self.number[frequent] - 1, parts)
+        by = np.lexsort([turn, part])
+        return frequent[by], turn[by], _begins(part, parts)
+
 
 def _places(row: dict) -> np.ndarray:
     """Each token's place in its text."""
-    lengths = row["lengths"].values.to_numpy().astype(np.int64)
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    lengths = row["lengths"].values.to_numpy()
+    return np.arange(lengths.sum(), dtype=np.int32) - np.repeat(np.cumsum(lengths, dtype=np.int32) - lengths, lengths)
 
 
 def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
     """A block's runs of 1, 2, ... tokens, up to the first length that has no answers yet."""
     place = _places(row)
-    codes = np.frombuffer(pa.decompress(row["codes"].as_py(), len(place) * 4, "zstd", asbytes=True), "<u4")
-    keys, begins, at = _dealt(row["words"].values.to_numpy().view(np.uint64), parts)
-    runs = Runs(at[codes], keys, begins)
+    keys, begins, at = _dealt(np.cumsum(unpack(row["words"].as_py(), row["kinds"].as_py()), dtype=np.uint64), parts)
+    runs = Runs(at[unpack(row["codes"].as_py(), len(place))], keys, begins)
+
+    def counts(answer: dict) -> tuple[np.ndarray, ...]:
+        turn, count, first = (unpack_words if answer["length"] == 1 else unpack_runs)(answer["found"], answer["size"])
+        # All parts take turns in numbering their runs.
+        return np.where(turn > 0, (turn - 1) * parts + answer["part"] + 1, 0), count, first
+
     for length in range(1, DEPTH + 2):
         if length > 1:
             # Both the run without its last token and the one without its first must be frequent.
             frequent = numbers > 0
             ends = np.flatnonzero((place[1:] >= length - 1) & frequent[1:] & frequent[:-1]) + 1
+            # One more than a multiple of the parts, the factor spreads the runs of any word over all of them.
             # Beyond 64 bits the products wrap and act as hashes.
             keys, begins, found = _dealt(numbers[ends - 1].view(np.uint64) * np.uint64(words + 1) + last[ends].view(np.uint64), parts)
-            at = np.full(len(place), -1)
+            at = np.full(len(place), -1, np.int32)
             at[ends] = found
+            del ends, found
             runs = Runs(at, keys, begins)
         if f"runs_{length}" not in row:
             yield runs
             return
-        number, count = _found(row[f"runs_{length}"].as_py(), length)
-        runs = runs._replace(number=number, count=count >> 1, first=(count & 1).astype(bool))
+        number, count, first = _found(row[f"runs_{length}"].as_py(), length, counts) or (np.zeros(0, np.int64),) * 3
+        runs = runs._replace(number=number, count=count, first=first.astype(bool))
         yield runs
         if length <= DEPTH:
             numbers = runs.of(number)
@@ -261,17 +324,19 @@ def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words:
             *_, runs = _climb(row, parts, words)
             learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
             own = np.bincount(runs.at[learn & (runs.at >= 0)], minlength=len(runs.keys))
-            yield _questions(row["block"].as_py(), length, _steps(runs.keys, runs.begins), runs.begins, [own])
+            yield _questions(row["block"].as_py(), length, runs.keys, runs.begins, [own])
 
-    def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
+    def answer(sums: list[np.ndarray]) -> list[np.ndarray]:
         count = sums[0]
         frequent = np.flatnonzero(count >= LEAST_COUNT)
-        number = np.zeros(len(count), np.int64)
-        # All parts number their runs by frequency, and take turns.
-        number[frequent[np.argsort(-count[frequent], kind="stable")]] = np.arange(len(frequent)) * parts + part + 1
-        return [number, count if length == 1 else np.where(number > 0, count, 0)]
+        turn = np.zeros(len(count), np.int64)
+        by = np.argsort(-count[frequent], kind="stable") if length == 1 else slice(None)
+        # The longest runs are no contexts, so they needn't be told apart.
+        turn[frequent[by]] = np.arange(len(frequent)) + 1 if length <= DEPTH else 1
+        return [turn, count if length == 1 else np.where(turn > 0, count, 0)]
 
-    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, f"runs_{length}", steps=True)
+    name = f"runs_{length}"
+    return bucketed(_answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, pack_words if length == 1 else pack_runs, name), name, "block")
 
 
 def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: int, tokens: int) -> DataFrame:
@@ -291,18 +356,17 @@ def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: i
                     usual = shorter.of(shorter.count, end) / (shortest.of(shortest.count, end - 1) if shortest else tokens)
                     diverges = np.abs(np.log(count / shorter.of(shorter.count, end - 1) / usual)) >= np.log(DIVERGENCE)
                     add = lambda values: np.bincount(shorter.at[end - 1], weights=values, minlength=len(shorter.keys)).astype(np.int64)
-                    # A number tells its run's part, so the contexts are in order of their parts already.
-                    frequent = shorter.number > 0
-                    turn, part = np.divmod(shorter.number[frequent] - 1, parts)
+                    frequent, turn, begins = shorter.contexts(parts)
                     seen = [add(values)[frequent] for values in (np.ones(len(end)), count, diverges)]
-                    yield _questions(row["block"].as_py(), length, turn, _begins(part, parts), seen)
+                    yield _questions(row["block"].as_py(), length, turn, begins, seen)
                 shortest, shorter = shorter, runs
 
-    def answer(sums: list[np.ndarray], part: int) -> list[np.ndarray]:
+    def answer(sums: list[np.ndarray]) -> list[np.ndarray]:
         kinds, listed, diverging = sums
         return [np.where(diverging > 0, kinds, 0), np.where(diverging > 0, listed, 0)]
 
-    return _answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, "contexts", steps=False)
+    packing = lambda kinds, listed, _: [pack(kinds), pack(listed)]
+    return bucketed(_answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, packing, "contexts"), "contexts", "block")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -318,27 +382,33 @@ def score_texts(documents: DataFrame) -> DataFrame:
     parts = 1 + encoded.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0] // PART_TOKENS
     answers = [_count_runs(encoded, [], parts, 0)]
     totals = answers[0].agg(*(F.coalesce(f(c), F.lit(0)) for f, c in ((F.sum, "tokens"), (F.sum, "kinds"), (F.max, "numbers")))).first()
-    tokens, distinct, words = totals
+    tokens, distinct, turns = totals
+    words = turns * parts
     for _ in range(DEPTH):
         answers.append(_count_runs(encoded, answers, parts, words))
     answers.append(_contexts(encoded, answers, parts, words, tokens))
 
+    def followers(answer: dict) -> tuple[np.ndarray, ...]:
+        return tuple(unpack(packed, answer["size"]).view(np.int64) for packed in answer["found"])
+
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             place, contexts, shorter = _places(row), row["contexts"].as_py(), None
             for length, runs in enumerate(_climb(row, parts, words)):
                 if shorter is None:
                     counts = runs.of(runs.count)
-                    seen = (counts > 0).astype(np.int64)
+                    seen = counts > 0
                     chance = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
                     base = np.log10(chance)
                 else:
                     kinds, listed = np.zeros((2, len(shorter.keys)), np.int64)
-                    kinds[shorter.number > 0], listed[shorter.number > 0] = _found(contexts, length)
+                    frequent, *_ = shorter.contexts(parts)
+                    if len(frequent):
+                        kinds[frequent], listed[frequent] = _found(contexts, length, followers)
                     ends = np.flatnonzero((shorter.of(kinds)[:-1] > 0) & (place[1:] >= length)) + 1
                     context = shorter.at[ends - 1]
                     total = shorter.count[context] + kinds[context] + 1
-                    chance[ends] = (runs.of(runs.count, ends) + (total - (listed[context] >> 1)) * chance[ends]) / total
+                    chance[ends] = (runs.of(runs.count, ends) + (total - listed[context]) * chance[ends]) / total
                 shorter = runs
             lengths = row["lengths"].values.to_numpy().astype(np.int64)
             starts = np.cumsum(lengths) - lengths
@@ -346,7 +416,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 row["ids"].values,
                 row["learn"].values,
                 pa.array(lengths),
-                pa.array(np.add.reduceat(seen, starts)),
+                pa.array(np.add.reduceat(seen, starts, dtype=np.int64)),
                 pa.array(np.full(len(lengths), tokens, np.int64)),
                 pa.array(np.add.reduceat(base, starts)),
                 pa.array(np.add.reduceat(np.log10(chance), starts)),
