@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 from math import log, log10
 
@@ -199,6 +200,20 @@ def test_only_telling_words_are_gathered_for_training(spark):
     assert toxicity.MOST_TRAINING_DOCUMENTS == 10_000
 
 
+def test_runs_are_dealt_in_little_memory():
+    rng, size, parts = np.random.default_rng(5), 1_000_000, 40
+    keys = rng.integers(1 << 40, size=size // 2, dtype=np.uint64)[rng.integers(size // 2, size=size)]
+    given = keys.copy()
+    tracemalloc.start()
+    quotients, begins, at = language_model._dealt(keys, parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    part = np.repeat(np.arange(parts, dtype=np.uint64), np.diff(begins))
+    assert np.array_equal((quotients * np.uint64(parts) + part)[at], given)
+    assert len(quotients) == len(np.unique(given)) and np.all(np.diff(quotients.view(np.int64))[np.diff(part) == 0] > 0)
+    assert peak < 25 * size
+
+
 def test_language_model(spark, documents, texts, nothing):
     learn = F.col("doc_id") % 3 != 0
     got = {r.doc_id: r for r in language_model.score_texts(documents.select("doc_id", "text", learn.alias("learn"))).collect()}

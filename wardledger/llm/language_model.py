@@ -23,6 +23,7 @@ numbers are.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -41,6 +42,10 @@ END = np.int64(-7046029254386353131)
 BLOCK_TOKENS = 2_000_000
 #: Tokens of the corpus for each part that runs are dealt to.
 PART_TOKENS = 3_000_000
+#: Words of a block are sorted in this many parts, one by one, to hold less at once.
+SORTED_PARTS = 64
+#: Packs numbers 2 % smaller than the usual level, in little more time.
+ZSTD = pa.Codec("zstd", compression_level=6)
 #: A context, and a word after it, must occur this many times in the learned texts.
 LEAST_COUNT = 5
 #: A context is kept if some word is this many times likelier or less likely than after its suffix.
@@ -61,9 +66,12 @@ def encode(documents: DataFrame) -> DataFrame:
         tokens, lengths, ids, learn, size = [], [], [], [], 0
 
         def block() -> pa.RecordBatch:
-            words, codes, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+            hashes = np.concatenate(tokens).view(np.uint64)
+            tokens.clear()
+            words, begins, codes = _dealt(hashes, SORTED_PARTS)
+            words = words * np.uint64(SORTED_PARTS) + np.repeat(np.arange(SORTED_PARTS, dtype=np.uint64), np.diff(begins))
             # The most frequent words get the smallest codes, which pack best.
-            order = np.argsort(-counts, kind="stable")
+            order = np.lexsort([words, -np.bincount(codes)])
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order))
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -76,7 +84,7 @@ def encode(documents: DataFrame) -> DataFrame:
                 pa.array([pack(rank[codes])]),
                 pa.array([len(words)], pa.int32()),
                 # Equally frequent words are in order, and most words are rare.
-                pa.array([pack(np.diff(words[order].view(np.uint64), prepend=np.uint64(0)))]),
+                pa.array([pack(np.diff(words[order], prepend=np.uint64(0)))]),
             ]
             return pa.RecordBatch.from_arrays(columns, ["block", "size", "ids", "learn", "lengths", "codes", "kinds", "words"])
 
@@ -104,7 +112,7 @@ def pack(values: np.ndarray) -> bytes:
     """Whole numbers from 0 on, packed: all lowest bytes first, then all second ones, as far as any is needed."""
     width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
     planes = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return bytes([width]) + ZSTD.compress(planes.tobytes(), asbytes=True)
 
 
 def unpack(packed: bytes, size: int) -> np.ndarray:
@@ -115,10 +123,15 @@ def unpack(packed: bytes, size: int) -> np.ndarray:
     return planes.view("<u8").ravel()
 
 
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield {name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)}
+def _each(work: Callable[[dict], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Do ``work`` for one row after another. What it holds of a row is free before the next."""
+
+    def worked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield from work({name: batch.column(k)[i] for k, name in enumerate(batch.schema.names)})
+
+    return worked
 
 
 def pack_words(turn: np.ndarray, count: np.ndarray, first: np.ndarray) -> list[bytes]:
@@ -160,25 +173,25 @@ def _last_turn_first(turn: np.ndarray) -> np.ndarray:
 def _dealt(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, ordered by part and size; where each part begins; and each key's place among the distinct ones.
 
-    A key's part is its remainder, so only the quotient is kept.
+    A key's part is its remainder, so only the quotient is kept; it overwrites the
+    key. Parts are sorted one by one, so that little is held besides the keys.
     """
-    by = np.argsort(keys)
-    ordered = keys[by]
-    new = np.ones(len(keys), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    distinct = ordered[new]
     # Few parts fit a small type, and small types are sorted in linear time.
-    part = (distinct % np.uint64(parts)).astype(np.min_scalar_type(parts))
-    order = np.argsort(part, kind="stable")
-    place = np.empty(len(order), np.int32)
-    place[order] = np.arange(len(order))
-    at = np.empty(len(by), np.int32)
-    at[by] = place[np.cumsum(new, dtype=np.int32) - 1]
-    return distinct[order] // np.uint64(parts), _begins(part[order], parts), at
+    part = (keys % np.uint64(parts)).astype(np.min_scalar_type(parts))
+    keys //= np.uint64(parts)
+    by, ends = np.argsort(part, kind="stable"), _begins(part, parts)
+    at, distinct, begins = np.empty(len(keys), np.int32), [], [0]
+    for start, end in zip(ends[:-1], ends[1:]):
+        own = by[start:end]
+        found, place = np.unique(keys[own], return_inverse=True)
+        at[own] = place + begins[-1]
+        distinct.append(found)
+        begins.append(begins[-1] + len(found))
+    return np.concatenate(distinct), np.array(begins), at
 
 
 def _begins(part: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part begins among keys in order of their parts."""
+    """Where each part begins among keys in order of their parts, and where the last one ends."""
     return np.append(0, np.cumsum(np.bincount(part, minlength=parts)))
 
 
@@ -247,10 +260,10 @@ def _found(answers: list[dict] | None, length: int, unpacking: Callable[[dict],
 
 
 class Runs(NamedTuple):
-    """The runs of one length in a block: distinct ones in the order asked, and which of them ends at each token, or -1."""
+    """The runs of one length in a block: which of the distinct ones ends at each token, or -1; and their keys or the answers, in the order asked."""
 
     at: np.ndarray
-    keys: np.ndarray
+    keys: np.ndarray | None
     begins: np.ndarray
     number: np.ndarray | None = None
     count: np.ndarray | None = None
@@ -258,7 +271,7 @@ class Runs(NamedTuple):
 
     def of(self, values: np.ndarray, ends: np.ndarray | slice = slice(None)) -> np.ndarray:
         """The values of the runs that end at some tokens, or at each; 0 without one."""
-        return np.append(values, 0)[self.at[ends]]
+        return np.append(values, values.dtype.type(0))[self.at[ends]]
 
     def contexts(self, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The frequent runs, by part and turn; their turns; and where each part begins."""
@@ -279,33 +292,36 @@ def _climb(row: dict, parts: int, words: int) -> Iterator[Runs]:
     place = _places(row)
     keys, begins, at = _dealt(np.cumsum(unpack(row["words"].as_py(), row["kinds"].as_py()), dtype=np.uint64), parts)
     runs = Runs(at[unpack(row["codes"].as_py(), len(place))], keys, begins)
+    del keys, at
 
     def counts(answer: dict) -> tuple[np.ndarray, ...]:
         turn, count, first = (unpack_words if answer["length"] == 1 else unpack_runs)(answer["found"], answer["size"])
         # All parts take turns in numbering their runs.
         return np.where(turn > 0, (turn - 1) * parts + answer["part"] + 1, 0), count, first
 
+    single = None
     for length in range(1, DEPTH + 2):
         if length > 1:
             # Both the run without its last token and the one without its first must be frequent.
-            frequent = numbers > 0
-            ends = np.flatnonzero((place[1:] >= length - 1) & frequent[1:] & frequent[:-1]) + 1
+            frequent = runs.of(runs.number > 0)
+            ends = (place[1:] >= length - 1) & frequent[1:] & frequent[:-1]
             # One more than a multiple of the parts, the factor spreads the runs of any word over all of them.
             # Beyond 64 bits the products wrap and act as hashes.
-            keys, begins, found = _dealt(numbers[ends - 1].view(np.uint64) * np.uint64(words + 1) + last[ends].view(np.uint64), parts)
+            keys = runs.number[runs.at[:-1][ends]].view(np.uint64)
+            keys *= np.uint64(words + 1)
+            keys += single.number[single.at[1:][ends]].view(np.uint64)
+            keys, begins, found = _dealt(keys, parts)
             at = np.full(len(place), -1, np.int32)
-            at[ends] = found
-            del ends, found
+            at[1:][ends] = found
             runs = Runs(at, keys, begins)
+            del frequent, ends, keys, found, at
         if f"runs_{length}" not in row:
             yield runs
             return
         number, count, first = _found(row[f"runs_{length}"].as_py(), length, counts) or (np.zeros(0, np.int64),) * 3
-        runs = runs._replace(number=number, count=count, first=first.astype(bool))
+        runs = runs._replace(keys=None, number=number, count=count, first=first.astype(bool))
+        single = single or runs
         yield runs
-        if length <= DEPTH:
-            numbers = runs.of(number)
-            last = numbers if length == 1 else last
 
 
 def _joined(encoded: DataFrame, answers: list[DataFrame]) -> DataFrame:
@@ -319,12 +335,11 @@ def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words:
     """The counts and numbers of runs one token longer than those answered so far."""
     length = len(answers) + 1
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            *_, runs = _climb(row, parts, words)
-            learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
-            own = np.bincount(runs.at[learn & (runs.at >= 0)], minlength=len(runs.keys))
-            yield _questions(row["block"].as_py(), length, runs.keys, runs.begins, [own])
+    def asked(row: dict) -> Iterator[pa.RecordBatch]:
+        [runs] = deque(_climb(row, parts, words), maxlen=1)
+        learn = np.repeat(row["learn"].values.to_numpy(zero_copy_only=False), row["lengths"].values.to_numpy())
+        own = np.bincount(runs.at[learn & (runs.at >= 0)], minlength=len(runs.keys))
+        yield _questions(row["block"].as_py(), length, runs.keys, runs.begins, [own])
 
     def answer(sums: list[np.ndarray]) -> list[np.ndarray]:
         count = sums[0]
@@ -336,37 +351,40 @@ def _count_runs(encoded: DataFrame, answers: list[DataFrame], parts: int, words:
         return [turn, count if length == 1 else np.where(turn > 0, count, 0)]
 
     name = f"runs_{length}"
-    return bucketed(_answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, pack_words if length == 1 else pack_runs, name), name, "block")
+    questions = _joined(encoded, answers).mapInArrow(_each(asked), ASKED)
+    return bucketed(_answers(questions, answer, pack_words if length == 1 else pack_runs, name), name, "block")
 
 
 def _contexts(encoded: DataFrame, answers: list[DataFrame], parts: int, words: int, tokens: int) -> DataFrame:
     """For each context that is kept: how many frequent words come after it, and how often; 0 for others."""
 
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            shortest, shorter = None, None
-            for length, runs in enumerate(_climb(row, parts, words)):
-                if shorter:
-                    # Each run adds to its context once, in one of the blocks that have it.
-                    end = np.zeros(len(runs.keys), np.int64)
-                    inside = np.flatnonzero(runs.at >= 0)
-                    end[runs.at[inside]] = inside
-                    once = runs.first & (runs.number > 0)
-                    end, count = end[once], runs.count[once]
-                    usual = shorter.of(shorter.count, end) / (shortest.of(shortest.count, end - 1) if shortest else tokens)
-                    diverges = np.abs(np.log(count / shorter.of(shorter.count, end - 1) / usual)) >= np.log(DIVERGENCE)
-                    add = lambda values: np.bincount(shorter.at[end - 1], weights=values, minlength=len(shorter.keys)).astype(np.int64)
-                    frequent, turn, begins = shorter.contexts(parts)
-                    seen = [add(values)[frequent] for values in (np.ones(len(end)), count, diverges)]
-                    yield _questions(row["block"].as_py(), length, turn, begins, seen)
-                shortest, shorter = shorter, runs
+    def followed(shortest: Runs | None, shorter: Runs, runs: Runs) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        # Each run adds to its context once, in one of the blocks that have it.
+        end = np.zeros(len(runs.count), np.int64)
+        inside = np.flatnonzero(runs.at >= 0)
+        end[runs.at[inside]] = inside
+        once = runs.first & (runs.number > 0)
+        end, count = end[once], runs.count[once]
+        usual = shorter.of(shorter.count, end) / (shortest.of(shortest.count, end - 1) if shortest else tokens)
+        diverges = np.abs(np.log(count / shorter.of(shorter.count, end - 1) / usual)) >= np.log(DIVERGENCE)
+        add = lambda values: np.bincount(shorter.at[end - 1], weights=values, minlength=len(shorter.count)).astype(np.int64)
+        frequent, turn, begins = shorter.contexts(parts)
+        return turn, begins, [add(values)[frequent] for values in (np.ones(len(end)), count, diverges)]
+
+    def asked(row: dict) -> Iterator[pa.RecordBatch]:
+        shortest, shorter = None, None
+        for length, runs in enumerate(_climb(row, parts, words)):
+            if shorter:
+                yield _questions(row["block"].as_py(), length, *followed(shortest, shorter, runs))
+            shortest, shorter = shorter, runs
 
     def answer(sums: list[np.ndarray]) -> list[np.ndarray]:
         kinds, listed, diverging = sums
         return [np.where(diverging > 0, kinds, 0), np.where(diverging > 0, listed, 0)]
 
     packing = lambda kinds, listed, _: [pack(kinds), pack(listed)]
-    return bucketed(_answers(_joined(encoded, answers).mapInArrow(asked, ASKED), answer, packing, "contexts"), "contexts", "block")
+    questions = _joined(encoded, answers).mapInArrow(_each(asked), ASKED)
+    return bucketed(_answers(questions, answer, packing, "contexts"), "contexts", "block")
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -391,38 +409,45 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def followers(answer: dict) -> tuple[np.ndarray, ...]:
         return tuple(unpack(packed, answer["size"]).view(np.int64) for packed in answer["found"])
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            place, contexts, shorter = _places(row), row["contexts"].as_py(), None
-            for length, runs in enumerate(_climb(row, parts, words)):
-                if shorter is None:
-                    counts = runs.of(runs.count)
-                    seen = counts > 0
-                    chance = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
-                    base = np.log10(chance)
-                else:
-                    kinds, listed = np.zeros((2, len(shorter.keys)), np.int64)
-                    frequent, *_ = shorter.contexts(parts)
-                    if len(frequent):
-                        kinds[frequent], listed[frequent] = _found(contexts, length, followers)
-                    ends = np.flatnonzero((shorter.of(kinds)[:-1] > 0) & (place[1:] >= length)) + 1
-                    context = shorter.at[ends - 1]
-                    total = shorter.count[context] + kinds[context] + 1
-                    chance[ends] = (runs.of(runs.count, ends) + (total - listed[context]) * chance[ends]) / total
-                shorter = runs
-            lengths = row["lengths"].values.to_numpy().astype(np.int64)
-            starts = np.cumsum(lengths) - lengths
-            columns = [
-                row["ids"].values,
-                row["learn"].values,
-                pa.array(lengths),
-                pa.array(np.add.reduceat(seen, starts, dtype=np.int64)),
-                pa.array(np.full(len(lengths), tokens, np.int64)),
-                pa.array(np.add.reduceat(base, starts)),
-                pa.array(np.add.reduceat(np.log10(chance), starts)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    def mix(chance: np.ndarray, shorter: Runs, runs: Runs, found: list[np.ndarray], ends: np.ndarray) -> None:
+        """Mix what contexts of one length say of the next word into the chances of the words that end a run."""
+        kinds, listed = np.zeros((2, len(shorter.count)), np.int64)
+        if found:
+            frequent, *_ = shorter.contexts(parts)
+            kinds[frequent], listed[frequent] = found
+        ends[1:] &= shorter.of(kinds > 0)[:-1]
+        context = shorter.at[:-1][ends[1:]]
+        total = shorter.count + kinds + 1
+        # In place, as each of these arrays is as long as the block.
+        mixed = chance[ends]
+        mixed *= (total - listed)[context]
+        mixed += runs.of(runs.count, ends)
+        mixed /= total[context]
+        chance[ends] = mixed
+
+    def scored(row: dict) -> Iterator[pa.RecordBatch]:
+        lengths = row["lengths"].values.to_numpy().astype(np.int64)
+        starts = np.cumsum(lengths) - lengths
+        place, contexts, shorter = _places(row), row["contexts"].as_py(), None
+        for length, runs in enumerate(_climb(row, parts, words)):
+            if shorter is None:
+                seen = np.add.reduceat(runs.of(runs.count > 0), starts, dtype=np.int64)
+                chance = runs.of((runs.count + 0.5) / (tokens + 0.5 * (distinct + 1)))
+                base = np.add.reduceat(np.log10(chance), starts)
+            else:
+                mix(chance, shorter, runs, _found(contexts, length, followers), place >= length)
+            shorter = runs
+        columns = [
+            row["ids"].values,
+            row["learn"].values,
+            pa.array(lengths),
+            pa.array(seen),
+            pa.array(np.full(len(lengths), tokens, np.int64)),
+            pa.array(base),
+            pa.array(np.add.reduceat(np.log10(chance, out=chance), starts)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return _joined(encoded, answers).mapInArrow(
-        scored, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        _each(scored), "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
